@@ -60,3 +60,44 @@ def bucketed_key_count(spark: SparkSession, data_dir: str, threshold: int = DEFA
         F.count(F.lit(1)).alias("n")
     )
     return counted.withColumn("alert", F.col("n") >= F.lit(threshold))
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+ALERT_KEY_LABEL_SQL = """
+SELECT DISTINCT action_id,
+       coalesce(userid, '') || ':' || coalesce(ip, '') || ':' || coalesce(action, '') || ':' AS alert_key
+FROM user_actions
+"""
+
+TRAILING_HOUR_KEY_COUNT_SQL = """
+WITH a AS (SELECT DISTINCT action_id, userid, ip, action, ts FROM user_actions)
+SELECT action_id, userid, ip, action, ts,
+       count(*) OVER (PARTITION BY userid, ip, action ORDER BY epoch_us(ts)
+                      RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS n
+FROM a
+"""
+
+TRAILING_HOUR_ALERT_SQL = """
+WITH a AS (SELECT DISTINCT action_id, userid, ip, action, ts FROM user_actions),
+c AS (
+  SELECT *, count(*) OVER (PARTITION BY userid, ip, action ORDER BY epoch_us(ts)
+                           RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS cnt
+  FROM a)
+SELECT action_id,
+       coalesce(userid, '') || ':' || coalesce(ip, '') || ':' || coalesce(action, '') || ':' AS alert_key,
+       ts, cnt AS count
+FROM c WHERE cnt >= 10000
+"""
+
+HOURLY_USER_ACTION_COUNTS_SQL = """
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       userid, action, count(*) AS n
+FROM (SELECT DISTINCT action_id, userid, action, ts FROM user_actions)
+GROUP BY ALL
+"""
+
+HOURLY_KEY_BUCKET_COUNTS_SQL = """
+SELECT userid, ip, action, date_trunc('hour', ts) AS bucket_start, count(*) AS n, count(*) >= 10000 AS alert
+FROM (SELECT DISTINCT action_id, userid, ip, action, ts FROM user_actions)
+GROUP BY ALL
+"""

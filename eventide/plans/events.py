@@ -104,3 +104,92 @@ def event_value_pair_avg(spark: SparkSession, data_dir: str, size: int = 2) -> D
     spec = event_order()
     groups = count_windows(ev, ["user_id"], spec.order_cols, spec.bucket(), cents, size)
     return groups.select("user_id", "window_no", F.expr(f"total div {int(size)}").alias("avg_cents"))
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+_EVENTS = """
+WITH e AS (
+  SELECT DISTINCT event_id, ts, user_id, event_type, value FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+o AS (
+  SELECT *,
+    lead(event_id) OVER w AS n_id, lead(event_type) OVER w AS n_type,
+    first_value(CASE WHEN event_type = 'purchase' THEN event_id END IGNORE NULLS) OVER f AS p_id,
+    first_value(CASE WHEN event_type = 'purchase' THEN ts END IGNORE NULLS) OVER f AS p_ts,
+    first_value(CASE WHEN event_type = 'click' THEN event_id END IGNORE NULLS) OVER f AS c_id
+  FROM e
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST, value NULLS FIRST),
+         f AS (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST, value NULLS FIRST
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+"""
+
+PURCHASE_EVENTS_SQL = _EVENTS + "SELECT user_id, event_id, value FROM o WHERE event_type = 'purchase'"
+
+CLICK_NEXT_PURCHASE_SQL = _EVENTS + """
+SELECT user_id, event_id AS click_id, n_id AS purchase_id FROM o WHERE event_type = 'click' AND n_type = 'purchase'
+"""
+
+CLICK_LATER_PURCHASE_SQL = _EVENTS + """
+SELECT user_id, event_id AS click_id, p_id AS purchase_id FROM o WHERE event_type = 'click' AND p_id IS NOT NULL
+"""
+
+VIEW_CLICK_NEXT_PURCHASE_SQL = _EVENTS + """
+SELECT o.user_id, o.event_id AS view_id, m.event_id AS click_id, m.n_id AS purchase_id
+FROM o JOIN o AS m ON m.user_id = o.user_id AND m.event_id = o.c_id AND m.event_type = 'click'
+WHERE o.event_type = 'view' AND m.n_type = 'purchase'
+"""
+
+CLICK_PURCHASE_WITHIN_DAY_SQL = _EVENTS + """
+SELECT user_id, event_id AS click_id, p_id AS purchase_id FROM o
+WHERE event_type = 'click' AND p_id IS NOT NULL AND p_ts < ts + INTERVAL 24 HOUR
+"""
+
+CLICK_TIMEOUTS_DAY_SQL = _EVENTS + """
+SELECT user_id, event_id AS click_id FROM o
+WHERE event_type = 'click' AND (p_id IS NULL OR p_ts >= ts + INTERVAL 24 HOUR)
+"""
+
+CLICK_PURCHASE_CLOSE_VALUE_SQL = _EVENTS + """,
+c AS (
+  SELECT s.user_id, s.event_id AS click_id, b.event_id AS purchase_id,
+         row_number() OVER (PARTITION BY s.user_id, s.ts, s.event_id, s.value
+                            ORDER BY b.ts, b.event_id, b.event_type NULLS FIRST, b.value NULLS FIRST) AS rk
+  FROM e s JOIN e b ON b.user_id = s.user_id
+   AND (b.ts > s.ts OR (b.ts = s.ts AND b.event_id > s.event_id)
+        OR (b.ts = s.ts AND b.event_id = s.event_id AND b.event_type > s.event_type))
+   AND b.ts < s.ts + INTERVAL 24 HOUR
+  WHERE s.event_type = 'click' AND b.event_type = 'purchase' AND b.value - s.value <= 2)
+SELECT user_id, click_id, purchase_id FROM c WHERE rk = 1
+"""
+
+USER_TYPE_TRAILING_HOUR_ALERT_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, ts, user_id, event_type, value FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+c AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id, event_type ORDER BY epoch_us(ts)
+                           RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS cnt
+  FROM e)
+SELECT event_id, user_id, event_type, ts, cnt AS count FROM c WHERE cnt >= 2
+"""
+
+USER_TYPE_HOURLY_COUNTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, ts, user_id, event_type, value FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       user_id, event_type, count(*) AS n
+FROM e GROUP BY ALL HAVING count(*) >= 2
+"""
+
+USER_VALUE_PAIR_CENTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, ts, user_id, event_type, value FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND value IS NOT NULL),
+n AS (SELECT user_id, CAST(round(value * 100) AS BIGINT) AS cents,
+             row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST, value) AS rn FROM e),
+g AS (SELECT user_id, (rn - 1) // 2 + 1 AS window_no, count(*) AS c, sum(cents) AS s FROM n GROUP BY ALL)
+SELECT user_id, CAST(window_no AS BIGINT) AS window_no,
+       CAST(CASE WHEN s >= 0 THEN s // 2 ELSE -((-s) // 2) END AS BIGINT) AS avg_cents
+FROM g WHERE c = 2
+"""

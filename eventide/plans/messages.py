@@ -56,3 +56,42 @@ def message_value_windows(spark: SparkSession, data_dir: str, topic: str = DEFAU
         ["name"],
         [F.count(F.lit(1)).alias("records"), F.sum(F.col("value").cast("long")).alias("total")],
     )
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+_PARSED = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM topic_messages),
+d AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM r),
+p AS (
+  SELECT *, CASE WHEN v IS NOT NULL AND strpos(v, ',') > 0
+                  AND regexp_full_match(split_part(v, ',', 2), '[+-]?[0-9]+')
+                  AND TRY_CAST(split_part(v, ',', 2) AS INTEGER) IS NOT NULL
+            THEN true ELSE false END AS ok
+  FROM d)
+"""
+
+BUS_RECORD_PARSE_SQL = _PARSED + """
+SELECT topic, "partition", "offset",
+       CASE WHEN ok THEN split_part(v, ',', 1) END AS name,
+       CASE WHEN ok THEN CAST(split_part(v, ',', 2) AS INTEGER) END AS value,
+       NOT ok AS malformed
+FROM p
+"""
+
+NAME_VALUE_WINDOW_SUMS_SQL = _PARSED + """
+SELECT make_timestamp(CAST(floor(epoch_us("timestamp") / 5000000) AS BIGINT) * 5000000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us("timestamp") / 5000000) AS BIGINT) * 5000000 + 5000000) AS window_end,
+       split_part(v, ',', 1) AS name, count(*) AS records,
+       CAST(sum(CAST(split_part(v, ',', 2) AS INTEGER)) AS BIGINT) AS total
+FROM p WHERE ok AND topic = 'input-topic'
+GROUP BY ALL
+"""
+
+DELIVERIES_PER_RECORD_SQL = """
+SELECT topic, "partition", "offset", count(*) AS deliveries FROM topic_messages GROUP BY ALL
+"""
+
+DECODED_TOPIC_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM topic_messages WHERE topic = 'input-topic'
+"""

@@ -40,3 +40,14 @@ def lineitem_discount_rule(spark: SparkSession, data_dir: str, limit: str = "100
     rate = F.round(F.col("l_discount").cast("decimal(38,10)"), 4)
     keep = discount_eligible(rate, price, F.lit(Decimal(limit)))
     return li.where(F.coalesce(keep, F.lit(False))).select("l_orderkey", "l_linenumber", "l_extendedprice", "l_discount")
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+PAYMENT_DISCOUNT_ELIGIBILITY_SQL = """
+SELECT DISTINCT payment_id, price * discount < spend_limit AS eligible FROM payments
+"""
+
+LINEITEMS_UNDER_DISCOUNT_LIMIT_SQL = """
+SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount FROM lineitem
+WHERE round(CAST(l_extendedprice AS DECIMAL(38,10)), 2) * round(CAST(l_discount AS DECIMAL(38,10)), 4) < 100
+"""

@@ -62,3 +62,54 @@ def word_filter_union(spark: SparkSession, data_dir: str, pattern: str = "F%") -
     # Columns are named by position, as a tuple stream becomes a table.
     table = counted.toDF("word", "count").select("count", "word")
     return filter_like_union(table, "word", pattern)
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+LINE_WORDS_PER_WINDOW_SQL = """
+WITH s AS (SELECT arrived_at AS t, line AS src FROM text_lines),
+w AS (SELECT t, CASE WHEN rtrim(src, ' ') = '' AND src <> '' THEN [] ELSE string_split(rtrim(src, ' '), ' ') END AS ws FROM s),
+u AS (SELECT t, unnest(ws) AS word FROM w)
+SELECT make_timestamp(CAST(floor(epoch_us(t) / 5000000) AS BIGINT) * 5000000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us(t) / 5000000) AS BIGINT) * 5000000 + 5000000) AS window_end,
+       word, count(*) AS count
+FROM u GROUP BY ALL
+"""
+
+DOCUMENT_WORDS_PER_WINDOW_SQL = """
+WITH w AS (
+  SELECT doc_id, CASE WHEN text IS NULL THEN [] WHEN rtrim(text, ' ') = '' AND text <> '' THEN []
+                      ELSE string_split(rtrim(text, ' '), ' ') END AS ws
+  FROM documents),
+u AS (SELECT doc_id, unnest(ws) AS word FROM w)
+SELECT make_timestamp(CAST(floor(doc_id / 5) AS BIGINT) * 5000000) AS window_start,
+       make_timestamp(CAST(floor(doc_id / 5) AS BIGINT) * 5000000 + 5000000) AS window_end,
+       word, count(*) AS count
+FROM u GROUP BY ALL
+"""
+
+DOCUMENT_WORD_TOTALS_SQL = """
+WITH w AS (
+  SELECT CASE WHEN text IS NULL THEN [] WHEN rtrim(text, ' ') = '' AND text <> '' THEN []
+              ELSE string_split(rtrim(text, ' '), ' ') END AS ws
+  FROM documents)
+SELECT word, count(*) AS count FROM (SELECT unnest(ws) AS word FROM w) GROUP BY ALL
+"""
+
+LINE_WORD_POSITIONS_SQL = """
+WITH w AS (
+  SELECT line_id, CASE WHEN rtrim(line, ' ') = '' AND line <> '' THEN []
+                       ELSE string_split(rtrim(line, ' '), ' ') END AS ws
+  FROM text_lines)
+SELECT line_id, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS position, unnest(ws) AS word FROM w
+"""
+
+CAPITAL_F_WORD_UNION_SQL = """
+WITH w AS (
+  SELECT CASE WHEN rtrim(line, ' ') = '' AND line <> '' THEN []
+              ELSE string_split(rtrim(line, ' '), ' ') END AS ws
+  FROM text_lines),
+c AS (SELECT count(*) AS count, word FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word)
+SELECT count, word FROM c WHERE word LIKE 'F%'
+UNION ALL
+SELECT count, word FROM c
+"""

@@ -214,3 +214,118 @@ def with_event_time(spark: SparkSession, data_dir: str, delay_ms: int = 0, chunk
 def _trunc_unit(chunk: str) -> str:
     unit = chunk.split()[-1].rstrip("s")
     return {"second": "second", "minute": "minute", "hour": "hour"}[unit]
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+_TRADES = """
+WITH e AS (SELECT DISTINCT event_id, account_id, event_type, value, event_ms, ingest_ts FROM market_events),
+o AS (
+  SELECT *,
+    lead(event_id) OVER w AS n_id, lead(event_type) OVER w AS n_type, lead(value) OVER w AS n_value,
+    first_value(CASE WHEN event_type = 'buy' THEN event_id END IGNORE NULLS) OVER f AS b_id,
+    first_value(CASE WHEN event_type = 'buy' THEN event_ms END IGNORE NULLS) OVER f AS b_ms,
+    first_value(CASE WHEN event_type = 'sell' THEN event_id END IGNORE NULLS) OVER f AS s_id
+  FROM e
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_ms, event_id),
+         f AS (PARTITION BY account_id ORDER BY event_ms, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+"""
+
+STORED_TRADES_SQL = "SELECT * FROM market_events"
+
+SELL_EVENTS_SQL = _TRADES + "SELECT account_id, event_id, event_ms, value FROM o WHERE event_type = 'sell'"
+
+SELL_NEXT_BUY_SQL = _TRADES + """
+SELECT account_id, event_id AS sell_event_id, n_id AS buy_event_id, value AS sell_value, n_value AS buy_value
+FROM o WHERE event_type = 'sell' AND n_type = 'buy'
+"""
+
+SELL_LATER_BUY_SQL = _TRADES + """
+SELECT account_id, event_id AS sell_event_id, b_id AS buy_event_id FROM o
+WHERE event_type = 'sell' AND b_id IS NOT NULL
+"""
+
+SELL_SELL_NEXT_BUY_SQL = _TRADES + """
+SELECT o.account_id, o.event_id AS first_sell_id, m.event_id AS second_sell_id, m.n_id AS buy_id
+FROM o JOIN o AS m ON m.event_id = o.s_id
+WHERE o.event_type = 'sell' AND m.n_type = 'buy'
+"""
+
+SELL_BUY_WITHIN_5S_SQL = _TRADES + """
+SELECT account_id, event_id AS sell_event_id, b_id AS buy_event_id, b_ms - event_ms AS elapsed_ms FROM o
+WHERE event_type = 'sell' AND b_id IS NOT NULL AND b_ms < event_ms + 5000
+"""
+
+SELL_BUY_TIMEOUTS_5S_SQL = _TRADES + """
+SELECT account_id, event_id AS sell_event_id, make_timestamp((event_ms + 5000) * 1000) AS timeout_at FROM o
+WHERE event_type = 'sell' AND (b_id IS NULL OR b_ms >= event_ms + 5000)
+"""
+
+SELL_BUY_CLOSE_VALUE_SQL = _TRADES + """,
+c AS (
+  SELECT s.account_id, s.event_id AS sell_event_id, b.event_id AS buy_event_id, b.value - s.value AS delta,
+         row_number() OVER (PARTITION BY s.event_id ORDER BY b.event_ms, b.event_id) AS rk
+  FROM e s JOIN e b ON b.account_id = s.account_id
+   AND (b.event_ms > s.event_ms OR (b.event_ms = s.event_ms AND b.event_id > s.event_id))
+   AND b.event_ms < s.event_ms + 5000
+  WHERE s.event_type = 'sell' AND b.event_type = 'buy' AND b.value - s.value <= 2)
+SELECT account_id, sell_event_id, buy_event_id, CAST(delta AS INTEGER) AS delta FROM c WHERE rk = 1
+"""
+
+THREE_SELL_PATTERNS_SQL = _TRADES + """
+SELECT 'single' AS pattern, account_id, event_id AS start_event_id, CAST(NULL AS BIGINT) AS end_event_id
+FROM o WHERE event_type = 'sell'
+UNION ALL
+SELECT 'next', account_id, event_id, n_id FROM o WHERE event_type = 'sell' AND n_type = 'buy'
+UNION ALL
+SELECT 'followed', account_id, event_id, n_id FROM o WHERE event_type = 'sell' AND n_id IS NOT NULL
+"""
+
+SELL_PATTERNS_BY_TYPE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_type, event_ms FROM market_events),
+o AS (SELECT *, lead(event_id) OVER (PARTITION BY event_type ORDER BY event_ms, event_id) AS n_id FROM e)
+SELECT 'single' AS pattern, event_id AS start_event_id, CAST(NULL AS BIGINT) AS end_event_id
+FROM o WHERE event_type = 'sell'
+UNION ALL
+SELECT 'followed', event_id, n_id FROM o WHERE event_type = 'sell' AND n_id IS NOT NULL
+"""
+
+_RULE_MATCHES = """
+WITH e AS (SELECT DISTINCT event_id, account_id, event_type, value, event_ms FROM market_events),
+c AS (
+  SELECT r.rule_id, s.account_id, s.event_id AS start_event_id, b.event_id AS end_event_id,
+         r.start_type || '->' || r.end_type AS label, b.value - s.value AS delta,
+         row_number() OVER (PARTITION BY r.rule_id, s.event_id ORDER BY b.event_ms, b.event_id) AS rk
+  FROM pattern_rules r
+  JOIN e s ON s.event_type = r.start_type
+  JOIN e b ON b.account_id = s.account_id AND b.event_type = r.end_type
+   AND (b.event_ms > s.event_ms OR (b.event_ms = s.event_ms AND b.event_id > s.event_id))
+   AND b.event_ms < s.event_ms + r.within_ms
+   AND (r.max_delta IS NULL OR b.value - s.value <= r.max_delta)),
+m AS (SELECT * FROM c WHERE rk = 1)
+"""
+
+RULE_MATCHES_SQL = _RULE_MATCHES + """
+SELECT rule_id, account_id, start_event_id, end_event_id, label, CAST(delta AS INTEGER) AS delta FROM m
+"""
+
+RULE_TIMEOUTS_SQL = _RULE_MATCHES + """
+SELECT r.rule_id, s.account_id, s.event_id AS start_event_id,
+       make_timestamp((s.event_ms + r.within_ms) * 1000) AS timeout_at
+FROM pattern_rules r JOIN e s ON s.event_type = r.start_type
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.rule_id = r.rule_id AND m.start_event_id = s.event_id)
+"""
+
+ACCOUNT_MINUTE_SUMS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, account_id, value, event_ms FROM market_events)
+SELECT account_id,
+       make_timestamp(CAST(floor(event_ms / 60000) AS BIGINT) * 60000000) AS window_start,
+       make_timestamp(CAST(floor(event_ms / 60000) AS BIGINT) * 60000000 + 60000000) AS window_end,
+       count(*) AS events, CAST(sum(value) AS BIGINT) AS total
+FROM e GROUP BY ALL
+"""
+
+LATE_AGAINST_ZERO_DELAY_WATERMARK_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_ms, ingest_ts FROM market_events),
+w AS (SELECT *, max(event_ms) OVER (ORDER BY ingest_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM e)
+SELECT event_id, make_timestamp(event_ms * 1000) AS event_time, coalesce(event_ms < wm, false) AS late FROM w
+"""

@@ -65,3 +65,36 @@ def map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row tagged 'positive' (value > 0) or 'non_positive' (the rest, null included)."""
     return route(keyed_values(spark, data_dir), F.col("value") > 0, "positive", "non_positive")
+
+
+# DuckDB statements of the results above, over the stored tables as views.
+_RECORDS = "WITH r AS (SELECT DISTINCT key, seq, value FROM keyed_values WHERE value IS NOT NULL)"
+
+PAIR_AVERAGES_SQL = _RECORDS + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn FROM r),
+g AS (SELECT key, (rn - 1) // 2 + 1 AS window_no, count(*) AS c, sum(value) AS s FROM n GROUP BY ALL)
+SELECT key, CAST(window_no AS BIGINT) AS window_no,
+       CAST(CASE WHEN s >= 0 THEN s // 2 ELSE -((-s) // 2) END AS BIGINT) AS avg
+FROM g WHERE c = 2
+"""
+
+RUNNING_COUNT_AND_SUM_SQL = _RECORDS + """
+SELECT key, seq,
+       count(*) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_count,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_sum
+FROM r
+"""
+
+COUNTDOWN_EXITS_SQL = _RECORDS + """
+SELECT key, seq,
+       CASE WHEN value <= 1 THEN value - 1 WHEN value <= 1000 THEN 0 ELSE value - 1000 END AS exit_value,
+       CAST(CASE WHEN value <= 1 THEN 1 WHEN value <= 1000 THEN value ELSE 1000 END AS INTEGER) AS rounds,
+       value <= 1000 AS finished
+FROM r
+"""
+
+INCREMENTED_VALUES_SQL = "SELECT key, seq, value + 1 AS next_value FROM keyed_values"
+
+SIGN_BRANCHES_SQL = """
+SELECT key, seq, value, CASE WHEN value > 0 THEN 'positive' ELSE 'non_positive' END AS branch FROM keyed_values
+"""
