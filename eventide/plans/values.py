@@ -98,3 +98,12 @@ INCREMENTED_VALUES_SQL = "SELECT key, seq, value + 1 AS next_value FROM keyed_va
 SIGN_BRANCHES_SQL = """
 SELECT key, seq, value, CASE WHEN value > 0 THEN 'positive' ELSE 'non_positive' END AS branch FROM keyed_values
 """
+
+
+def keyed_process_count_windows(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
+    """The count-window average written as a user step function with per-key state
+    (count, sum), run by the generic keyed process operator."""
+    from eventide.operators.keyed import count_window_step, keyed_process
+
+    init, step = count_window_step(size)
+    return keyed_process(records(spark, data_dir), ["key"], ["seq"], init, step, "key LONG, window_no LONG, avg LONG")
