@@ -14,10 +14,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.sinks.retry import with_retries
 
 
+# Key ranges are checked per group (such as a topic partition) when the batch
+# spans at most this many groups; beyond that the whole key column is read.
+MAX_RANGE_GROUPS = 4096
+
+
 class TableTarget:
     """A Parquet table under ``path``, written only through this class."""
 
@@ -86,6 +92,51 @@ class TableTarget:
             raise RuntimeError(f"could not publish {final}")
         return True
 
+    def new_rows(
+        self,
+        df: DataFrame,
+        key_cols: list[str],
+        range_col: str | None = None,
+        group_cols: list[str] | None = None,
+    ) -> DataFrame:
+        """Rows of ``df`` whose key the table does not hold yet; rows of ``df``
+        sharing ``key_cols`` are copies and one is kept.
+
+        With ``range_col`` (and ``group_cols``), existing keys are read only inside
+        the batch's [min, max] of ``range_col`` per group, so the check reads what
+        can overlap the batch rather than the whole table.
+        """
+        batch = df.dropDuplicates(key_cols)
+        existing = self.read().select(*key_cols)
+        if range_col is not None:
+            groups = group_cols or []
+            bounds = batch.groupBy(*groups).agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi"))
+            spans = bounds.limit(MAX_RANGE_GROUPS + 1).collect()
+            if not spans:
+                return batch
+            if len(spans) <= MAX_RANGE_GROUPS:
+                cond = None
+                for row in spans:
+                    c = F.col(range_col).between(row["lo"], row["hi"])
+                    for g in groups:
+                        c = c & (F.col(g) == F.lit(row[g]))
+                    cond = c if cond is None else (cond | c)
+                existing = existing.where(cond)
+        return batch.join(existing, on=key_cols, how="left_anti")
+
+    def publish_new_once(
+        self,
+        df: DataFrame,
+        key_cols: list[str],
+        batch_id: str,
+        range_col: str | None = None,
+        group_cols: list[str] | None = None,
+    ) -> bool:
+        """Exactly-once publish of the rows whose key the table does not hold yet."""
+        if self._exists(f"{self.path}/data/batch-{batch_id}"):
+            return False
+        return self.publish_once(self.new_rows(df, key_cols, range_col, group_cols), batch_id)
+
     def committed(self, prefix: str = "batch-") -> set[str]:
         """Batch ids already published."""
         return {p[len(prefix):] for p in self.parts() if p.startswith(prefix)}
