@@ -1,19 +1,27 @@
 """Feedback iteration of a row-local step.
 
 A record is stepped, tested, and fed back while the test holds; the step runs at
-least once (a do-while loop). The loop is a fold inside each row, so it costs no
-job per round and the number of steps per record never exceeds ``max_rounds``.
-Most records leave after a few rounds, so the fold runs first for
-``first_rounds`` steps and only records still looping continue with the rest.
+least once (a do-while loop), and never more than ``max_rounds`` times. Spark
+plans have no cycles and a job per round would be slow, so the loop runs inside
+each task: ``iterate_until`` folds built-in expressions in each row (the fold
+runs first for ``first_rounds`` steps, and only records still looping continue);
+``iterate_until_arrays`` loops numpy steps over the records of an Arrow batch
+that are still active, which is much faster when steps are many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 Step = Callable[[Column], Column]
 
 
@@ -56,3 +64,47 @@ def iterate_until(
             _fold(after_first, max_rounds - first, step, keep_going)
         )
     return F.when(value.isNull(), F.lit(None)).otherwise(result)
+
+
+ArrayStep = Callable[[np.ndarray], np.ndarray]
+
+
+def iterate_until_arrays(
+    value: Column,
+    step: ArrayStep,
+    keep_going: ArrayStep,
+    max_rounds: int = 1000,
+) -> Column:
+    """The same do-while iteration with ``step`` and ``keep_going`` written on numpy
+    arrays, for integer values. Each Arrow batch is iterated round by round over
+    the records still looping, so a record stops costing anything once it exits
+    and no round is a Spark job. Returns ``(value LONG, rounds INT, done BOOLEAN)``;
+    a null value gives null."""
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+
+    @F.pandas_udf("value LONG, rounds INT, done BOOLEAN")
+    def run(values: pd.Series) -> pd.DataFrame:
+        present = values.notna().to_numpy()
+        v = values.fillna(0).to_numpy(dtype=np.int64).copy()
+        rounds = np.zeros(len(v), dtype=np.int32)
+        active = present.copy()
+        for _ in range(max_rounds):
+            idx = np.flatnonzero(active)
+            if not len(idx):
+                break
+            nv = step(v[idx])
+            v[idx] = nv
+            rounds[idx] += 1
+            active[idx] = keep_going(nv)
+        done = present & ~active
+        out = pd.DataFrame({"value": v, "rounds": rounds, "done": done})
+        out["value"] = out["value"].astype("Int64")
+        out.loc[~present, "value"] = pd.NA
+        out["rounds"] = out["rounds"].astype("Int32")
+        out.loc[~present, "rounds"] = pd.NA
+        out["done"] = out["done"].astype("boolean")
+        out.loc[~present, "done"] = pd.NA
+        return out
+
+    return run(value)

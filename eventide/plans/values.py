@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import one_per_key
-from eventide.operators.iterate import iterate_until
+from eventide.operators.iterate import iterate_until_arrays
 from eventide.operators.ordered import count_windows, running_totals
 from eventide.operators.setops import route
 from eventide.sources.tables import read_table
@@ -47,7 +47,7 @@ def running_total_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def countdown_values(spark: SparkSession, data_dir: str, max_rounds: int = 1000) -> DataFrame:
     """Each value stepped by ``v - 1`` and fed back while positive, at most
     ``max_rounds`` steps: the exit value, rounds taken and whether it finished."""
-    it = iterate_until(F.col("value"), lambda v: v - 1, lambda v: v > 0, max_rounds=max_rounds)
+    it = iterate_until_arrays(F.col("value"), lambda v: v - 1, lambda v: v > 0, max_rounds=max_rounds)
     return records(spark, data_dir).select(
         "key",
         "seq",
