@@ -30,7 +30,7 @@ def late_flags(
     staged = df.withColumn("_ch", chunk).withColumn("_et", event_time)
     earlier = Window.partitionBy("_ch").orderBy(*arrival_order).rowsBetween(Window.unboundedPreceding, -1)
     local = staged.withColumn("_m_in", F.max("_et").over(earlier))
-    per_chunk = staged.groupBy("_ch").agg(F.max("_et").alias("_m"))
+    per_chunk = local.groupBy("_ch").agg(F.max("_et").alias("_m"))
     before = Window.orderBy("_ch").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select("_ch", F.max("_m").over(before).alias("_m_before"))
     joined = local.join(prefix, on="_ch", how="inner")

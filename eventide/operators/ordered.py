@@ -43,7 +43,8 @@ def running_totals(
     for name in sums:
         local = local.withColumn(f"_s_{name}", F.sum(f"_v_{name}").over(inner))
     aggs = [F.count(F.lit(1)).alias("_c")] + [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]
-    per_bucket = staged.groupBy(*keys, "_bk").agg(*aggs)
+    # Summed from the numbered rows so the bucket grouping is reused.
+    per_bucket = local.groupBy(*keys, "_bk").agg(*aggs)
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *keys,

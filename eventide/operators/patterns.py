@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.sequences import next_event, next_match
+from eventide.operators.sequences import next_match
 from eventide.operators.successor import first_successors
 
 
@@ -24,7 +24,8 @@ class EventOrder:
     ``keys``: the grouping columns (not null). ``order_cols``: a total order within a
     key, its first column the event time as an integer (``time_col``).
     ``bucket_width``: how much of ``time_col`` one task handles for one key.
-    ``payload``: columns carried for matched events.
+    ``payload``: columns carried for matched events. ``dedup_cols``: when set,
+    rows equal on these columns are copies, collapsed during the first shuffle.
     """
 
     keys: Sequence[str]
@@ -35,6 +36,7 @@ class EventOrder:
     value_col: str
     bucket_width: int
     payload: Sequence[str] = field(default_factory=tuple)
+    dedup_cols: Sequence[str] | None = None
 
     def bucket(self, width: int | None = None) -> Column:
         return F.floor(F.col(self.time_col) / F.lit(width or self.bucket_width))
@@ -52,12 +54,16 @@ def is_type(spec: EventOrder, name: str | None) -> Column:
 
 def with_next(df: DataFrame, spec: EventOrder, out: str = "nxt") -> DataFrame:
     """Add the very next event of the key."""
-    return next_event(df, spec.keys, spec.order_cols, spec.bucket(), spec.carried(), out)
+    return next_match(
+        df, spec.keys, spec.order_cols, spec.bucket(), F.lit(True), spec.carried(), out, spec.dedup_cols
+    )
 
 
 def with_followed_by(df: DataFrame, spec: EventOrder, end_type: str | None, out: str = "fol") -> DataFrame:
     """Add the first later event of type ``end_type`` (any type when None)."""
-    return next_match(df, spec.keys, spec.order_cols, spec.bucket(), is_type(spec, end_type), spec.carried(), out)
+    return next_match(
+        df, spec.keys, spec.order_cols, spec.bucket(), is_type(spec, end_type), spec.carried(), out, spec.dedup_cols
+    )
 
 
 def match_next(df: DataFrame, spec: EventOrder, start: str, end: str) -> DataFrame:
@@ -88,6 +94,7 @@ def match_composed(df: DataFrame, spec: EventOrder, first: str, middle: str, las
     """
     with_nxt = with_next(df, spec)
     carried = spec.carried() + ["nxt"]
+    # Copies were collapsed by the first pass.
     d = next_match(with_nxt, spec.keys, spec.order_cols, spec.bucket(), is_type(spec, middle), carried, "mid")
     return d.where(
         is_type(spec, first) & F.coalesce(F.col("mid.nxt." + spec.type_col) == F.lit(last), F.lit(False))

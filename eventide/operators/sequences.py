@@ -29,30 +29,39 @@ def next_match(
     predicate: Column,
     payload: Sequence[str],
     out: str,
+    dedup_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add struct column ``out``: ``payload`` columns of the nearest later event of
     the same key satisfying ``predicate`` (null when there is none).
 
     ``keys`` must not be null, ``order_cols`` must be unique within a key, and
     ``bucket`` must not decrease along the order. A null predicate is false.
+    With ``dedup_cols``, rows equal on them are copies and are collapsed inside
+    the same shuffle that groups the buckets (copies share key and bucket).
     """
     keys = list(keys)
     fields = list(dict.fromkeys(list(order_cols) + list(payload)))
     ev = F.struct(*[F.col(c) for c in fields])
-    staged = df.withColumn("_bk", bucket).withColumn("_hit", F.coalesce(predicate, F.lit(False)))
+    staged = df.withColumn("_bk", bucket)
+    if dedup_cols:
+        staged = staged.repartition(*[F.col(k) for k in keys], F.col("_bk")).dropDuplicates(
+            keys + ["_bk"] + [c for c in dedup_cols if c not in keys]
+        )
+    staged = staged.withColumn("_hit", F.coalesce(predicate, F.lit(False)))
     reverse = (
         Window.partitionBy(*keys, "_bk")
         .orderBy(*[F.col(c).desc() for c in order_cols])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    staged = staged.withColumn("_in", F.last(F.when(F.col("_hit"), ev), ignorenulls=True).over(reverse))
-    # Earliest matching event of each bucket (struct min compares order columns first).
-    per_bucket = staged.groupBy(*keys, "_bk").agg(F.min(F.when(F.col("_hit"), ev)).alias("_first"))
+    scanned = staged.withColumn("_in", F.last(F.when(F.col("_hit"), ev), ignorenulls=True).over(reverse))
+    # Earliest matching event of each bucket (struct min compares order columns
+    # first), from the scanned rows so the bucket grouping is reused.
+    per_bucket = scanned.groupBy(*keys, "_bk").agg(F.min(F.when(F.col("_hit"), ev)).alias("_first"))
     later = Window.partitionBy(*keys).orderBy(F.col("_bk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         *keys, "_bk", F.last("_first", ignorenulls=True).over(later).alias("_after")
     )
-    joined = staged.join(carried, on=keys + ["_bk"], how="left")
+    joined = scanned.join(carried, on=keys + ["_bk"], how="left")
     found = F.coalesce(F.col("_in"), F.col("_after"))
     return joined.withColumn(out, found).drop("_bk", "_hit", "_in", "_after")
 

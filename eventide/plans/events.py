@@ -20,7 +20,7 @@ from eventide.operators.patterns import (
 )
 from eventide.operators.trailing import trailing_count
 from eventide.operators.windows import tumbling
-from eventide.plans.inputs import event_order, shared_events
+from eventide.plans.inputs import event_order, shared_event_rows, shared_events
 
 DAY_US = 86_400_000_000
 
@@ -33,19 +33,19 @@ def event_purchase_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_click_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks whose very next event of the user is a purchase."""
-    m = match_next(shared_events(spark, data_dir), event_order(), "click", "purchase")
+    m = match_next(shared_event_rows(spark, data_dir), event_order(), "click", "purchase")
     return m.select("user_id", F.col("event_id").alias("click_id"), F.col("nxt.event_id").alias("purchase_id"))
 
 
 def event_click_followed_by_purchase(spark: SparkSession, data_dir: str, end_type: str | None = "purchase") -> DataFrame:
     """Clicks with the first later purchase of the user (``end_type=None``: any event)."""
-    m = match_followed_by(shared_events(spark, data_dir), event_order(), "click", end_type)
+    m = match_followed_by(shared_event_rows(spark, data_dir), event_order(), "click", end_type)
     return m.select("user_id", F.col("event_id").alias("click_id"), F.col("fol.event_id").alias("purchase_id"))
 
 
 def event_view_click_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view, the first later click, then immediately a purchase."""
-    m = match_composed(shared_events(spark, data_dir), event_order(), "view", "click", "purchase")
+    m = match_composed(shared_event_rows(spark, data_dir), event_order(), "view", "click", "purchase")
     return m.select(
         "user_id",
         F.col("event_id").alias("view_id"),
@@ -55,7 +55,7 @@ def event_view_click_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _click_purchase_within(spark: SparkSession, data_dir: str, bound_us: int) -> DataFrame:
-    return followed_within(shared_events(spark, data_dir), event_order(), "click", "purchase", bound_us)
+    return followed_within(shared_event_rows(spark, data_dir), event_order(), "click", "purchase", bound_us)
 
 
 def event_click_purchase_within_day(spark: SparkSession, data_dir: str, bound_us: int = DAY_US) -> DataFrame:
@@ -84,7 +84,7 @@ def event_click_purchase_close_value(
 
 def event_trailing_hour_alert(spark: SparkSession, data_dir: str, threshold: int = 2, period: str = "1 hour") -> DataFrame:
     """Events whose (user, type) occurred at least ``threshold`` times in the trailing hour."""
-    ev = shared_events(spark, data_dir).select("event_id", "user_id", "event_type", "ts", "value")
+    ev = shared_event_rows(spark, data_dir).select("event_id", "user_id", "event_type", "ts", "value")
     counted = trailing_count(
         ev, ["user_id", "event_type"], "ts", ["event_id", "ts", "value"], period=period, out="count"
     )

@@ -26,8 +26,15 @@ def market_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_key(read_table(spark, data_dir, "market_events"), ["event_id"])
 
 
+def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade events as delivered, copies included; pattern operators collapse the
+    copies (``trade_order().dedup_cols``) in the shuffle that groups the events."""
+    return read_table(spark, data_dir, "market_events")
+
+
 def trade_order(keys: tuple[str, ...] = ("account_id",), bucket_ms: int = TRADE_BUCKET_MS) -> EventOrder:
-    """Trades keyed by ``keys`` and ordered by (event_ms, event_id)."""
+    """Trades keyed by ``keys`` and ordered by (event_ms, event_id); copies share
+    ``event_id``."""
     return EventOrder(
         keys=keys,
         order_cols=("event_ms", "event_id"),
@@ -36,6 +43,7 @@ def trade_order(keys: tuple[str, ...] = ("account_id",), bucket_ms: int = TRADE_
         type_col="event_type",
         value_col="value",
         bucket_width=bucket_ms,
+        dedup_cols=("event_id",),
     )
 
 
@@ -48,8 +56,17 @@ def shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("t_us", epoch_micros(df, "ts"))
 
 
+def shared_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared events as stored (identical rows included), rows without time or user
+    left out, plus ``t_us``; pattern operators collapse identical rows."""
+    raw = read_table(spark, data_dir, "events")
+    df = raw.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    return df.withColumn("t_us", epoch_micros(df, "ts"))
+
+
 def event_order(bucket_us: int = EVENT_BUCKET_US) -> EventOrder:
-    """Shared events keyed by user, ordered by (ts, event_id, event_type, value)."""
+    """Shared events keyed by user, ordered by (ts, event_id, event_type, value);
+    identical rows are copies."""
     return EventOrder(
         keys=("user_id",),
         order_cols=("t_us", "event_id", "event_type", "value"),
@@ -58,4 +75,5 @@ def event_order(bucket_us: int = EVENT_BUCKET_US) -> EventOrder:
         type_col="event_type",
         value_col="value",
         bucket_width=bucket_us,
+        dedup_cols=("event_id", "ts", "user_id", "event_type", "value"),
     )

@@ -23,7 +23,7 @@ from eventide.operators.patterns import (
 )
 from eventide.operators.rules import load_rules
 from eventide.operators.windows import tumbling
-from eventide.plans.inputs import market_events, trade_order
+from eventide.plans.inputs import market_events, trade_events, trade_order
 from eventide.sources.tables import SCHEMAS, read_table
 
 BOUND_MS = 5_000
@@ -43,7 +43,7 @@ def match_single(spark: SparkSession, data_dir: str, event_type: str = "sell") -
 
 def match_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sells whose very next event in the account is a buy."""
-    m = next_(market_events(spark, data_dir), trade_order(), "sell", "buy")
+    m = next_(trade_events(spark, data_dir), trade_order(), "sell", "buy")
     return m.select(
         "account_id",
         F.col("event_id").alias("sell_event_id"),
@@ -55,13 +55,13 @@ def match_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sells with the first later buy of the account, other events skipped."""
-    m = followed_by(market_events(spark, data_dir), trade_order(), "sell", "buy")
+    m = followed_by(trade_events(spark, data_dir), trade_order(), "sell", "buy")
     return m.select("account_id", F.col("event_id").alias("sell_event_id"), F.col("fol.event_id").alias("buy_event_id"))
 
 
 def match_composed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sell, the first later sell, then immediately a buy."""
-    m = composed(market_events(spark, data_dir), trade_order(), "sell", "sell", "buy")
+    m = composed(trade_events(spark, data_dir), trade_order(), "sell", "sell", "buy")
     return m.select(
         "account_id",
         F.col("event_id").alias("first_sell_id"),
@@ -71,7 +71,7 @@ def match_composed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sell_then_buy(spark: SparkSession, data_dir: str, bound_ms: int) -> DataFrame:
-    return followed_within(market_events(spark, data_dir), trade_order(), "sell", "buy", bound_ms)
+    return followed_within(trade_events(spark, data_dir), trade_order(), "sell", "buy", bound_ms)
 
 
 def match_within(spark: SparkSession, data_dir: str, bound_ms: int = BOUND_MS) -> DataFrame:
@@ -158,13 +158,13 @@ def trade_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three patterns from one ordered pass: every sell ('single'), a sell whose next
     event is a buy ('next'), and a sell with the next event of any type
     ('followed')."""
-    return _three_patterns(market_events(spark, data_dir), ("account_id",))
+    return _three_patterns(trade_events(spark, data_dir), ("account_id",))
 
 
 def trade_patterns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three patterns with events grouped by event type, all accounts together.
     Only the sell group can hold a match, so only it is scanned."""
-    ev = market_events(spark, data_dir).where(is_type(trade_order(), "sell"))
+    ev = trade_events(spark, data_dir).where(is_type(trade_order(), "sell"))
     return _three_patterns(ev, ("event_type",)).drop("event_type")
 
 
