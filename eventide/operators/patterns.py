@@ -92,10 +92,12 @@ def match_composed(df: DataFrame, spec: EventOrder, first: str, middle: str, las
     A failed attempt is not retried from a later middle event. Columns ``mid``
     (the middle event) and ``mid.nxt`` (the event right after it) are added.
     """
-    with_nxt = with_next(df, spec)
+    with_nxt = next_match(
+        df, spec.keys, spec.order_cols, spec.bucket(), F.lit(True), spec.carried(), "nxt", spec.dedup_cols, keep_bucket=True
+    )
     carried = spec.carried() + ["nxt"]
-    # Copies were collapsed by the first pass.
-    d = next_match(with_nxt, spec.keys, spec.order_cols, spec.bucket(), is_type(spec, middle), carried, "mid")
+    # Copies were collapsed by the first pass, whose bucket grouping is reused.
+    d = next_match(with_nxt, spec.keys, spec.order_cols, "_bk", is_type(spec, middle), carried, "mid")
     return d.where(
         is_type(spec, first) & F.coalesce(F.col("mid.nxt." + spec.type_col) == F.lit(last), F.lit(False))
     )

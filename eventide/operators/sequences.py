@@ -25,11 +25,12 @@ def next_match(
     df: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     predicate: Column,
     payload: Sequence[str],
     out: str,
     dedup_cols: Sequence[str] | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add struct column ``out``: ``payload`` columns of the nearest later event of
     the same key satisfying ``predicate`` (null when there is none).
@@ -38,11 +39,22 @@ def next_match(
     ``bucket`` must not decrease along the order. A null predicate is false.
     With ``dedup_cols``, rows equal on them are copies and are collapsed inside
     the same shuffle that groups the buckets (copies share key and bucket).
+    ``bucket`` may name a column already holding the bucket (kept by an earlier
+    pass with ``keep_bucket``), so a second pass reuses the first one's grouping.
     """
     keys = list(keys)
     fields = list(dict.fromkeys(list(order_cols) + list(payload)))
     ev = F.struct(*[F.col(c) for c in fields])
-    staged = df.withColumn("_bk", bucket)
+    # Keys are never null; stating it keeps both branches below identical, so the
+    # grouped input is computed once.
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    staged = df.where(not_null)
+    if isinstance(bucket, str):
+        staged = staged.withColumnRenamed(bucket, "_bk") if bucket != "_bk" else staged
+    else:
+        staged = staged.withColumn("_bk", bucket)
     if dedup_cols:
         staged = staged.repartition(*[F.col(k) for k in keys], F.col("_bk")).dropDuplicates(
             keys + ["_bk"] + [c for c in dedup_cols if c not in keys]
@@ -63,7 +75,8 @@ def next_match(
     )
     joined = scanned.join(carried, on=keys + ["_bk"], how="left")
     found = F.coalesce(F.col("_in"), F.col("_after"))
-    return joined.withColumn(out, found).drop("_bk", "_hit", "_in", "_after")
+    result = joined.withColumn(out, found).drop("_hit", "_in", "_after")
+    return result if keep_bucket else result.drop("_bk")
 
 
 def next_event(
