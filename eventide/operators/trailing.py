@@ -3,13 +3,14 @@
 
 A sliding range frame recomputes its aggregate for every row, which is quadratic
 on exactly the busy keys a rate alert looks for. Instead each row enters the
-count at ``t`` (+1) and leaves it at ``t + period`` (-1), and a running sum over
-time gives the count in one ordered pass.
+count at ``t`` (+1) and leaves it at ``t + period`` (-1); the count at ``t`` is the
+sum of all steps at or before ``t``, a prefix sum.
 
-To spread a hot key over many tasks the time axis is cut into buckets. A row is
-output in its own bucket and copied, as context, into the following buckets
-whose queries can still see it, so every bucket is complete on its own. The
-copies are deduplicated in the same shuffle that groups the buckets.
+A prefix sum splits freely: the time axis of each key is cut into buckets,
+each bucket is summed in its own task, and a small table with one row per
+(key, bucket) adds the total of all earlier buckets. No row is copied, so
+buckets can be made as fine as a hot key needs. Copies of a record produce
+identical steps in the same bucket and are collapsed in the same shuffle.
 """
 
 from __future__ import annotations
@@ -18,10 +19,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators.timecols import epoch_micros, interval_micros
 
 
+def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[list, list[str]]:
+    """(value or default, is-null) column pairs that group nulls together and can
+    be joined on with plain equality."""
+    exprs, names = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+        exprs += [F.coalesce(F.col(k), default).alias(f"_k{i}"), F.col(k).isNull().alias(f"_n{i}")]
+        names += [f"_k{i}", f"_n{i}"]
+    return exprs, names
+
+
 def trailing_count(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,8 +49,8 @@ def trailing_count(
 
     ``keys`` may hold nulls; null equals null. Rows sharing ``id_cols`` are copies
     of one record and count once (one of them is returned). ``bucket`` (default:
-    the period) sets how finely a key's time axis is split across tasks; smaller
-    buckets spread hot keys further at the cost of more context copies.
+    the period) is how much of a key's time axis one task sums; make it smaller
+    to spread a hot key over more tasks.
     """
     keys = list(keys)
     p = interval_micros(period)
@@ -44,29 +58,22 @@ def trailing_count(
     if p <= 0 or b <= 0:
         raise ValueError("period and bucket must be positive")
     cols = df.columns
-    t = epoch_micros(df, time_col)
-    staged = df.withColumn("_t", t).where(F.col("_t").isNotNull())
-    own = F.floor(F.col("_t") / F.lit(b))
-    last = F.floor((F.col("_t") + F.lit(p - 1)) / F.lit(b))
-    staged = staged.withColumn("_own", own).withColumn(
-        "_part", F.explode(F.sequence(own, last))
-    )
-    grouped = staged.repartition(*[F.col(k) for k in keys], F.col("_part"))
-    grouped = grouped.dropDuplicates(keys + ["_part"] + list(id_cols))
-    # Enter at t; leave at t + period, unless that is past the end of the bucket.
-    events = F.array(
+    key_exprs, key_names = _non_null_keys(df, keys)
+    staged = df.select("*", *key_exprs, epoch_micros(df, time_col).alias("_t")).where(F.col("_t").isNotNull())
+    steps = F.array(
         F.struct(F.col("_t").alias("et"), F.lit(1).alias("d")),
         F.struct((F.col("_t") + F.lit(p)).alias("et"), F.lit(-1).alias("d")),
     )
-    bucket_end = (F.col("_part") + F.lit(1)) * F.lit(b)
-    events = F.filter(events, lambda e: (e["d"] == 1) | (e["et"] < bucket_end))
-    steps = grouped.withColumn("_e", F.explode(events)).select(
-        *cols, "_part", "_own", F.col("_e.et").alias("_et"), F.col("_e.d").alias("_d")
-    )
-    w = (
-        Window.partitionBy(*keys, "_part")
-        .orderBy("_et")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = staged.select("*", F.explode(steps).alias("_e")).select(
+        *cols, *key_names, F.col("_e.et").alias("_et"), F.col("_e.d").alias("_d")
     )
-    counted = steps.withColumn(out, F.sum("_d").over(w).cast("long"))
-    return counted.where((F.col("_d") == 1) & (F.col("_part") == F.col("_own"))).select(*cols, out)
+    ev = ev.withColumn("_bk", F.floor(F.col("_et") / F.lit(b)))
+    part = key_names + ["_bk"]
+    ev = ev.repartition(*part).dropDuplicates(part + ["_d"] + [c for c in id_cols if c not in keys])
+    within = Window.partitionBy(*part).orderBy("_et").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ev.withColumn("_s", F.sum("_d").over(within))
+    per_bucket = local.groupBy(*part).agg(F.sum("_d").alias("_tot"))
+    earlier = Window.partitionBy(*key_names).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*part, F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
+    counted = local.where(F.col("_d") == 1).join(offsets, on=part, how="inner")
+    return counted.select(*cols, (F.col("_s") + F.col("_off")).cast("long").alias(out))
