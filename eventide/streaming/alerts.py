@@ -5,7 +5,9 @@ state keeps the recent actions. An action's trailing count is final once the
 watermark has reached its ``ts``: every later row has a larger time, or is late
 and dropped (and counted as dropped). Final counts at or over the threshold are
 emitted once. Actions older than the watermark minus the period can no longer
-fall in any open count and are purged. Copies of an action share its id.
+fall in any open count and are purged. A key holding fewer actions than the
+threshold cannot alert, so its decisions wait for the purge and both happen in
+one call. Copies of an action share its id.
 """
 
 from __future__ import annotations
@@ -39,11 +41,11 @@ def _alert_fn(keys: Sequence[str], period_us: int, threshold: int):
             ts, ids, done = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
         if not state.hasTimedOut:
             for pdf in pdfs:
-                pdf = pdf[~pdf[EOI].astype(bool)]
-                if not len(pdf):
+                data = ~pdf[EOI].to_numpy(dtype=bool)
+                if not data.any():
                     continue
-                new_ids = pdf["action_id"].to_numpy(np.int64)
-                new_ts = pdf["ts_us"].to_numpy(np.int64)
+                new_ids = pdf["action_id"].to_numpy(dtype=np.int64, na_value=0)[data]
+                new_ts = pdf["ts_us"].to_numpy(dtype=np.int64, na_value=0)[data]
                 _, first = np.unique(new_ids, return_index=True)
                 keep = np.zeros(len(new_ids), bool)
                 keep[first] = True
@@ -73,7 +75,13 @@ def _alert_fn(keys: Sequence[str], period_us: int, threshold: int):
         elif len(ts):
             state.update((ts.tolist(), ids.tolist(), done.tolist()))
             pending = ts[~done]
-            nxt = int(pending.min()) // 1000 if len(pending) else (int(ts.max()) + period_us) // 1000
+            if len(pending) and len(ts) >= threshold:
+                # An alert is possible: decide as soon as the watermark passes.
+                nxt = int(pending.min()) // 1000
+            else:
+                # No pending action can reach the threshold unless more arrive (and
+                # an arrival calls this again): decide and purge in one later call.
+                nxt = (int(ts.max()) + period_us) // 1000
             state.setTimeoutTimestamp(max(nxt, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
