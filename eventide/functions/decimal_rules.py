@@ -8,6 +8,8 @@ are small, so the comparison is exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,29 @@ def discount_eligible(discount: Column, price: Column, limit: Column) -> Column:
     return (price.cast(PRICE_TYPE) * discount.cast(RATE_TYPE)) < limit.cast(PRICE_TYPE)
 
 
-def register_rule_functions(spark: SparkSession) -> None:
-    """Make ``is_discount`` callable from rule texts and SQL in this session.
+def register_rule_function(
+    spark: SparkSession, name: str, params: Sequence[tuple[str, str]], returns: str, body: str
+) -> None:
+    """Make ``name(params...)`` callable from rule texts and SQL in this session.
 
+    ``params`` are (name, SQL type) pairs and ``body`` a SQL expression over them.
     It is a SQL function, so it is inlined into the plan and compiled with the
     rest of the query rather than called row by row.
     """
+    if not name.isidentifier() or any(not p.isidentifier() for p, _ in params):
+        raise ValueError("function and parameter names must be identifiers")
+    signature = ", ".join(f"{p} {t}" for p, t in params)
     spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION is_discount(
-            discount {RATE_TYPE}, price {PRICE_TYPE}, lim {PRICE_TYPE})
-        RETURNS BOOLEAN
-        RETURN price * discount < lim
-        """
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURNS {returns} RETURN {body}"
+    )
+
+
+def register_rule_functions(spark: SparkSession) -> None:
+    """Register the rule functions rule texts may call: ``is_discount``."""
+    register_rule_function(
+        spark,
+        "is_discount",
+        [("discount", RATE_TYPE), ("price", PRICE_TYPE), ("lim", PRICE_TYPE)],
+        "BOOLEAN",
+        "price * discount < lim",
     )

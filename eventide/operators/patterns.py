@@ -182,3 +182,25 @@ def match_with_rules(
         F.col("_end_v").alias("end_v"),
     )
 
+
+
+def matched_events(
+    matches: DataFrame, spec: EventOrder, stages: Sequence[tuple[str, str]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per matched event: ``keep`` columns, ``match_id`` (the first stage's
+    event id), ``stage`` (its name) and the event's ``id``, ``type``, ``time`` and
+    ``value``. ``stages`` maps each stage name to the struct column holding its
+    event, or to ``""`` for the row's own event (the first stage)."""
+
+    def struct_of(col: str) -> Column:
+        prefix = f"{col}." if col else ""
+        return F.struct(
+            F.col(prefix + spec.id_col).alias("id"),
+            F.col(prefix + spec.type_col).alias("type"),
+            F.col(prefix + spec.time_col).alias("time"),
+            F.col(prefix + spec.value_col).alias("value"),
+        )
+
+    rows = F.array(*[F.struct(F.lit(name).alias("stage"), struct_of(col).alias("e")) for name, col in stages])
+    out = matches.select(*keep, F.col(spec.id_col).alias("match_id"), F.inline(rows))
+    return out.select(*keep, "match_id", "stage", "e.*")

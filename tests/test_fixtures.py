@@ -209,3 +209,21 @@ def test_conform_lengths(spark):
     df = spark.createDataFrame(rows, "record_no BIGINT, title STRING, authors STRING")
     got = sorted((r["record_no"], r["accepted"], r["reason"]) for r in check_lengths(df, {"title": 100, "authors": 100}).collect())
     assert got == [(1, True, None), (2, False, "title_too_long"), (3, False, "title_too_long,authors_too_long"), (4, True, None)]
+
+
+def test_register_rule_function(spark):
+    from eventide.functions.decimal_rules import register_rule_function
+
+    register_rule_function(spark, "over_limit", [("x", "INT"), ("lim", "INT")], "BOOLEAN", "x > lim")
+    df = spark.createDataFrame([(1,), (5,), (None,)], "x INT")
+    assert [r[0] for r in df.select(F.expr("over_limit(x, 3)")).collect()] == [False, True, None]
+
+
+def test_matched_events_one_row_per_stage(spark):
+    from eventide.operators.patterns import matched_events
+
+    df, spec = _trades(spark, TRADES, False)
+    m = match_composed(df, spec, "sell", "sell", "buy")
+    rows = matched_events(m, spec, [("first", ""), ("middle", "mid"), ("last", "mid.nxt")])
+    got = sorted((r["match_id"], r["stage"], r["id"]) for r in rows.collect())
+    assert got == sorted([(2, "first", 2), (2, "middle", 3), (2, "last", 4), (3, "first", 3), (3, "middle", 5), (3, "last", 6)])
