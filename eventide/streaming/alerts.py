@@ -1,13 +1,19 @@
 """The trailing-period rate alert on a stream of actions.
 
-Actions arrive in delivery order with their event time ``ts``. Per alert key the
-state keeps the recent actions. An action's trailing count is final once the
-watermark has reached its ``ts``: every later row has a larger time, or is late
-and dropped (and counted as dropped). Final counts at or over the threshold are
-emitted once. Actions older than the watermark minus the period can no longer
-fall in any open count and are purged. A key holding fewer actions than the
-threshold cannot alert, so its decisions wait for the purge and both happen in
-one call. Copies of an action share its id.
+Actions arrive in delivery order with their event time ``ts``. State is kept per
+alert key. An action's trailing count is final once the watermark has passed
+its ``ts`` (later rows are newer, or late and dropped and counted as dropped);
+final counts at or over the threshold are emitted once. Actions older than the
+watermark minus the period can no longer fall in an open count and are purged,
+so a key's state holds about ``period + allowed_lateness`` of its actions. A key
+holding fewer actions than the threshold cannot alert, so its decisions wait
+for the purge and both happen in one call. Copies of an action share its id.
+
+With ``bucket``, state is kept per key and time bucket instead: each action is
+owned by its bucket and copied, as context, into the following buckets whose
+counts can still include it, so one hot key spreads over many state entries and
+tasks. It costs one Python call per (key, bucket), which is more than per key
+when most keys are sparse, so it is an option for feeds with very hot keys.
 """
 
 from __future__ import annotations
@@ -27,18 +33,24 @@ from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_row
 
 ship_with_tasks(__name__)
 
-STATE = "ts ARRAY<LONG>, ids ARRAY<LONG>, done ARRAY<BOOLEAN>"
+STATE = "ts ARRAY<LONG>, ids ARRAY<LONG>, own ARRAY<BOOLEAN>, done ARRAY<BOOLEAN>"
 
 
-def _alert_fn(keys: Sequence[str], period_us: int, threshold: int):
+def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int, threshold: int):
     out_cols = [*keys, "action_id", "ts_us", "count"]
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if key[-1] is None:
+            state.remove()
+            return
+        bucket_end_us = (int(key[-1]) + 1) * bucket_us if bucket_us else None
         if state.exists:
-            ts_l, ids_l, done_l = state.get
-            ts, ids, done = np.array(ts_l, dtype=np.int64), np.array(ids_l, dtype=np.int64), np.array(done_l, dtype=bool)
+            ts_l, ids_l, own_l, done_l = state.get
+            ts, ids = np.array(ts_l, dtype=np.int64), np.array(ids_l, dtype=np.int64)
+            own, done = np.array(own_l, dtype=bool), np.array(done_l, dtype=bool)
         else:
-            ts, ids, done = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+            ts, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            own, done = np.zeros(0, bool), np.zeros(0, bool)
         if not state.hasTimedOut:
             for pdf in pdfs:
                 data = ~pdf[EOI].to_numpy(dtype=bool)
@@ -46,17 +58,23 @@ def _alert_fn(keys: Sequence[str], period_us: int, threshold: int):
                     continue
                 new_ids = pdf["action_id"].to_numpy(dtype=np.int64, na_value=0)[data]
                 new_ts = pdf["ts_us"].to_numpy(dtype=np.int64, na_value=0)[data]
+                new_own = pdf["_own"].to_numpy(dtype=bool)[data]
                 _, first = np.unique(new_ids, return_index=True)
                 keep = np.zeros(len(new_ids), bool)
                 keep[first] = True
                 keep &= ~np.isin(new_ids, ids)
                 ts = np.concatenate([ts, new_ts[keep]])
                 ids = np.concatenate([ids, new_ids[keep]])
+                own = np.concatenate([own, new_own[keep]])
                 done = np.concatenate([done, np.zeros(int(keep.sum()), bool)])
-        wm_us = state.getCurrentWatermarkMs() * 1000
+        if not len(ts):
+            state.remove()
+            return
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
         order = np.lexsort((ids, ts))
-        ts, ids, done = ts[order], ids[order], done[order]
-        ready = (~done) & (ts < wm_us)
+        ts, ids, own, done = ts[order], ids[order], own[order], done[order]
+        ready = own & ~done & (ts < wm_us)
         out = None
         if ready.any():
             upto = np.searchsorted(ts, ts[ready], side="right")
@@ -68,23 +86,25 @@ def _alert_fn(keys: Sequence[str], period_us: int, threshold: int):
                 rows.update(action_id=ids[ready][hit], ts_us=ts[ready][hit], count=counts[hit])
                 out = pd.DataFrame(rows, columns=out_cols)
             done = done | ready
-        keep = ~(done & (ts <= wm_us - period_us))
-        ts, ids, done = ts[keep], ids[keep], done[keep]
-        if state.hasTimedOut and not len(ts):
+        # Rows at or before watermark - period are outside every open count.
+        keep = ts > wm_us - period_us
+        ts, ids, own, done = ts[keep], ids[keep], own[keep], done[keep]
+        if not len(ts) or (bucket_end_us is not None and wm_us >= bucket_end_us):
             state.remove()
-        elif len(ts):
-            state.update((ts.tolist(), ids.tolist(), done.tolist()))
-            pending = ts[~done]
+        else:
+            state.update((ts.tolist(), ids.tolist(), own.tolist(), done.tolist()))
+            pending = ts[own & ~done]
             if len(pending) and len(ts) >= threshold:
                 # An alert is possible: decide as soon as the watermark passes.
                 nxt = int(pending.min()) // 1000
+            elif bucket_end_us is not None:
+                # Nothing here can reach the threshold unless more arrives (which
+                # calls this again): decide and remove when the bucket closes.
+                nxt = bucket_end_us // 1000 - 1
             else:
-                # No pending action can reach the threshold unless more arrive (and
-                # an arrival calls this again): decide and purge in one later call.
+                # As above, deciding and purging together once all are too old.
                 nxt = (int(ts.max()) + period_us) // 1000
-            state.setTimeoutTimestamp(max(nxt, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
+            state.setTimeoutTimestamp(max(nxt, wm_ms + 1))
         if out is not None:
             yield out
 
@@ -99,17 +119,30 @@ def action_alert_stream(
     threshold: int = 10_000,
     period: str = "1 hour",
     allowed_lateness: str = "7 hours",
+    bucket: str | None = None,
     trigger: dict | None = None,
 ) -> dict:
     """Run the alert over the streaming ``actions`` until drained; appends
-    (action_id, alert_key, ts, count) to ``paths.output``. Returns the number of
-    rows dropped as late."""
+    (action_id, alert_key, ts, count) to ``paths.output``. ``bucket`` splits each
+    key's state by time (see the module notes). Returns the number of rows
+    dropped as late."""
     keys = list(keys)
+    p = interval_micros(period)
+    b = interval_micros(bucket) if bucket is not None else None
     src = with_end_marker(spark, actions.select("action_id", *keys, "ts"), paths, "ts")
     src = src.withWatermark("ts", allowed_lateness).withColumn("ts_us", F.unix_micros("ts"))
+    if b is None:
+        # The marker's null bucket tells the state function to ignore it.
+        src = src.withColumn("_bk", F.when(~F.col(EOI), F.lit(0).cast("long"))).withColumn("_own", F.lit(True))
+    else:
+        own = F.floor(F.col("ts_us") / F.lit(b))
+        last = F.floor((F.col("ts_us") + F.lit(p - 1)) / F.lit(b))
+        src = src.withColumn("_bk", F.explode(F.sequence(own, last))).withColumn("_own", F.col("_bk") == own)
     schema = ", ".join([f"`{k}` STRING" for k in keys] + ["action_id LONG", "ts_us LONG", "count LONG"])
-    fn = _alert_fn(keys, interval_micros(period), threshold)
-    alerts = src.groupBy(*keys).applyInPandasWithState(fn, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    fn = _alert_fn(keys, p, b, threshold)
+    alerts = src.groupBy(*keys, "_bk").applyInPandasWithState(
+        fn, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
     out = alerts.select(
         "action_id",
         composite_key(alerts, keys).alias("alert_key"),

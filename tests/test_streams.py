@@ -89,13 +89,14 @@ def test_alert_stream_equals_batch(spark):
     counted = trailing_count(df.select("action_id", "userid", "ip", "action", "ts"), ["userid", "ip", "action"], "ts", ["action_id"])
     want = {(r["action_id"], r["n"]) for r in counted.where("n >= 2").collect()}
     feed = _write_files(spark, df, ["received_at", "action_id"], 4)
-    paths = StreamPaths(tempfile.mkdtemp(prefix="al-"))
-    src = lambda: stream_table(spark, feed, "user_actions", max_files_per_trigger=1)
-    alerts.action_alert_stream(spark, src(), paths, threshold=2)
-    close_input(spark, paths, "ts")
-    alerts.action_alert_stream(spark, src(), paths, threshold=2)
-    got = {(r["action_id"], r["count"]) for r in alerts.read_output(spark, paths).collect()}
-    assert got == want
+    for bucket in (None, "20 minutes"):
+        paths = StreamPaths(tempfile.mkdtemp(prefix="al-"))
+        src = lambda: stream_table(spark, feed, "user_actions", max_files_per_trigger=1)
+        alerts.action_alert_stream(spark, src(), paths, threshold=2, bucket=bucket)
+        close_input(spark, paths, "ts")
+        alerts.action_alert_stream(spark, src(), paths, threshold=2, bucket=bucket)
+        got = {(r["action_id"], r["count"]) for r in alerts.read_output(spark, paths).collect()}
+        assert got == want
 
 
 def test_pattern_stream_equals_batch(spark):
