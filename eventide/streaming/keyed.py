@@ -100,7 +100,8 @@ def keyed_process_stream(
         if out:
             yield pd.DataFrame(out, columns=out_cols)
 
-    return df.groupBy(*keys).applyInPandasWithState(
+    needed = list(dict.fromkeys([*keys, position, *fields, EOI, "_clock"]))
+    return df.select(*needed).groupBy(*keys).applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
