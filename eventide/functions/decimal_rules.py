@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(9,4)"

@@ -25,7 +25,7 @@ State = Any
 Step = Callable[[State, dict], tuple[State, list[tuple]]]
 
 
-def run_steps(rows: pd.DataFrame, keys: Sequence[str], init: Callable[[], State], step: Step, state: State | None = None):
+def run_steps(rows: pd.DataFrame, init: Callable[[], State], step: Step, state: State | None = None):
     """Apply ``step`` to consecutive rows of one key; returns (state, outputs)."""
     st = init() if state is None else state
     out: list[tuple] = []
@@ -63,7 +63,7 @@ def keyed_process(
                 k = tuple(pdf.iloc[a][keys])
                 if k != current_key:
                     current_key, state = k, None
-                state, emitted = run_steps(pdf.iloc[a:b], keys, init, step, state)
+                state, emitted = run_steps(pdf.iloc[a:b], init, step, state)
                 out.extend(emitted)
             if out:
                 yield pd.DataFrame(out, columns=out_cols)

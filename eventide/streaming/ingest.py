@@ -48,13 +48,15 @@ def ingest_topic(
     checkpoint_interval: str = "5 seconds",
     bounded: bool = True,
     fail_after_publish: Callable[[int], bool] | None = None,
+    fail_before_publish: Callable[[int], bool] | None = None,
 ) -> None:
     """Run the ingestion over the streaming ``records`` (bus schema).
 
     ``bounded`` runs until the available input is drained; otherwise the query
-    keeps running with a ``checkpoint_interval`` trigger. ``fail_after_publish``
-    is a hook for failure drills: when it returns true for a batch id, the batch
-    fails after its rows are published and before Spark records its progress.
+    keeps running with a ``checkpoint_interval`` trigger. ``fail_before_publish``
+    and ``fail_after_publish`` are hooks for failure drills: when one returns true
+    for a batch id, the batch fails before its rows are published, or after they
+    are published and before Spark records its progress.
     """
     target = TableTarget(spark, paths.output, ROWS)
     quarantine = TableTarget(spark, paths.quarantine, QUARANTINE)
@@ -62,6 +64,8 @@ def ingest_topic(
     row_cols = [c.split()[0] for c in ROWS.split(", ")]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if fail_before_publish is not None and fail_before_publish(batch_id):
+            raise RuntimeError(f"failure drill before publishing batch {batch_id}")
         batch = batch.persist()
         try:
             good = batch.where(~F.col("malformed")).select(*row_cols)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventide.operators.patterns import EventOrder, followed_within, match_followed_by, match_next, match_with_rules
 
