@@ -1,19 +1,19 @@
 """The trailing-period rate alert on a stream of actions.
 
-Actions arrive in delivery order with their event time ``ts``. State is kept per
-alert key. An action's trailing count is final once the watermark has passed
-its ``ts`` (later rows are newer, or late and dropped and counted as dropped);
-final counts at or over the threshold are emitted once. Actions older than the
-watermark minus the period can no longer fall in an open count and are purged,
-so a key's state holds about ``period + allowed_lateness`` of its actions. A key
-holding fewer actions than the threshold cannot alert, so its decisions wait
-for the purge and both happen in one call. Copies of an action share its id.
-
-With ``bucket``, state is kept per key and time bucket instead: each action is
-owned by its bucket and copied, as context, into the following buckets whose
-counts can still include it, so one hot key spreads over many state entries and
-tasks. It costs one Python call per (key, bucket), which is more than per key
-when most keys are sparse, so it is an option for feeds with very hot keys.
+Actions arrive in delivery order with their event time ``ts``. An action's
+trailing count is final once the watermark has passed its ``ts`` (later rows are
+newer, or late and dropped and counted as dropped); final counts at or over the
+threshold are emitted once. Actions at or before the watermark minus the period
+can no longer fall in an open count and are purged, so state holds about
+``period + allowed_lateness`` of actions. Copies of an action share its id.
+
+State is kept per hash shard of the alert key: one state entry holds many keys,
+and each call counts all of them at once by sorting on (key, time), so the
+per-call cost of Python state is paid per shard instead of per key. ``shards``
+must stay the same across restarts from one checkpoint. With ``bucket``, state
+is further split by time: each action is owned by its bucket and copied, as
+context, into the following buckets whose counts can still include it, so one
+very hot key spreads over many state entries and tasks.
 """
 
 from __future__ import annotations
@@ -33,22 +33,40 @@ from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_row
 
 ship_with_tasks(__name__)
 
-STATE = "ts ARRAY<LONG>, ids ARRAY<LONG>, own ARRAY<BOOLEAN>, done ARRAY<BOOLEAN>"
+DEFAULT_SHARDS = 512
 
 
-def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int, threshold: int):
+def _state_schema(keys: Sequence[str]) -> str:
+    cols = [f"k{i} ARRAY<STRING>" for i in range(len(keys))]
+    return ", ".join(cols + ["ts ARRAY<LONG>", "ids ARRAY<LONG>", "own ARRAY<BOOLEAN>", "done ARRAY<BOOLEAN>"])
+
+
+def _key_codes(key_cols: list[np.ndarray]) -> np.ndarray:
+    """Dense codes for key tuples; null equals null."""
+    frame = pd.DataFrame({f"k{i}": c for i, c in enumerate(key_cols)})
+    return frame.groupby(list(frame.columns), dropna=False, sort=False).ngroup().to_numpy(np.int64)
+
+
+def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int | None, threshold: int):
+    n_keys = len(keys)
     out_cols = [*keys, "action_id", "ts_us", "count"]
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if key[-1] is None:
-            state.remove()
-            return
-        bucket_end_us = (int(key[-1]) + 1) * bucket_us if bucket_us else None
+    def fn(group, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        bucket_end_us = None
+        if bucket_us:
+            if group[-1] is None:
+                state.remove()
+                return
+            bucket_end_us = (int(group[-1]) + 1) * bucket_us
         if state.exists:
-            ts_l, ids_l, own_l, done_l = state.get
-            ts, ids = np.array(ts_l, dtype=np.int64), np.array(ids_l, dtype=np.int64)
-            own, done = np.array(own_l, dtype=bool), np.array(done_l, dtype=bool)
+            st = state.get
+            kcols = [np.array(st[i], dtype=object) for i in range(n_keys)]
+            ts = np.array(st[n_keys], dtype=np.int64)
+            ids = np.array(st[n_keys + 1], dtype=np.int64)
+            own = np.array(st[n_keys + 2], dtype=bool)
+            done = np.array(st[n_keys + 3], dtype=bool)
         else:
+            kcols = [np.zeros(0, dtype=object) for _ in range(n_keys)]
             ts, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
             own, done = np.zeros(0, bool), np.zeros(0, bool)
         if not state.hasTimedOut:
@@ -57,54 +75,54 @@ def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int, threshold: in
                 if not data.any():
                     continue
                 new_ids = pdf["action_id"].to_numpy(dtype=np.int64, na_value=0)[data]
-                new_ts = pdf["ts_us"].to_numpy(dtype=np.int64, na_value=0)[data]
-                new_own = pdf["_own"].to_numpy(dtype=bool)[data]
                 _, first = np.unique(new_ids, return_index=True)
                 keep = np.zeros(len(new_ids), bool)
                 keep[first] = True
                 keep &= ~np.isin(new_ids, ids)
-                ts = np.concatenate([ts, new_ts[keep]])
+                for i, k in enumerate(keys):
+                    col = pdf[k].to_numpy(dtype=object)[data][keep]
+                    kcols[i] = np.concatenate([kcols[i], np.where(pd.isna(col), None, col)])
+                ts = np.concatenate([ts, pdf["ts_us"].to_numpy(dtype=np.int64, na_value=0)[data][keep]])
                 ids = np.concatenate([ids, new_ids[keep]])
-                own = np.concatenate([own, new_own[keep]])
+                new_own = pdf["_own"].to_numpy(dtype=bool)[data][keep] if bucket_us else np.ones(int(keep.sum()), bool)
+                own = np.concatenate([own, new_own])
                 done = np.concatenate([done, np.zeros(int(keep.sum()), bool)])
         if not len(ts):
             state.remove()
             return
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = wm_ms * 1000
-        order = np.lexsort((ids, ts))
-        ts, ids, own, done = ts[order], ids[order], own[order], done[order]
+        code = _key_codes(kcols)
+        order = np.lexsort((ids, ts, code))
+        kcols = [c[order] for c in kcols]
+        ts, ids, own, done, code = ts[order], ids[order], own[order], done[order], code[order]
         ready = own & ~done & (ts < wm_us)
         out = None
         if ready.any():
-            upto = np.searchsorted(ts, ts[ready], side="right")
-            before = np.searchsorted(ts, ts[ready] - period_us, side="right")
-            counts = upto - before
+            t0 = int(ts.min())
+            span = int(ts.max()) - t0 + period_us + 1
+            if int(code.max()) + 1 > (2**62) // span:
+                raise OverflowError("too many keys over too long a time in one shard; use more shards")
+            comp = code * span + (ts - t0)
+            q = comp[ready]
+            counts = np.searchsorted(comp, q, side="right") - np.searchsorted(comp, q - period_us, side="right")
             hit = counts >= threshold
             if hit.any():
-                rows = {k: [key[i]] * int(hit.sum()) for i, k in enumerate(keys)}
+                rows = {k: kcols[i][ready][hit] for i, k in enumerate(keys)}
                 rows.update(action_id=ids[ready][hit], ts_us=ts[ready][hit], count=counts[hit])
                 out = pd.DataFrame(rows, columns=out_cols)
             done = done | ready
         # Rows at or before watermark - period are outside every open count.
         keep = ts > wm_us - period_us
+        kcols = [c[keep] for c in kcols]
         ts, ids, own, done = ts[keep], ids[keep], own[keep], done[keep]
         if not len(ts) or (bucket_end_us is not None and wm_us >= bucket_end_us):
             state.remove()
         else:
-            state.update((ts.tolist(), ids.tolist(), own.tolist(), done.tolist()))
-            pending = ts[own & ~done]
-            if len(pending) and len(ts) >= threshold:
-                # An alert is possible: decide as soon as the watermark passes.
-                nxt = int(pending.min()) // 1000
-            elif bucket_end_us is not None:
-                # Nothing here can reach the threshold unless more arrives (which
-                # calls this again): decide and remove when the bucket closes.
-                nxt = bucket_end_us // 1000 - 1
-            else:
-                # As above, deciding and purging together once all are too old.
-                nxt = (int(ts.max()) + period_us) // 1000
-            state.setTimeoutTimestamp(max(nxt, wm_ms + 1))
+            state.update(tuple(c.tolist() for c in kcols) + (ts.tolist(), ids.tolist(), own.tolist(), done.tolist()))
+            # Come back when the watermark moves: pending actions may become
+            # final and old ones purgeable.
+            state.setTimeoutTimestamp(wm_ms + 1)
         if out is not None:
             yield out
 
@@ -120,28 +138,30 @@ def action_alert_stream(
     period: str = "1 hour",
     allowed_lateness: str = "7 hours",
     bucket: str | None = None,
+    shards: int = DEFAULT_SHARDS,
     trigger: dict | None = None,
 ) -> dict:
     """Run the alert over the streaming ``actions`` until drained; appends
-    (action_id, alert_key, ts, count) to ``paths.output``. ``bucket`` splits each
-    key's state by time (see the module notes). Returns the number of rows
-    dropped as late."""
+    (action_id, alert_key, ts, count) to ``paths.output``. ``shards`` and
+    ``bucket`` set how state is split (see the module notes). Returns the number
+    of rows dropped as late."""
     keys = list(keys)
     p = interval_micros(period)
     b = interval_micros(bucket) if bucket is not None else None
-    src = with_end_marker(spark, actions.select("action_id", *keys, "ts"), paths, "ts")
+    base = actions.select("action_id", *[F.col(k).cast("string").alias(k) for k in keys], "ts")
+    src = with_end_marker(spark, base, paths, "ts")
     src = src.withWatermark("ts", allowed_lateness).withColumn("ts_us", F.unix_micros("ts"))
-    if b is None:
-        # The marker's null bucket tells the state function to ignore it.
-        src = src.withColumn("_bk", F.when(~F.col(EOI), F.lit(0).cast("long"))).withColumn("_own", F.lit(True))
-    else:
+    src = src.withColumn("_shard", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)))
+    group = ["_shard"]
+    if b is not None:
         own = F.floor(F.col("ts_us") / F.lit(b))
         last = F.floor((F.col("ts_us") + F.lit(p - 1)) / F.lit(b))
         src = src.withColumn("_bk", F.explode(F.sequence(own, last))).withColumn("_own", F.col("_bk") == own)
+        group.append("_bk")
     schema = ", ".join([f"`{k}` STRING" for k in keys] + ["action_id LONG", "ts_us LONG", "count LONG"])
     fn = _alert_fn(keys, p, b, threshold)
-    alerts = src.groupBy(*keys, "_bk").applyInPandasWithState(
-        fn, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    alerts = src.groupBy(*group).applyInPandasWithState(
+        fn, schema, _state_schema(keys), "append", GroupStateTimeout.EventTimeTimeout
     )
     out = alerts.select(
         "action_id",
