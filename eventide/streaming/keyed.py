@@ -6,7 +6,9 @@ and releases them in order once they are final: when the key has seen a record
 records go through the user step; the step's state is kept between batches.
 Both buffer and step state live in Spark's state store and are checkpointed, so
 the result does not depend on micro-batch boundaries or restarts. Records that
-arrive after their position was released are counted and left out.
+arrive after their position was released are counted and left out. Keys are
+grouped into hash shards, each shard one state entry, to pay Spark's per-call
+cost of Python state per shard rather than per key.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from eventide.streaming.control import EOI
 
 ship_with_tasks(__name__)
 
-STATE_SCHEMA = "frontier LONG, max_pos LONG, user STRING, buf_pos ARRAY<LONG>, buf_rows ARRAY<STRING>, dropped LONG"
+STATE_SCHEMA = "keys STRING"
+DEFAULT_SHARDS = 512
 # Data rows carry clock 1 s and the watermark trails the clock by 1 s, so data is
 # never behind it; state waits for a watermark past 2 s, which only the
 # end-of-input marker brings.
@@ -42,10 +45,17 @@ def keyed_process_stream(
     step: Callable[[dict, dict], tuple[dict, list[tuple]]],
     out_schema: str,
     max_disorder: int = 1 << 16,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """``df`` is a streaming DataFrame with ``_end_of_input`` (see ``with_end_marker``)
-    and the watermarked ``_clock`` of ``with_clock``. Rows with equal (keys, position) are copies. Returns the step's
-    outputs, each emitted once (append mode)."""
+    and the watermarked ``_clock`` of ``with_clock``. Rows with equal (keys,
+    position) are copies. Returns the step's outputs, each emitted once (append
+    mode).
+
+    State is kept per hash shard of the keys (``shards`` must stay the same
+    across restarts from one checkpoint): one state entry holds the buffers and
+    step states of many keys, so Spark's per-call cost is paid per shard.
+    """
     keys = list(keys)
     fields = list(fields)
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
@@ -57,51 +67,53 @@ def keyed_process_stream(
             out.extend(emitted)
         return user, out
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            frontier, max_pos, user_s, buf_pos, buf_rows, dropped = state.get
-            user = json.loads(user_s)
-            buffered = {int(p): json.loads(r) for p, r in zip(buf_pos or [], buf_rows or [])}
-        else:
-            frontier, max_pos, user, buffered, dropped = None, None, init(), {}, 0
+    def fn(shard, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        per_key = json.loads(state.get[0]) if state.exists else {}
+        out: list[tuple] = []
         if state.hasTimedOut:
-            user, out = release(user, list(buffered.items()))
+            for entry in per_key.values():
+                _, emitted = release(entry["user"], [(int(p), r) for p, r in entry["buf"].items()])
+                out.extend(emitted)
             state.remove()
             if out:
                 yield pd.DataFrame(out, columns=out_cols)
             return
+        touched: set[str] = set()
         for pdf in pdfs:
             # The end-of-input marker only moves the watermark.
             pdf = pdf[~pdf[EOI].astype(bool)]
-            for rec in pdf[[position, *fields]].to_dict("records"):
+            for rec in pdf[[*keys, position, *fields]].to_dict("records"):
+                kid = json.dumps([_plain(rec[k]) for k in keys])
+                entry = per_key.setdefault(kid, {"frontier": None, "max_pos": None, "user": init(), "buf": {}, "dropped": 0})
                 pos = int(rec[position])
-                if frontier is not None and pos <= frontier:
-                    dropped += 0 if pos in buffered else 1
+                spos = str(pos)
+                if entry["frontier"] is not None and pos <= entry["frontier"]:
+                    entry["dropped"] += 0 if spos in entry["buf"] else 1
                     continue
-                if pos in buffered:
+                if spos in entry["buf"]:
                     continue
-                buffered[pos] = {k: _plain(v) for k, v in rec.items()}
-                max_pos = pos if max_pos is None else max(max_pos, pos)
-        out: list[tuple] = []
-        if max_pos is not None:
-            limit = max_pos - max_disorder
-            ready = [(p, r) for p, r in buffered.items() if p <= limit]
+                entry["buf"][spos] = {k: _plain(rec[k]) for k in [position, *fields]}
+                entry["max_pos"] = pos if entry["max_pos"] is None else max(entry["max_pos"], pos)
+                touched.add(kid)
+        for kid in touched:
+            entry = per_key[kid]
+            limit = entry["max_pos"] - max_disorder
+            ready = [(int(p), r) for p, r in entry["buf"].items() if int(p) <= limit]
             if ready:
-                user, out = release(user, ready)
+                entry["user"], emitted = release(entry["user"], ready)
+                out.extend(emitted)
                 for p, _ in ready:
-                    del buffered[p]
-                frontier = max(frontier or limit, limit)
-        items = sorted(buffered.items())
-        state.update((
-            frontier, max_pos, json.dumps(user),
-            [p for p, _ in items], [json.dumps(r) for _, r in items], dropped,
-        ))
-        state.setTimeoutTimestamp(_FLUSH_AT_MS)
+                    del entry["buf"][str(p)]
+                entry["frontier"] = max(entry["frontier"] if entry["frontier"] is not None else limit, limit)
+        if per_key:
+            state.update((json.dumps(per_key),))
+            state.setTimeoutTimestamp(_FLUSH_AT_MS)
         if out:
             yield pd.DataFrame(out, columns=out_cols)
 
+    shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)).alias("_shard")
     needed = list(dict.fromkeys([*keys, position, *fields, EOI, "_clock"]))
-    return df.select(*needed).groupBy(*keys).applyInPandasWithState(
+    return df.select(*needed, shard).groupBy("_shard").applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
