@@ -86,3 +86,22 @@ def test_patterns_match_brute_force(spark, evs, bound, max_delta):
         for r in match_with_rules(df, SPEC, [rule], ["event_id"], "account BIGINT").collect()
     }
     assert got_rule == want_rule
+
+
+def test_groups_spanning_many_arrow_batches(spark):
+    import random
+
+    rnd = random.Random(7)
+    evs = [(rnd.randint(0, 2), rnd.choice(TYPES), rnd.randint(0, 60), rnd.choice([None, *range(-4, 5)])) for _ in range(300)]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = _frame(spark, evs)
+        rule = {"rule_id": "r", "start_type": "sell", "end_type": "buy", "max_delta": 1, "within": 9}
+        got = {
+            r["start_id"]: r["end_id"]
+            for r in match_with_rules(df, SPEC, [rule], ["event_id"], "account BIGINT").collect()
+        }
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == brute_first(evs, "sell", "buy", 9, 1)
