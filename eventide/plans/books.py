@@ -132,3 +132,15 @@ def book_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted stored row appended to a new target; returns the target."""
     return append_load(spark, book_feed(spark, data_dir), new_work_dir(spark, "books")).read()
+
+
+# DuckDB statement of conform_to_table, over the stored tables as views.
+BOOK_CONTRACT_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT record_no, id, title, authors FROM book_feed),
+c AS (
+  SELECT record_no, id,
+         concat_ws(',', CASE WHEN length(title) > 100 THEN 'title_too_long' END,
+                        CASE WHEN length(authors) > 100 THEN 'authors_too_long' END) AS why
+  FROM r)
+SELECT record_no, id, why = '' AS accepted, CASE WHEN why = '' THEN NULL ELSE why END AS reason FROM c
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import actions, events, messages, orders, payments, text, trades, values
+from eventide.plans import actions, books, events, messages, orders, payments, text, trades, values
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
@@ -55,6 +55,7 @@ CASES = {
     "event_trailing_hour_alert": (events.event_trailing_hour_alert, events.USER_TYPE_TRAILING_HOUR_ALERT_SQL),
     "event_hourly_counts": (events.event_hourly_counts, events.USER_TYPE_HOURLY_COUNTS_SQL),
     "event_value_pair_avg": (events.event_value_pair_avg, events.USER_VALUE_PAIR_CENTS_SQL),
+    "conform_to_table": (books.conform_to_table, books.BOOK_CONTRACT_CHECK_SQL),
 }
 
 
