@@ -90,6 +90,7 @@ def test_route_every_row_once(spark):
 
 
 def test_parse_name_value(spark):
+    # Made-up message texts, several deliberately malformed.
     cases = [
         ("a,1", ("a", 1, False)), ("b,-7,extra", ("b", -7, False)), (",+5", ("", 5, False)),
         ("a,-0", ("a", 0, False)), ("a", (None, None, True)), ("a,", (None, None, True)),
@@ -177,6 +178,7 @@ def test_timed_patterns(spark):
 
 
 def test_discount_rule(spark):
+    # Made-up prices, rates and limits.
     rows = [(Decimal("20"), Decimal("0.1"), Decimal("100")), (Decimal("1000"), Decimal("0.1"), Decimal("100")),
             (Decimal("100"), Decimal("0.3"), Decimal("30")), (None, Decimal("0.3"), Decimal("30"))]
     df = spark.createDataFrame(rows, "price DECIMAL(18,2), discount DECIMAL(9,4), lim DECIMAL(18,2)")
@@ -188,6 +190,7 @@ def test_discount_rule(spark):
 
 
 def test_composite_key_and_trailing_count(spark):
+    # Made-up user, address and actions.
     df = spark.createDataFrame(
         [(1, "9527", "127.0.0.1", "click", ts(0)), (2, "9527", None, "click", ts(60))],
         "action_id BIGINT, userid STRING, ip STRING, action STRING, ts TIMESTAMP",
