@@ -87,3 +87,17 @@ def count_window_step(size: int = 2) -> tuple[Callable[[], State], Step]:
         return {"count": 0, "sum": 0, "windows": windows}, [(rec["key"], windows, avg)]
 
     return init, step
+
+
+def running_total_step() -> tuple[Callable[[], State], Step]:
+    """Running count and sum per key as a step: after every record emit
+    (key, seq, running_count, running_sum)."""
+
+    def init() -> State:
+        return {"count": 0, "sum": 0}
+
+    def step(state: State, rec: dict) -> tuple[State, list[tuple]]:
+        count, total = state["count"] + 1, state["sum"] + int(rec["value"])
+        return {"count": count, "sum": total}, [(rec["key"], rec["seq"], count, total)]
+
+    return init, step

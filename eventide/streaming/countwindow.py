@@ -1,4 +1,4 @@
-"""The count-window average on a stream of keyed values.
+"""The count-window average and running totals on a stream of keyed values.
 
 Per key, records are released in ``seq`` order once final (see
 ``eventide.streaming.keyed``), averaged in groups of ``size`` with state
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.keyed import count_window_step
+from eventide.operators.keyed import count_window_step, running_total_step
 from eventide.streaming.control import StreamPaths, drain, with_end_marker
 from eventide.streaming.keyed import keyed_process_stream, with_clock
 
@@ -41,3 +41,31 @@ def count_window_average_stream(
 
 def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(OUT_SCHEMA).parquet(paths.output)
+
+
+RUNNING_SCHEMA = "key LONG, seq LONG, running_count LONG, running_sum LONG"
+
+
+def running_total_stream(
+    spark: SparkSession,
+    values: DataFrame,
+    paths: StreamPaths,
+    max_disorder: int = 1 << 16,
+    trigger: dict | None = None,
+) -> None:
+    """Running count and sum per key, in ``seq`` order, as a stream: one row per
+    record, appended once the record is final; rows with a null value skipped."""
+    data = values.where(F.col("value").isNotNull()).withColumn("_marker_time", F.lit(None).cast("timestamp"))
+    src = with_clock(with_end_marker(spark, data, paths, "_marker_time"))
+    init, step = running_total_step()
+    out = keyed_process_stream(src, ["key"], "seq", ["key", "seq", "value"], init, step, RUNNING_SCHEMA, max_disorder)
+    writer = (
+        out.writeStream.outputMode("append").format("parquet")
+        .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    drain(writer.start())
+
+
+def read_running_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.schema(RUNNING_SCHEMA).parquet(paths.output)
