@@ -56,7 +56,8 @@ def bucketed_key_count(spark: SparkSession, data_dir: str, threshold: int = DEFA
     stand-in for the trailing counter. Any trailing-hour count is at most the sum
     of its own and the previous bucket."""
     df = one_per_key(user_actions(spark, data_dir), ["action_id"])
-    counted = df.groupBy(*ALERT_KEY, F.date_trunc("hour", "ts").alias("bucket_start")).agg(
+    # Epoch-aligned hour windows are UTC clock hours whatever the session time zone.
+    counted = df.groupBy(*ALERT_KEY, F.window("ts", "1 hour").start.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
     return counted.withColumn("alert", F.col("n") >= F.lit(threshold))
