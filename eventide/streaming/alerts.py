@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.keys import composite_key
 from eventide.operators.timecols import interval_micros
 from eventide.shipping import ship_with_tasks
-from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, with_end_marker
+from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, record_metrics, with_end_marker
 
 ship_with_tasks(__name__)
 
@@ -177,6 +177,7 @@ def action_alert_stream(
     q.processAllAvailable()
     dropped = dropped_late_rows(q)
     drain(q)
+    record_metrics(spark, paths, {"dropped_late_rows": dropped})
     return {"dropped_late_rows": dropped}
 
 

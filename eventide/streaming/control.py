@@ -44,6 +44,10 @@ class StreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def metrics(self) -> str:
+        return f"{self.root}/metrics"
+
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
@@ -91,6 +95,20 @@ def dropped_late_rows(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent progress."""
     total = 0
     for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
+        ops = p["stateOperators"] if "stateOperators" in p else []
+        for op in ops or []:
+            total += int(op["numRowsDroppedByWatermark"] if "numRowsDroppedByWatermark" in op else 0)
     return total
+
+
+def record_metrics(spark: SparkSession, paths: StreamPaths, metrics: dict) -> None:
+    """Append one row of run metrics (such as rows dropped as late) to the job's
+    ``metrics`` table, so they can be reported after the run and across restarts."""
+    row = {k: int(v) for k, v in metrics.items()}
+    ddl = ", ".join(f"{k} BIGINT" for k in row) + ", recorded_at TIMESTAMP"
+    df = spark.createDataFrame([(*row.values(), dt.datetime.now(dt.timezone.utc))], ddl)
+    df.coalesce(1).write.mode("append").parquet(paths.metrics)
+
+
+def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.parquet(paths.metrics)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, with_end_marker
+from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, record_metrics, with_end_marker
 
 OUT = "account_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT"
 
@@ -40,6 +40,7 @@ def late_event_drop_stream(
     q.processAllAvailable()
     dropped = dropped_late_rows(q)
     drain(q)
+    record_metrics(spark, paths, {"dropped_late_rows": dropped})
     return {"dropped_late_rows": dropped}
 
 

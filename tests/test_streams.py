@@ -118,3 +118,4 @@ def test_pattern_stream_equals_batch(spark):
     patterns.pattern_rules_stream(spark, src(), paths, [rule])
     got = {(r["start_event_id"], r["end_event_id"]) for r in patterns.read_output(spark, paths).collect()}
     assert got == want
+
