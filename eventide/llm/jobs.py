@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact_dedup, licences, url_rules
+from eventide.llm import exact_dedup, licences, line_dedup, main_text, near_dedup, url_rules
 from eventide.sources.tables import read_table
 
 # Hosts and paths whose pages are blocked or allowed whatever the mined rules say.
@@ -17,15 +17,34 @@ URL_POLICY = [
 ]
 
 
+def _documents(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "documents", "doc_id BIGINT, text STRING")
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Group of equal texts of every document; the newest document of a group stays."""
-    return exact_dedup.copy_groups(read_table(spark, tables, "documents", "doc_id BIGINT, text STRING"))
+    return exact_dedup.copy_groups(_documents(spark, tables))
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licence texts and notices in every document."""
-    docs = read_table(spark, tables, "documents", "doc_id BIGINT, text STRING")
-    return licences.find_licences(docs, licences.known_licences(spark))
+    return licences.find_licences(_documents(spark, tables), licences.known_licences(spark))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of near copies of every document; the first document of a group is kept."""
+    return near_dedup.near_copy_groups(_documents(spark, tables))
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document once lines that many documents share are dropped."""
+    kept = line_dedup.drop_repeated_lines(_documents(spark, tables))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(read_table(spark, tables, "pages", "page_id BIGINT, url STRING, html STRING"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
