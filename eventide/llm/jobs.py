@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact_dedup, licences, line_dedup, main_text, near_dedup, url_rules
+from eventide.llm import decontaminate, exact_dedup, language_id, licences, line_dedup, main_text, near_dedup, packing, token_shards, url_rules
+from eventide.llm.tokens import default_tokenizer
+from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 
 # Hosts and paths whose pages are blocked or allowed whatever the mined rules say.
@@ -62,3 +64,33 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
         "page_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
     )
     return url_rules.judge_urls(pages, unwanted, URL_POLICY)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found in documents, whole or edited."""
+    items = read_table(spark, tables, "benchmark", "item_id BIGINT, text STRING")
+    return decontaminate.find_leaks(_documents(spark, tables), items)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048 tokens."""
+    return packing.pack_documents(_documents(spark, tables), default_tokenizer())
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is kept out of training, for a quarter of them."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, tables, "documents", "doc_id BIGINT, text STRING, lang STRING")
+    model = language_id.train(docs.where(~is_held_out(F.col("doc_id"))))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def training_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token shards in a shuffled training order; one row a sequence."""
+    folder = new_work_dir(spark, "token-shards")
+    return token_shards.materialise(_documents(spark, tables), default_tokenizer(), folder)

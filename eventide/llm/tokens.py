@@ -95,7 +95,7 @@ class PieceEncoder:
         begin, end, _ = word_bounds(data, offsets)
         kind, inside = CLASSES[data], np.zeros(len(data) + 1, dtype=np.int8)
         inside[begin] += 1
-        np.subtract.at(inside, end, 1)
+        inside[end] -= 1
         inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
@@ -122,7 +122,8 @@ class PieceEncoder:
             fresh, which = np.unique(hashes[new], return_index=True)
             which = new[which]
             text = data.tobytes()
-            self._learn(fresh, [text[a:z].decode() for a, z in zip(begin[which].tolist(), end[which].tolist())], rare[which])
+            pieces = [text[a:z] for a, z in zip(begin[which].tolist(), end[which].tolist())]
+            self._learn(fresh, pieces, np.flatnonzero(~rare[which]), np.flatnonzero(rare[which]))
             at = self._places(hashes)
         return at
 
@@ -138,23 +139,25 @@ class PieceEncoder:
             left = left[(held != hashes[left]) & (held != 0)]
         return at
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str], rare: np.ndarray) -> None:
-        lists: list[np.ndarray] = [None] * len(pieces)
-        plain = np.flatnonzero(~rare).tolist()
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes], plain: np.ndarray, rare: np.ndarray) -> None:
+        found, lengths = [], np.zeros(len(pieces), dtype=np.int64)
         for k in range(0, len(plain), 200):
             some = plain[k : k + 200]
-            text = " ".join(pieces[i] for i in some).lower()
+            text = b" ".join([pieces[i] for i in some]).decode().lower()
             ids = np.array(self.cut.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            for i, part in zip(some, np.split(ids, np.flatnonzero(self.ends_piece[ids])[:-1] + 1), strict=True):
-                lists[i] = part
-        for i in np.flatnonzero(rare).tolist():
-            lists[i] = np.array(self.whole.encode(pieces[i], add_special_tokens=False).ids, np.uint32)
-        lengths = np.array([len(x) for x in lists])
-        starts = self.n_ids + np.cumsum(lengths) - lengths
-        self.n_ids += int(lengths.sum())
-        if self.n_ids > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(self.n_ids, np.uint32)])
-        self.ids[starts[0] : self.n_ids] = np.concatenate(lists)
+            lengths[some] = np.diff(np.flatnonzero(self.ends_piece[ids]), prepend=-1)
+            found.append(ids)
+        for i in rare:
+            ids = self.whole.encode(pieces[i].decode(), add_special_tokens=False).ids
+            lengths[i] = len(ids)
+            found.append(np.array(ids, np.uint32))
+        order, starts = np.concatenate([plain, rare]), np.zeros(len(pieces), dtype=np.int64)
+        starts[order] = self.n_ids + np.cumsum(lengths[order]) - lengths[order]
+        n_ids = self.n_ids + int(lengths.sum())
+        if n_ids > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(n_ids, np.uint32)])
+        self.ids[self.n_ids : n_ids] = np.concatenate(found)
+        self.n_ids = n_ids
         while self.n_keys + len(hashes) > 0.7 * len(self.keys):
             self._grow()
         self._insert(hashes, starts, lengths)

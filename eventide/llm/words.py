@@ -14,6 +14,8 @@ from eventide.shipping import ship_with_tasks
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+# White space, and the ASCII characters that are neither letters nor digits.
+NO_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -64,9 +66,14 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word, and for every text the number of its first word (plus the total)."""
-    inside = ~WHITE[data]
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word, and for every text the number of its first word (plus the total).
+
+    ``between`` tells for every byte value whether it separates words.
+    """
+    inside = ~between[data]
     joined = np.zeros(len(data) + 1, dtype=bool)  # whether a byte continues the word before it
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
