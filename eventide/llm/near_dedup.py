@@ -7,8 +7,9 @@ bucket. At a similarity of 0.85 a pair shares no bucket with a probability of 3e
 No bucket is expanded into all its pairs. Documents with equal sets are joined first and
 stand for each other. In every bucket one document is the hub, and the others are compared
 with it; since hubs differ between the bands, a large group of near copies soon hangs
-together. What remains are pairs that share a bucket and are not yet connected; they are
-compared in a second pass.
+together. What remains are pairs that share a bucket and are not yet connected. Most are ruled
+out where they meet by a parity sketch: the bits in which two sketches differ never
+outnumber the shingles in which the sets differ. The rest are compared in a second pass.
 """
 
 from __future__ import annotations
@@ -32,11 +33,13 @@ SIGNATURE = 128  # minima kept for the estimate, one byte of each
 # Five standard deviations below the estimate of a pair at the threshold.
 ESTIMATE_MARGIN = 5 / np.sqrt(SIGNATURE)
 
+SKETCH_WORDS = 32  # 64-bit words of a parity sketch
+
 _rng = np.random.default_rng(85)
 _A = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 _B = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 _ROW_FACTORS = _rng.integers(0, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
-FEATURES = "doc_id bigint, n_shingles int, digest binary, signature binary, bands array<bigint>"
+FEATURES = "doc_id bigint, n_shingles int, digest binary, signature binary, bands array<bigint>, sketch array<bigint>"
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -69,12 +72,18 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return out.T
 
 
+def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each residue class of the hashes: whether the set has an odd number in it."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for first, sets in shingle_sets(batch.column(1)):
             n, full = len(sets), [s for s in sets if len(s)]
-            digests, signatures, bands = [None] * n, [None] * n, [None] * n
+            digests, signatures, bands, sketches = ([None] * n for _ in range(4))
             if full:
                 minima = _minima(full)
                 keys = mix((minima.reshape(len(full), BANDS, ROWS) * _ROW_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
@@ -82,13 +91,14 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = [i for i, s in enumerate(sets) if len(s)]
                 for i, s, g, k in zip(at, full, short, keys.view(np.int64)):
                     digests[i] = np.array([s.sum(dtype=np.uint64), mix(s ^ _ROW_FACTORS[0]).sum(dtype=np.uint64)]).tobytes()
-                    signatures[i], bands[i] = g.tobytes(), k
+                    signatures[i], bands[i], sketches[i] = g.tobytes(), k, _parity_sketch(s)
             yield pa.RecordBatch.from_arrays(
                 [
                     ids[first : first + n], pa.array([len(s) for s in sets], pa.int32()),
                     pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "signature", "bands"],
+                ["doc_id", "n_shingles", "digest", "signature", "bands", "sketch"],
             )
 
 
@@ -174,7 +184,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     links = _confirmed(tried, texts, features, percent)
     groups = saved(components(links), "components")
 
-    more = saved(_unconnected_pairs(shared.where("size > 2"), groups, percent).join(tried, ["a", "b"], "left_anti"), "unconnected-pairs")
+    open_pairs = _unconnected_pairs(shared.where("size > 2"), groups, features.select("doc_id", "sketch"), percent)
+    more = saved(open_pairs.join(tried, ["a", "b"], "left_anti"), "unconnected-pairs")
     if not more.isEmpty():
         found = _confirmed(more, texts, features, percent)
         if not found.isEmpty():
@@ -192,8 +203,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     )
 
 
-def _unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket and similar size that no chain of links joins yet."""
+def _unconnected_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that no chain of links joins yet and that may be similar enough."""
     placed = shared.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
         "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("hub")).alias("is_hub")
     )
@@ -203,11 +214,16 @@ def _unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> Da
         .where("low != high").select("bucket", "main"),
         "mixed-buckets",
     )
-    rows = saved(placed.join(mixed, "bucket"), "mixed-members")
+    rows = saved(placed.join(mixed, "bucket").join(sketches, "doc_id"), "mixed-members")
     # Members of the hub's component are compared with the others only.
-    a = rows.where("component != main").select("bucket", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
-    b = rows.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-    return _distinct_pairs(a.join(b, "bucket").where(_of_similar_size(percent) & (F.col("a_component") != F.col("b_component"))))
+    sides = []
+    for side, members in (("a", rows.where("component != main")), ("b", rows)):
+        sides.append(members.select("bucket", F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", "component", "sketch")]))
+    differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # Sets with a given share of their union in common differ in this many shingles at most.
+    may_match = differing * (100 + percent) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+    fits = _of_similar_size(percent) & (F.col("a_component") != F.col("b_component")) & may_match
+    return _distinct_pairs(sides[0].join(sides[1], "bucket").where(fits))
 
 
 ship_with_tasks(__name__)
