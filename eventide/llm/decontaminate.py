@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.slots import SLOTS, in_slots, used_slots
 from eventide.llm.words import NO_WORD, run_hashes, text_blocks, word_bounds, word_hashes
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 RUN = 3  # words in a seed
@@ -134,10 +134,10 @@ def find_leaks(
     One row for each document and item, with the best alignment's share of a full match,
     ``min_score`` at least, and the passage with the number of its first word. Case and
     punctuation don't count. Texts without words match nothing, and so do items of fewer than
-    three words. Other columns are ignored.
+    three words. Rows without an id are left out, other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    tests = items.select(F.col(item_col).cast("bigint").alias("item_id"), F.col(item_text_col).alias("item"))
+    texts = texts_of(docs, id_col, text_col)
+    tests = texts_of(items, item_col, item_text_col).toDF("item_id", "item")
     runs = saved(tests.mapInArrow(_item_runs, "item_id bigint, position bigint, run bigint"), "item-runs")
     reach = (runs.agg(F.max("position")).first()[0] or 0) + RUN
 

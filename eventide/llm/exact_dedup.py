@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 
 CHUNK_MIN = 512
 CHUNK_MAX = 8192
@@ -35,21 +35,15 @@ def copy_groups(
     """One row per document: its group of equal texts and whether it is the one that stays.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``; ``keep_id`` is the largest
-    id of the group. A null text equals an empty one. Other columns of ``docs`` are ignored.
+    id of the group. A null text equals an empty one. Rows without an id are left out, rows that
+    share an id share its verdict, and other columns of ``docs`` are ignored.
     ``identify`` maps a chunk to its identifier; chunks that share one by accident are found,
     and the documents that hold them are compared by their whole texts.
     """
-    texts = docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    )
-    recipes = saved(
-        texts.select(
-            "doc_id",
-            F.sha2("text", 256).alias("text_sha256"),
-            F.transform(chunks(F.col("text")), identify).alias("recipe"),
-        ),
-        "recipes",
-    ).withColumn("whole", F.lit(None).cast("string"))
+    texts = texts_of(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    recipe = F.transform(chunks(F.col("text")), identify).alias("recipe")
+    recipes = saved(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), recipe), "recipes")
+    recipes = recipes.withColumn("whole", F.lit(None).cast("string"))
     shared = saved(_shared_identifiers(texts, identify), "shared-identifiers")
     if not shared.isEmpty():
         recipes = _with_whole_texts(recipes, texts, shared)
@@ -95,5 +89,7 @@ def _with_whole_texts(recipes: DataFrame, texts: DataFrame, shared: DataFrame) -
         .select("doc_id")
         .distinct()
     )
-    whole = texts.join(unsure, "doc_id", "left_semi").withColumnRenamed("text", "whole")
-    return recipes.drop("whole").join(whole, "doc_id", "left")
+    whole = texts.join(unsure, "doc_id", "left_semi").select(
+        "doc_id", F.sha2("text", 256).alias("text_sha256"), F.array().cast("array<bigint>").alias("recipe"), F.col("text").alias("whole")
+    )
+    return recipes.join(unsure, "doc_id", "left_anti").unionByName(whole)

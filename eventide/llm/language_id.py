@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.work import texts_of
 from eventide.shipping import ship_with_tasks
 
 BITS = 15  # of the feature hash
@@ -177,7 +178,7 @@ def train(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     sample of about ``sample_rows`` rows, spread evenly over the languages; it is all that
     reaches the driver.
     """
-    labelled = labelled.where("lang is not null")
+    labelled = labelled.where("lang is not null and doc_id is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
@@ -221,7 +222,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     """Language of every whole text: ``doc_id, lang_pred, score``, the score between 0 and 1.
 
     Null texts and texts without a letter are ``und`` with a score of 0, and so is every text
-    if the model knows no language. Other columns of ``docs`` are ignored.
+    if the model knows no language. Rows without an id are left out, other columns of ``docs``
+    are ignored.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,9 +237,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                 best[lettered] = chances.max(axis=1)[lettered]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(best)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, "doc_id bigint, lang_pred string, score double"
-    )
+    return texts_of(docs, id_col, text_col).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
 ship_with_tasks(__name__)

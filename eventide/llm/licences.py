@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.work import texts_of
+
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(copyright\b|©|\(c\)\s)[^\n]*$"
 
 # Spellings that licence matching treats as equal: pattern, canonical form.
@@ -147,12 +149,12 @@ def find_licences(
 
     ``scopes`` says where the licence texts stood: ``text`` (the whole document is one),
     ``paragraph`` or ``line``. Null, empty and licence-free texts have empty arrays. ``known``
-    comes from :func:`known_licences`. Other columns of ``docs`` are ignored.
+    comes from :func:`known_licences`. Rows without an id are left out, other columns of
+    ``docs`` are ignored.
     """
-    ids = docs.select(F.col(id_col).alias("doc_id"))
-    lines = docs.select(
-        F.col(id_col).alias("doc_id"), canonical_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines")
-    )
+    texts = texts_of(docs, id_col, text_col)
+    ids = texts.select("doc_id")
+    lines = texts.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
     whole = F.array(_joined(F.col("lines")))
     paragraphs = F.transform(
         F.split(F.array_join("lines", "\n"), "\n\n+"), lambda x: F.trim(F.translate(x, "\n", " "))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 FANOUT = 4
@@ -107,9 +107,9 @@ def drop_repeated_lines(
     A line of at least ``min_chars`` characters that ``min_docs`` documents hold stays only in
     the one with the largest id. ``n_lines`` counts the lines before. A null or empty text is
     one empty line. Documents are indexed in ``deliveries`` of rising ids; their number does
-    not change the result. Other columns of ``docs`` are ignored.
+    not change the result. Rows without an id are left out, other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     low, high = texts.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = ((high or 0) - (low or 0)) // deliveries + 1
     delivery = F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)).cast("int")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.llm.tokens import encoder
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -171,9 +171,9 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise documents and pack them: the columns of :func:`token_pieces` and :func:`pack`.
 
-    Other columns of ``docs`` are ignored.
+    Rows without an id are left out, other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     return pack(saved(token_pieces(texts, tokenizer, capacity), "token-pieces"), capacity)
 
 

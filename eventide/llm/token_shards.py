@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tokens import encoder
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 ROUNDS = 6
@@ -177,10 +177,10 @@ def materialise(
 ) -> DataFrame:
     """Tokenise documents and write them to ``folder``; returns the rows of :func:`write_shards`.
 
-    A null or empty text is its closing id alone. Without documents there is no shard. Other
-    columns of ``docs`` are ignored.
+    A null or empty text is its closing id alone. Without documents there is no shard. Rows
+    without an id are left out, other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     return write_shards(saved(token_sequences(texts, tokenizer, length), "token-sequences"), folder, length, key)
 
 

@@ -114,7 +114,8 @@ def judge_urls(
 
     The longest fitting policy rule decides. Without one, a page is blocked if a mined rule
     fits it and allowed otherwise; ``confidence`` is that rule's. ``labels`` has the page's id
-    and a boolean ``unwanted``. Null and malformed URLs have an empty host and path.
+    and a boolean ``unwanted``; a row without an id is judged by policy alone. Null and malformed URLs
+    have an empty host and path. Other columns of ``pages`` are ignored.
     """
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
