@@ -2,8 +2,9 @@
 
 ``is_discount(discount, price, limit)`` is true when ``price * discount < limit``,
 computed in exact decimal arithmetic; equality is not eligible and any null
-gives null. Decimal products in Spark keep every digit when the operand scales
-are small, so the comparison is exact.
+gives null. The argument types leave room for every digit of the product within
+Spark's 38, so the comparison is exact for rates of up to 12 decimals, prices of up
+to 4 and limits of up to 16.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 
-PRICE_TYPE = "decimal(18,2)"
-RATE_TYPE = "decimal(9,4)"
+PRICE_TYPE = "decimal(20,4)"
+RATE_TYPE = "decimal(16,12)"
+LIMIT_TYPE = "decimal(38,16)"
 
 
 def discount_eligible(discount: Column, price: Column, limit: Column) -> Column:
     """``price * discount < limit`` on exact decimals."""
-    return (price.cast(PRICE_TYPE) * discount.cast(RATE_TYPE)) < limit.cast(PRICE_TYPE)
+    return (price.cast(PRICE_TYPE) * discount.cast(RATE_TYPE)) < limit.cast(LIMIT_TYPE)
 
 
 def register_rule_function(
@@ -43,7 +45,7 @@ def register_rule_functions(spark: SparkSession) -> None:
     register_rule_function(
         spark,
         "is_discount",
-        [("discount", RATE_TYPE), ("price", PRICE_TYPE), ("lim", PRICE_TYPE)],
+        [("discount", RATE_TYPE), ("price", PRICE_TYPE), ("lim", LIMIT_TYPE)],
         "BOOLEAN",
         "price * discount < lim",
     )

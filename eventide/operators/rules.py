@@ -13,18 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
+RULES_PER_PASS = 500
 
 
-def load_rules(rules: DataFrame, enabled_col: str | None = "enabled", limit: int = MAX_RULES) -> list[dict]:
-    """Read a rules table once, at job start. Rule tables are configuration, so
-    their size is checked rather than assumed."""
+def load_rules(rules: DataFrame, enabled_col: str | None = "enabled") -> list[dict]:
+    """Read a rules table once, at job start. Rule texts become part of the plan."""
     if enabled_col is not None:
         rules = rules.where(F.col(enabled_col))
-    rows = rules.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} rules; a rules table this large is not configuration")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in rules.collect()]
 
 
 def evaluate_rules(
@@ -38,6 +34,9 @@ def evaluate_rules(
     when the expression is true; false and null do not fire)."""
     if not rules:
         return df.select(*id_cols, F.lit(None).cast("string").alias("rule_id"), F.lit(None).cast("boolean").alias("fired")).limit(0)
+    if len(rules) > RULES_PER_PASS:  # one pass over the data for every so many rules
+        first, rest = rules[:RULES_PER_PASS], rules[RULES_PER_PASS:]
+        return evaluate_rules(df, first, id_cols, id_field, expr_field).union(evaluate_rules(df, rest, id_cols, id_field, expr_field))
     # Each rule is a column of one projection; the rows are then unpivoted.
     fired = [F.coalesce(F.expr(r[expr_field]).cast("boolean"), F.lit(False)).alias(f"_rule{i}") for i, r in enumerate(rules)]
     wide = df.select(*id_cols, *fired)

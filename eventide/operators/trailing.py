@@ -6,11 +6,12 @@ on exactly the busy keys a rate alert looks for. Instead each row enters the
 count at ``t`` (+1) and leaves it at ``t + period`` (-1); the count at ``t`` is the
 sum of all steps at or before ``t``, a prefix sum.
 
-A prefix sum splits freely: the time axis of each key is cut into buckets,
-each bucket is summed in its own task, and a small table with one row per
-(key, bucket) adds the total of all earlier buckets. No row is copied, so
-buckets can be made as fine as a hot key needs. Copies of a record produce
-identical steps in the same bucket and are collapsed in the same shuffle.
+A prefix sum splits freely: the time axis of each key is cut into buckets, each
+summed in its own task. In buckets as long as the period, only rows of the bucket
+before can still count, so every row also goes there, without its other columns, and
+one shuffle does it all. For a hot key the buckets can be finer; then a small table
+with one row per (key, bucket) adds the total of all earlier buckets. Copies of a
+record fall into the same bucket and are collapsed in the same shuffle.
 """
 
 from __future__ import annotations
@@ -48,18 +49,21 @@ def trailing_count(
     """Add ``out``, the trailing-period count of each row's key.
 
     ``keys`` may hold nulls; null equals null. Rows sharing ``id_cols`` are copies
-    of one record and count once (one of them is returned). ``bucket`` (default:
-    the period) is how much of a key's time axis one task sums; make it smaller
-    to spread a hot key over more tasks.
+    of one record and count once (one of them is returned). ``bucket`` is how much
+    of a key's time axis one task sums, by default the period; set it to a shorter
+    time to spread a hot key over more tasks, at the cost of a join.
     """
     keys = list(keys)
     p = interval_micros(period)
     b = interval_micros(bucket) if bucket is not None else p
+    ids = [c for c in id_cols if c not in keys]
     if p <= 0 or b <= 0:
         raise ValueError("period and bucket must be positive")
     cols = df.columns
     key_exprs, key_names = _non_null_keys(df, keys)
     staged = df.select("*", *key_exprs, epoch_micros(df, time_col).alias("_t")).where(F.col("_t").isNotNull())
+    if bucket is None:
+        return _counted_by_period(staged, cols, key_names, ids, p, out)
     steps = F.array(
         F.struct(F.col("_t").alias("et"), F.lit(1).alias("d")),
         F.struct((F.col("_t") + F.lit(p)).alias("et"), F.lit(-1).alias("d")),
@@ -69,7 +73,7 @@ def trailing_count(
     )
     ev = ev.withColumn("_bk", F.floor(F.col("_et") / F.lit(b)))
     part = key_names + ["_bk"]
-    ev = ev.repartition(*part).dropDuplicates(part + ["_d"] + [c for c in id_cols if c not in keys])
+    ev = ev.repartition(*part).dropDuplicates(part + ["_d"] + ids)
     within = Window.partitionBy(*part).orderBy("_et").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = ev.withColumn("_s", F.sum("_d").over(within))
     per_bucket = local.groupBy(*part).agg(F.sum("_d").alias("_tot"))
@@ -77,3 +81,26 @@ def trailing_count(
     offsets = per_bucket.select(*part, F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
     counted = local.where(F.col("_d") == 1).join(offsets, on=part, how="inner")
     return counted.select(*cols, (F.col("_s") + F.col("_off")).cast("long").alias(out))
+
+
+def _counted_by_period(
+    staged: DataFrame, cols: Sequence[str], key_names: Sequence[str], ids: Sequence[str], period: int, out: str
+) -> DataFrame:
+    """The count with buckets as long as the period. A row leaves the count in the next bucket."""
+    own = F.floor(F.col("_t") / F.lit(period))
+    places = F.array(
+        F.struct(own.alias("bk"), F.lit(True).alias("own")), F.struct((own + 1).alias("bk"), F.lit(False).alias("own"))
+    )
+    here = F.col("_p.own")
+    rows = staged.select("*", F.explode(places).alias("_p")).select(
+        *[F.col(c) if c in ids else F.when(here, F.col(c)).alias(c) for c in cols],
+        *key_names, F.col("_p.bk").alias("_bk"), here.alias("_own"),
+        F.when(here, F.col("_t")).otherwise(F.col("_t") + F.lit(period)).alias("_et"),
+    )
+    part = [*key_names, "_bk"]
+    rows = rows.repartition(*part).dropDuplicates([*part, "_own", *ids])
+    bucket = Window.partitionBy(*part)
+    so_far = bucket.orderBy("_et").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.sum(F.when(F.col("_own"), 0).otherwise(1)).over(bucket)
+    steps = F.sum(F.when(F.col("_own"), 1).otherwise(-1)).over(so_far)
+    return rows.withColumn("_n", (carried + steps).cast("long")).where("_own").select(*cols, F.col("_n").alias(out))

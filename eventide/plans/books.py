@@ -5,14 +5,15 @@ allowed), ``id`` generated when absent, ``create_at`` set when a row is written.
 Records breaking the contract are quarantined with their reason. Copies of a
 record share ``record_no``.
 
-Generated ids are larger than every id in the catalogue and the feed, numbered
-by ``record_no``; the catalogue keeps each row's source ``record_no`` so a
-replayed load recognises records it has already written.
+Generated ids are negative and come from ``record_no``, so they never meet a given id
+and a replayed load recognises the records it has already written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.conform import check_lengths
@@ -46,74 +47,53 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quarantine(spark: SparkSession, root: str, checked: DataFrame) -> TableTarget:
     q = TableTarget(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     rejected = checked.where(~F.col("accepted")).select("record_no", "id", "reason")
-    q.publish_once(rejected, "load")
+    q.publish_new_once(rejected, ["record_no"], uuid.uuid4().hex, "record_no")
     return q
 
 
-def _with_generated_ids(new_rows: DataFrame, catalogue: DataFrame, feed: DataFrame) -> DataFrame:
-    """Give null-id rows ids above every id in the catalogue and the feed, numbered
-    by ``record_no`` (unique per record), so the same records get the same ids."""
-    base = catalogue.select(F.max("id").alias("m")).unionByName(feed.select(F.max("id").alias("m")))
-    top = base.agg(F.max("m")).first()[0]
-    nulls = new_rows.where(F.col("id").isNull())
-    first_no = nulls.agg(F.min("record_no")).first()[0]
-    if first_no is None:
-        return new_rows.where(F.col("id").isNotNull())
-    start = (top or 0) + 1 - first_no
-    gen = nulls.withColumn("id", F.col("record_no") + F.lit(start))
-    return new_rows.where(F.col("id").isNotNull()).unionByName(gen)
+def _accepted_with_ids(checked: DataFrame) -> DataFrame:
+    """Accepted records; one without an id gets a negative id of its own from its ``record_no``.
+
+    Given ids are not negative, so no later delivery can bring a generated one, and a
+    record that is delivered again gets the same id again."""
+    generated = -(F.col("record_no") + 1)
+    return checked.where("accepted").select("record_no", *BOOK_COLS).withColumn("id", F.coalesce("id", generated))
 
 
-def load_first_wins(spark: SparkSession, feed: DataFrame, root: str, batch_rows: int = 1000, retries: int = 5) -> TableTarget:
+def load_first_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> TableTarget:
     """Idempotent load: each id is inserted once, by its first accepted record;
     later records of an id change nothing. Loading again changes nothing."""
     target = TableTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
     checked = conform(one_per_key(feed, ["record_no"]))
     _quarantine(spark, root, checked)
-    accepted = checked.where("accepted").select("record_no", *BOOK_COLS)
-    first = accepted.where(F.col("id").isNotNull()).groupBy("id").agg(
+    first = _accepted_with_ids(checked).groupBy("id").agg(
         F.min_by(F.struct("record_no", "title", "authors", "year"), F.col("record_no")).alias("r")
     ).select("id", "r.*")
-    current = target.read()
-    fresh_ids = first.join(current.select("id"), on="id", how="left_anti")
-    fresh_nulls = accepted.where(F.col("id").isNull()).join(
-        current.select("record_no"), on="record_no", how="left_anti"
-    )
-    rows = _with_generated_ids(fresh_ids.unionByName(fresh_nulls), current, feed)
-    target.append(rows.withColumn("create_at", F.current_timestamp()), batch_rows, retries)
+    rows = first.join(target.read().select("id"), on="id", how="left_anti")
+    target.append(rows.withColumn("create_at", F.current_timestamp()), retries)
     return target
 
 
 def load_last_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> SnapshotTarget:
     """Upsert: each id holds its accepted record with the highest ``record_no``; an
     older record never overwrites a newer one, so the result depends only on the
-    set of records. Null-id records are inserted once under generated ids."""
+    set of records."""
     target = SnapshotTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
     checked = conform(one_per_key(feed, ["record_no"]))
     _quarantine(spark, root, checked)
-    accepted = checked.where("accepted").select("record_no", *BOOK_COLS)
-    current = target.read()
-    latest = accepted.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max_by(F.struct("record_no", "title", "authors", "year"), F.col("record_no")).alias("r")
-    ).select("id", "r.*").withColumn("create_at", F.current_timestamp())
-    both = current.unionByName(latest)
-    newest = Window.partitionBy("id").orderBy(F.col("record_no").desc())
-    keyed = both.where(F.col("id").isNotNull()).withColumn("_rk", F.row_number().over(newest))
-    keyed = keyed.where(F.col("_rk") == 1).drop("_rk")
-    fresh_nulls = accepted.where(F.col("id").isNull()).join(
-        current.select("record_no"), on="record_no", how="left_anti"
-    )
-    generated = _with_generated_ids(fresh_nulls, current, feed).withColumn("create_at", F.current_timestamp())
-    target.replace(keyed.unionByName(generated.select(*keyed.columns)), retries)
+    row = F.struct("record_no", "title", "authors", "year", "create_at")
+    records = _accepted_with_ids(checked).withColumn("create_at", F.current_timestamp())
+    newest = target.read().unionByName(records).groupBy("id").agg(F.max_by(row, F.col("record_no")).alias("r"))
+    target.replace(newest.select("id", "r.*"), retries)
     return target
 
 
-def append_load(spark: SparkSession, feed: DataFrame, root: str, batch_rows: int = 100, retries: int = 3) -> TableTarget:
+def append_load(spark: SparkSession, feed: DataFrame, root: str, retries: int = 3) -> TableTarget:
     """At-least-once append: every accepted stored row is written as delivered."""
     target = TableTarget(spark, f"{root}/appended", FEED_ROW_SCHEMA)
     checked = conform(feed)
     _quarantine(spark, root, one_per_key(checked, ["record_no"]))
-    target.append(checked.where("accepted").select("record_no", *BOOK_COLS), batch_rows, retries)
+    target.append(checked.where("accepted").select("record_no", *BOOK_COLS), retries)
     return target
 
 
@@ -134,6 +114,24 @@ def book_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_load(spark, book_feed(spark, data_dir), new_work_dir(spark, "books")).read()
 
 
+def book_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivery's records: inserted, already known, repeated or rejected."""
+    rows = conform(one_per_key(read_table(spark, data_dir, "book_deliveries"), ["delivery_no", "record_no"]))
+    first = rows.groupBy("record_no").agg(F.min("delivery_no").alias("first_delivery"))
+    rows = rows.join(first, "record_no").withColumn("repeated", F.col("delivery_no") > F.col("first_delivery"))
+    fresh = rows.where("accepted and not repeated")
+    place = F.struct("delivery_no", "record_no")
+    inserting = fresh.where("id is not null").groupBy("id").agg(F.min(place).alias("inserted_by"))
+    # A row without an id has no match here and is a new book.
+    rows = rows.join(inserting, "id", "left").withColumn("known", F.coalesce(F.col("inserted_by") != place, F.lit(False)))
+    outcome = (
+        F.when(F.col("repeated"), "repeated").when(~F.col("accepted"), "rejected").when(F.col("known"), "known").otherwise("inserted")
+    )
+    return rows.groupBy("delivery_no").agg(
+        F.count(F.lit(1)).alias("received"), *[F.count_if(outcome == o).alias(o) for o in ("repeated", "rejected", "known", "inserted")]
+    )
+
+
 # DuckDB statement of conform_to_table, over the stored tables as views.
 BOOK_CONTRACT_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT record_no, id, title, authors FROM book_feed),
@@ -144,3 +142,15 @@ c AS (
   FROM r)
 SELECT record_no, id, why = '' AS accepted, CASE WHEN why = '' THEN NULL ELSE why END AS reason FROM c
 """
+
+DELIVERY_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT delivery_no, record_no, id, title, authors FROM book_deliveries),
+o AS (SELECT *, delivery_no > min(delivery_no) OVER (PARTITION BY record_no) AS repeated,
+             coalesce(length(title) > 100, false) OR coalesce(length(authors) > 100, false) AS rejected FROM r),
+k AS (SELECT *, NOT repeated AND NOT rejected AND id IS NOT NULL
+                AND row_number() OVER (PARTITION BY id, repeated OR rejected ORDER BY delivery_no, record_no) > 1 AS known FROM o)
+SELECT delivery_no, count(*) AS received, count(*) FILTER (repeated) AS repeated,
+       count(*) FILTER (NOT repeated AND rejected) AS rejected, count(*) FILTER (known) AS known,
+       count(*) FILTER (NOT repeated AND NOT rejected AND NOT known) AS inserted
+FROM k GROUP BY 1
+"""

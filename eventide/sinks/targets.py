@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from eventide.sinks.retry import with_retries
 
 
-# Key ranges are checked per group (such as a topic partition) when the batch
-# spans at most this many groups; beyond that the whole key column is read.
-MAX_RANGE_GROUPS = 4096
-
-
 class TableTarget:
     """A Parquet table under ``path``, written only through this class."""
 
@@ -49,12 +44,9 @@ class TableTarget:
         self._fs.mkdirs(self._Path(final).getParent())
         return bool(self._fs.rename(self._Path(staged), self._Path(final)))
 
-    def _stage(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
+    def _stage(self, df: DataFrame) -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        w = df.write.mode("error")
-        if max_records_per_file:
-            w = w.option("maxRecordsPerFile", str(max_records_per_file))
-        w.parquet(staged)
+        df.write.mode("error").parquet(staged)
         return staged
 
     # -- reading
@@ -68,13 +60,16 @@ class TableTarget:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{p}" for p in parts])
 
     # -- write disciplines
-    def append(self, df: DataFrame, batch_rows: int = 100, retries: int = 3) -> None:
+    def append(self, df: DataFrame, retries: int = 3) -> None:
         """At-least-once append: every row of ``df`` is added; a retried or repeated
-        write adds the rows again."""
+        write adds the rows again. Files get the size that Spark gives them; writers
+        that send rows in batches, such as the JDBC one, have a batch size of their own."""
 
         def write() -> None:
-            staged = self._stage(df.select(*self.columns()), batch_rows)
-            self._publish(staged, f"{self.path}/data/append-{uuid.uuid4().hex}")
+            staged = self._stage(df.select(*self.columns()))
+            final = f"{self.path}/data/append-{uuid.uuid4().hex}"
+            if not self._publish(staged, final):
+                raise RuntimeError(f"could not publish {final}")
 
         with_retries(write, retries)
 
@@ -111,17 +106,13 @@ class TableTarget:
         if range_col is not None:
             groups = group_cols or []
             bounds = batch.groupBy(*groups).agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi"))
-            spans = bounds.limit(MAX_RANGE_GROUPS + 1).collect()
-            if not spans:
+            low, high = bounds.agg(F.min("lo"), F.max("hi")).first()
+            if low is None:
                 return batch
-            if len(spans) <= MAX_RANGE_GROUPS:
-                cond = None
-                for row in spans:
-                    c = F.col(range_col).between(row["lo"], row["hi"])
-                    for g in groups:
-                        c = c & (F.col(g) == F.lit(row[g]))
-                    cond = c if cond is None else (cond | c)
-                existing = existing.where(cond)
+            # The overall bounds reach the Parquet scan; those of each group are joined.
+            existing = existing.where(F.col(range_col).between(low, high))
+            if groups:
+                existing = existing.join(bounds, groups).where(F.col(range_col).between(F.col("lo"), F.col("hi"))).select(*key_cols)
         return batch.join(existing, on=key_cols, how="left_anti")
 
     def publish_new_once(

@@ -7,7 +7,7 @@ with the bus columns, so stored copies of a topic go through the same code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUS_KEY = ["topic", "partition", "offset"]
@@ -26,12 +26,17 @@ def read_bus_topic(spark: SparkSession, servers: str, topic: str, streaming: boo
     )
 
 
+def utf8_text(column: str) -> Column:
+    """Bytes as UTF-8 text. Invalid sequences read as U+FFFD, so that one broken record
+    can't stop a job; null stays null and empty bytes give an empty string."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def decode_bus_records(records: DataFrame, topic: str | None = None, dedup: bool = True) -> DataFrame:
     """Keep one topic (all when None), one row per record, key and value as text.
 
     Copies of a record share (topic, partition, offset); on a bounded input they
-    are collapsed. Bytes are decoded as UTF-8; null stays null and empty bytes
-    give an empty string.
+    are collapsed. Bytes are decoded by :func:`utf8_text`.
     """
     df = records
     if topic is not None:
@@ -42,7 +47,7 @@ def decode_bus_records(records: DataFrame, topic: str | None = None, dedup: bool
         "topic",
         "partition",
         "offset",
-        F.decode("key", "UTF-8").alias("key"),
-        F.decode("value", "UTF-8").alias("value"),
+        utf8_text("key").alias("key"),
+        utf8_text("value").alias("value"),
         "timestamp",
     )

@@ -34,6 +34,9 @@ SCHEMAS: dict[str, str] = {
         "record_no BIGINT, batch_no BIGINT, id BIGINT, title STRING, authors STRING, "
         "year INT, sent_at TIMESTAMP"
     ),
+    "book_deliveries": (
+        "delivery_no BIGINT, delivered_at TIMESTAMP, record_no BIGINT, id BIGINT, title STRING, authors STRING, year INT"
+    ),
     "pattern_rules": (
         "rule_id STRING, start_type STRING, end_type STRING, max_delta INT, within_ms BIGINT"
     ),

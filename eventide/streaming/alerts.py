@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.keys import composite_key
 from eventide.operators.timecols import interval_micros
 from eventide.shipping import ship_with_tasks
-from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, record_metrics, with_end_marker
+from eventide.streaming.control import EOI, RunningJob, StreamPaths, keeping, run_event_time_job, with_end_marker
 
 ship_with_tasks(__name__)
 
@@ -140,17 +140,17 @@ def action_alert_stream(
     bucket: str | None = None,
     shards: int = DEFAULT_SHARDS,
     trigger: dict | None = None,
-) -> dict:
+) -> dict | RunningJob:
     """Run the alert over the streaming ``actions`` until drained; appends
     (action_id, alert_key, ts, count) to ``paths.output``. ``shards`` and
     ``bucket`` set how state is split (see the module notes). Returns the number
-    of rows dropped as late."""
+    of rows dropped as late, or the running job where ``trigger`` keeps it running."""
     keys = list(keys)
     p = interval_micros(period)
     b = interval_micros(bucket) if bucket is not None else None
     base = actions.select("action_id", *[F.col(k).cast("string").alias(k) for k in keys], "ts")
     src = with_end_marker(spark, base, paths, "ts")
-    src = src.withWatermark("ts", allowed_lateness).withColumn("ts_us", F.unix_micros("ts"))
+    src = src.withWatermark("ts", keeping(allowed_lateness)).withColumn("ts_us", F.unix_micros("ts"))
     src = src.withColumn("_shard", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)))
     group = ["_shard"]
     if b is not None:
@@ -169,16 +169,11 @@ def action_alert_stream(
         F.timestamp_micros("ts_us").alias("ts"),
         "count",
     )
-    q = (
+    writer = (
         out.writeStream.outputMode("append").format("parquet")
         .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
     )
-    q.processAllAvailable()
-    dropped = dropped_late_rows(q)
-    drain(q)
-    record_metrics(spark, paths, {"dropped_late_rows": dropped})
-    return {"dropped_late_rows": dropped}
+    return run_event_time_job(spark, writer, paths, trigger)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -11,11 +11,12 @@ to the marker's watermark because the marker comes last.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # Beyond any data time, and still within the range pandas timestamps can hold.
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -81,6 +82,13 @@ def close_input(spark: SparkSession, paths: StreamPaths, time_col: str) -> None:
     marker.coalesce(1).write.mode("append").parquet(paths.control)
 
 
+def keeping(lateness: str) -> str:
+    """Watermark delay that keeps events up to ``lateness`` behind, that bound included.
+
+    Spark drops rows at the watermark as well as those behind it."""
+    return f"{lateness} 1 millisecond"
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything available, including the batch that acts on the last
     watermark move, then stop."""
@@ -91,14 +99,67 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        ops = p["stateOperators"] if "stateOperators" in p else []
-        for op in ops or []:
-            total += int(op["numRowsDroppedByWatermark"] if "numRowsDroppedByWatermark" in op else 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as late, over every batch of every query."""
+
+    def __init__(self) -> None:
+        self.dropped: dict[str, int] = {}
+        self.seen: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        run = str(p.runId)
+        self.dropped[run] = self.dropped.get(run, 0) + sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
+        self.seen[run] = int(p.batchId)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def of(self, query: StreamingQuery, wait_s: float = 10.0) -> int:
+        """Rows that ``query`` dropped so far, once its last batch has been reported."""
+        run, until = str(query.runId), time.monotonic() + wait_s
+        last = query.lastProgress
+        while last is not None and self.seen.get(run, -1) < int(last["batchId"]) and time.monotonic() < until:
+            time.sleep(0.05)
+        return self.dropped.get(run, 0)
+
+
+@dataclass
+class RunningJob:
+    """A stream that takes up new input until it is stopped."""
+
+    query: StreamingQuery
+    late: LateRows
+
+    @property
+    def dropped_late_rows(self) -> int:
+        return self.late.of(self.query)
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+def run_event_time_job(spark: SparkSession, writer, paths: StreamPaths, trigger: dict | None) -> dict | RunningJob:
+    """Start ``writer``. With the default trigger, finish the available input, record the number
+    of rows dropped as late and return it; any other trigger keeps running and returns the job."""
+    late = LateRows()
+    spark.streams.addListener(late)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if trigger and "availableNow" not in trigger:
+        return RunningJob(query, late)
+    try:
+        drain(query)
+        metrics = {"dropped_late_rows": late.of(query)}
+    finally:
+        spark.streams.removeListener(late)
+    record_metrics(spark, paths, metrics)
+    return metrics
 
 
 def record_metrics(spark: SparkSession, paths: StreamPaths, metrics: dict) -> None:

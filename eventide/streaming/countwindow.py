@@ -22,7 +22,7 @@ def count_window_average_stream(
     values: DataFrame,
     paths: StreamPaths,
     size: int = 2,
-    max_disorder: int = 1 << 16,
+    max_disorder: int | None = None,
     trigger: dict | None = None,
 ) -> None:
     """Run until the streaming ``values`` (key, seq, value) is drained; appends
@@ -50,7 +50,7 @@ def running_total_stream(
     spark: SparkSession,
     values: DataFrame,
     paths: StreamPaths,
-    max_disorder: int = 1 << 16,
+    max_disorder: int | None = None,
     trigger: dict | None = None,
 ) -> None:
     """Running count and sum per key, in ``seq`` order, as a stream: one row per

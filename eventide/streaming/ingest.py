@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import parse_name_value
 from eventide.sinks.targets import TableTarget
-from eventide.sources.bus import BUS_KEY
+from eventide.sources.bus import BUS_KEY, utf8_text
 from eventide.streaming.control import StreamPaths, drain
 
 ROWS = "topic STRING, partition INT, offset BIGINT, name STRING, value INT"
@@ -32,7 +32,7 @@ QUARANTINE = "topic STRING, partition INT, offset BIGINT, raw STRING"
 def parse_records(records: DataFrame, topic: str | None) -> DataFrame:
     """Decode and validate; adds ``name``, ``value`` and ``malformed``."""
     df = records if topic is None else records.where(F.col("topic") == F.lit(topic))
-    text = F.decode("value", "UTF-8")
+    text = utf8_text("value")
     p = parse_name_value(text)
     return df.select(*BUS_KEY, text.alias("raw"), p["name"].alias("name"), p["value"].alias("value"), p["malformed"].alias("malformed"))
 
@@ -43,7 +43,6 @@ def ingest_topic(
     paths: StreamPaths,
     topic: str = "input-topic",
     mode: str = "exactly_once",
-    batch_rows: int = 100,
     retries: int = 3,
     checkpoint_interval: str = "5 seconds",
     bounded: bool = True,
@@ -73,7 +72,7 @@ def ingest_topic(
             quarantine.publish_new_once(bad, BUS_KEY, str(batch_id), "offset", ["topic", "partition"])
             if mode == "append":
                 fresh = target.new_rows(good, BUS_KEY, "offset", ["topic", "partition"])
-                target.append(fresh, batch_rows, retries)
+                target.append(fresh, retries)
             else:
                 target.publish_new_once(good, BUS_KEY, str(batch_id), "offset", ["topic", "partition"])
             if fail_after_publish is not None and fail_after_publish(batch_id):

@@ -1,12 +1,14 @@
 """Keyed step functions on a stream, in order, with checkpointed per-key state.
 
 Records of a key arrive out of order, so each key buffers records in its state
-and releases them in order once they are final: when the key has seen a record
-``max_disorder`` positions further on, or when the input is closed. Released
+and releases them in order once they are final. That is when the input is closed;
+a job that never closes its input can set ``max_disorder``, a bound that its feed
+keeps, and then a key's record is final once the key has seen one that many
+positions further on. Released
 records go through the user step; the step's state is kept between batches.
 Both buffer and step state live in Spark's state store and are checkpointed, so
-the result does not depend on micro-batch boundaries or restarts. Records that
-arrive after their position was released are counted and left out. Keys are
+the result does not depend on micro-batch boundaries or restarts. Only where a bound
+is set can a record arrive too late; it is left out. Keys are
 grouped into hash shards, each shard one state entry, to pay Spark's per-call
 cost of Python state per shard rather than per key.
 """
@@ -44,7 +46,7 @@ def keyed_process_stream(
     init: Callable[[], dict],
     step: Callable[[dict, dict], tuple[dict, list[tuple]]],
     out_schema: str,
-    max_disorder: int = 1 << 16,
+    max_disorder: int | None = None,
     shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """``df`` is a streaming DataFrame with ``_end_of_input`` (see ``with_end_marker``)
@@ -95,7 +97,7 @@ def keyed_process_stream(
                 entry["buf"][spos] = {k: _plain(rec[k]) for k in [position, *fields]}
                 entry["max_pos"] = pos if entry["max_pos"] is None else max(entry["max_pos"], pos)
                 touched.add(kid)
-        for kid in touched:
+        for kid in touched if max_disorder is not None else ():
             entry = per_key[kid]
             limit = entry["max_pos"] - max_disorder
             ready = [(int(p), r) for p, r in entry["buf"].items() if int(p) <= limit]

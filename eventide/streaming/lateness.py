@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.control import EOI, StreamPaths, drain, dropped_late_rows, record_metrics, with_end_marker
+from eventide.streaming.control import EOI, RunningJob, StreamPaths, keeping, run_event_time_job, with_end_marker
 
 OUT = "account_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT"
 
@@ -22,9 +22,9 @@ def late_event_drop_stream(
     size: str = "1 minute",
     delay: str = "0 seconds",
     trigger: dict | None = None,
-) -> dict:
+) -> dict | RunningJob:
     base = events.select("event_id", "account_id", F.timestamp_millis("event_ms").alias("event_time"))
-    src = with_end_marker(spark, base, paths, "event_time").withWatermark("event_time", delay)
+    src = with_end_marker(spark, base, paths, "event_time").withWatermark("event_time", keeping(delay))
     once = src.dropDuplicatesWithinWatermark(["event_id", EOI])
     counted = (
         once.where(~F.col(EOI))
@@ -32,16 +32,11 @@ def late_event_drop_stream(
         .agg(F.count(F.lit(1)).alias("events"))
         .select("account_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
     )
-    q = (
+    writer = (
         counted.writeStream.outputMode("append").format("parquet")
         .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
     )
-    q.processAllAvailable()
-    dropped = dropped_late_rows(q)
-    drain(q)
-    record_metrics(spark, paths, {"dropped_late_rows": dropped})
-    return {"dropped_late_rows": dropped}
+    return run_event_time_job(spark, writer, paths, trigger)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = [
     "user_actions", "market_events", "topic_messages", "text_lines", "keyed_values", "payments",
-    "book_feed", "pattern_rules", "rule_exprs", "events", "documents", "orders", "lineitem",
+    "book_feed", "book_deliveries", "pattern_rules", "rule_exprs", "events", "documents", "orders", "lineitem",
 ]
 
 

@@ -45,11 +45,10 @@ def test_catalogue_loads(spark, folder):
     first = rows_of_duck(con, pick.format(order="ASC", acc=acc))
     last = rows_of_duck(con, pick.format(order="DESC", acc=acc))
     null_ids = con.execute(f"SELECT count(*) FROM ({acc}) WHERE id IS NULL").fetchone()[0]
-    top = con.execute("SELECT max(id) FROM book_feed").fetchone()[0] or 0
     for job, want in ((books.book_idempotent_load, first), (books.book_upsert_latest, last)):
         got = job(spark, data_dir).select("id", "title", "authors", "year").collect()
-        given = [r for r in got if r["id"] <= top]
-        generated = [r["id"] for r in got if r["id"] > top]
+        given = [r for r in got if r["id"] >= 0]
+        generated = [r["id"] for r in got if r["id"] < 0]
         assert_same(rows_of_spark_rows(given), want)
         assert len(generated) == len(set(generated)) == null_ids
 

@@ -14,6 +14,11 @@ CASES = {
     "action_threshold_alert": (actions.action_threshold_alert, actions.TRAILING_HOUR_ALERT_SQL),
     "hourly_action_counts": (actions.hourly_action_counts, actions.HOURLY_USER_ACTION_COUNTS_SQL),
     "bucketed_key_count": (actions.bucketed_key_count, actions.HOURLY_KEY_BUCKET_COUNTS_SQL),
+    "compact_alert_key": (actions.compact_alert_key, actions.SHORT_COUNTER_KEY_SQL),
+    "alert_episodes": (actions.alert_episodes, actions.ALERT_EPISODES_SQL),
+    "action_funnel": (actions.action_funnel, actions.DAILY_FUNNEL_SQL),
+    "rate_rule_alerts": (actions.rate_rule_alerts, actions.RATE_RULE_ALERTS_SQL),
+    "book_delivery_report": (books.book_delivery_report, books.DELIVERY_OUTCOMES_SQL),
     "parse_delimited": (messages.parse_delimited, messages.BUS_RECORD_PARSE_SQL),
     "message_value_windows": (messages.message_value_windows, messages.NAME_VALUE_WINDOW_SUMS_SQL),
     "replayed_message_dedup": (messages.replayed_message_dedup, messages.DELIVERIES_PER_RECORD_SQL),

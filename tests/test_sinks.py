@@ -51,7 +51,7 @@ def test_first_wins_load_is_idempotent(spark):
     ids = [i for i, _ in first]
     assert (101, "Alpha, first") in first and len(ids) == len(set(ids)) == 5
     generated = [i for i in ids if i not in (101, 102, 103, 104)]
-    assert len(generated) == 1 and generated[0] > 104
+    assert len(generated) == 1 and generated[0] < 0
     load_first_wins(spark, feed, root)
     assert sorted((r["id"], r["title"]) for r in t.read().collect()) == first
     q = TableTarget(spark, root + "/quarantine", "record_no BIGINT, id BIGINT, reason STRING").read()
@@ -69,6 +69,20 @@ def test_last_wins_load(spark):
     assert {r["id"]: r["title"] for r in t.read().collect()} == got
 
 
+def test_later_deliveries_keep_every_book_and_reject(spark):
+    """Record 2 has no id; a later delivery brings books whose ids follow the first ones. Made-up rows."""
+    schema = "record_no BIGINT, id BIGINT, title STRING, authors STRING, year INT"
+    first = spark.createDataFrame([(1, 11, "A", "x", 1), (2, None, "B", "x", 2), (3, 5, "C" * 101, "x", 3)], schema)
+    later = spark.createDataFrame([(4, 12, "D", "x", 4), (5, 13, "E" * 101, "x", 5), (2, None, "B", "x", 2)], schema)
+    for load in (load_first_wins, load_last_wins):
+        root = tempfile.mkdtemp()
+        load(spark, first, root)
+        books = load(spark, later, root).read()
+        assert sorted(r["title"] for r in books.collect()) == ["A", "B", "D"]
+        rejects = TableTarget(spark, root + "/quarantine", "record_no BIGINT, id BIGINT, reason STRING").read()
+        assert sorted(r["record_no"] for r in rejects.collect()) == [3, 5]
+
+
 def test_append_load_repeats(spark):
     root = tempfile.mkdtemp()
     feed = _feed(spark)
