@@ -58,9 +58,9 @@ _letters: list[np.ndarray] = []
 
 
 def _is_letter(chars: np.ndarray) -> np.ndarray:
-    if not _letters:
-        _letters.append(np.array([chr(c).isalpha() for c in range(0x10000)]))
-    return _letters[0][np.minimum(chars, 0xFFFF)] | (chars > 0xFFFF) & (chars < 0x1F000) | (chars >= 0x20000)
+    if not _letters:  # once per worker
+        _letters.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
+    return _letters[0][chars]
 
 
 def _features(chars: np.ndarray) -> np.ndarray:
