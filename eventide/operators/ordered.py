@@ -22,16 +22,23 @@ def running_totals(
     bucket: Column,
     sums: Mapping[str, Column] | None = None,
     position: str = "position",
+    dedup_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``position`` (1-based rank within the key in ``order_cols`` order) and, for
     each ``name -> column`` of ``sums``, the running sum up to and including the row.
 
     ``keys`` must not be null and ``order_cols`` must be unique within a key.
-    ``bucket`` must not decrease along the order.
+    ``bucket`` must not decrease along the order. With ``dedup_cols``, rows equal on them
+    are copies and are collapsed in the shuffle that groups the buckets.
     """
     keys = list(keys)
     sums = dict(sums or {})
     staged = df.withColumn("_bk", bucket)
+    # Stated here, so that both uses below read the same grouped rows.
+    staged = staged.where(" and ".join(f"`{c}` is not null" for c in [*keys, "_bk"]))
+    staged = staged.repartition(*keys, "_bk")
+    if dedup_cols:
+        staged = staged.dropDuplicates([*keys, "_bk", *[c for c in dedup_cols if c not in keys]])
     for name, c in sums.items():
         staged = staged.withColumn(f"_v_{name}", c)
     inner = (
@@ -66,6 +73,7 @@ def count_windows(
     bucket: Column,
     value: Column,
     size: int = 2,
+    dedup_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Cut each key's rows, in order, into consecutive groups of ``size``.
 
@@ -77,7 +85,7 @@ def count_windows(
     if size < 1:
         raise ValueError("size must be at least 1")
     keys = list(keys)
-    ranked = running_totals(df.withColumn("_val", value), keys, order_cols, bucket)
+    ranked = running_totals(df.withColumn("_val", value), keys, order_cols, bucket, dedup_cols=dedup_cols)
     grouped = ranked.withColumn("window_no", F.floor((F.col("position") - 1) / F.lit(size)) + 1)
     agg = grouped.groupBy(*keys, "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_val").alias("total")

@@ -12,6 +12,7 @@ and a replayed load recognises the records it has already written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,23 +52,28 @@ def _quarantine(spark: SparkSession, root: str, checked: DataFrame) -> TableTarg
     return q
 
 
-def _accepted_with_ids(checked: DataFrame) -> DataFrame:
+def _accepted_with_ids(checked: DataFrame, order: Sequence[str] = ("record_no",)) -> DataFrame:
     """Accepted records; one without an id gets a negative id of its own from its ``record_no``.
 
     Given ids are not negative, so no later delivery can bring a generated one, and a
     record that is delivered again gets the same id again."""
     generated = -(F.col("record_no") + 1)
-    return checked.where("accepted").select("record_no", *BOOK_COLS).withColumn("id", F.coalesce("id", generated))
+    accepted = checked.where("accepted").select("record_no", *BOOK_COLS, F.struct(*order).alias("place"))
+    return accepted.withColumn("id", F.coalesce("id", generated))
 
 
-def load_first_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> TableTarget:
-    """Idempotent load: each id is inserted once, by its first accepted record;
+def load_first_wins(
+    spark: SparkSession, feed: DataFrame, root: str, retries: int = 5, order: Sequence[str] = ("record_no",)
+) -> TableTarget:
+    """Idempotent load: each id is inserted once, by its first accepted record in ``order``;
     later records of an id change nothing. Loading again changes nothing."""
     target = TableTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
-    checked = conform(one_per_key(feed, ["record_no"]))
+    # Of the copies of a record the first to arrive counts.
+    record = F.struct(*[c for c in feed.columns if c != "record_no"])
+    checked = conform(feed.groupBy("record_no").agg(F.min_by(record, F.struct(*order)).alias("r")).select("record_no", "r.*"))
     _quarantine(spark, root, checked)
-    first = _accepted_with_ids(checked).groupBy("id").agg(
-        F.min_by(F.struct("record_no", "title", "authors", "year"), F.col("record_no")).alias("r")
+    first = _accepted_with_ids(checked, order).groupBy("id").agg(
+        F.min_by(F.struct("record_no", "title", "authors", "year"), "place").alias("r")
     ).select("id", "r.*")
     rows = first.join(target.read().select("id"), on="id", how="left_anti")
     target.append(rows.withColumn("create_at", F.current_timestamp()), retries)
@@ -82,7 +88,7 @@ def load_last_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int
     checked = conform(one_per_key(feed, ["record_no"]))
     _quarantine(spark, root, checked)
     row = F.struct("record_no", "title", "authors", "year", "create_at")
-    records = _accepted_with_ids(checked).withColumn("create_at", F.current_timestamp())
+    records = _accepted_with_ids(checked).drop("place").withColumn("create_at", F.current_timestamp())
     newest = target.read().unionByName(records).groupBy("id").agg(F.max_by(row, F.col("record_no")).alias("r"))
     target.replace(newest.select("id", "r.*"), retries)
     return target

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefn import millis_to_timestamp
+from eventide.operators.dedup import one_per_key
 from eventide.operators.lateness import late_flags
 from eventide.operators.patterns import (
     followed_within,
@@ -37,8 +38,9 @@ def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_single(spark: SparkSession, data_dir: str, event_type: str = "sell") -> DataFrame:
     """One match per event of ``event_type``."""
-    ev = market_events(spark, data_dir)
-    return ev.where(is_type(trade_order(), event_type)).select("account_id", "event_id", "event_ms", "value")
+    # Copies are alike, so the type is filtered first, at the scan.
+    ev = trade_events(spark, data_dir).where(F.col("event_type") == event_type)
+    return one_per_key(ev, ["event_id"]).select("account_id", "event_id", "event_ms", "value")
 
 
 def match_next(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,16 @@ def seq_bucket(bucket: int = SEQ_BUCKET):
 
 def count_window_average(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
     """Per key, in seq order, the integer average of each complete group of ``size``."""
-    groups = count_windows(records(spark, data_dir), ["key"], ["seq"], seq_bucket(), F.col("value"), size)
+    stored = keyed_values(spark, data_dir).where("value is not null")
+    groups = count_windows(stored, ["key"], ["seq"], seq_bucket(), F.col("value"), size, ["key", "seq"])
     return groups.select("key", "window_no", F.expr(f"total div {int(size)}").alias("avg"))
 
 
 def running_total_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, in seq order, the running count and running sum after each record."""
+    stored = keyed_values(spark, data_dir).where("value is not null")
     ranked = running_totals(
-        records(spark, data_dir), ["key"], ["seq"], seq_bucket(), {"running_sum": F.col("value")}, "running_count"
+        stored, ["key"], ["seq"], seq_bucket(), {"running_sum": F.col("value")}, "running_count", ["key", "seq"]
     )
     return ranked.select("key", "seq", "running_count", "running_sum")
 

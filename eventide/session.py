@@ -13,9 +13,9 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def work_root(spark: SparkSession) -> str:
     """Folder for checkpoints, stream state and tables this library writes.
 
-    It is the cluster's ``spark.checkpoint.dir``, a folder every executor can reach.
-    Only a local session without that setting gets a private temporary folder,
-    registered as the context's checkpoint folder so ``DataFrame.checkpoint`` works.
+    It is the cluster's ``spark.checkpoint.dir``, a folder every executor can reach, or
+    else the folder set with ``setCheckpointDir``. Only a local session without either gets
+    a private temporary folder, registered so that ``DataFrame.checkpoint`` works.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is not None:
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(

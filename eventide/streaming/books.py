@@ -14,10 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.conform import check_lengths
+from eventide.plans.books import CATALOGUE_SCHEMA, load_first_wins
 from eventide.sinks.targets import TableTarget
-from eventide.streaming.control import StreamPaths, drain
+from eventide.streaming.control import StreamPaths, ledger_id, run_job
 
 ROWS = "record_no BIGINT, id BIGINT, title STRING, authors STRING, year INT"
 REJECTS = "record_no BIGINT, id BIGINT, reason STRING"
@@ -36,25 +38,48 @@ def book_exactly_once_stream(
     checked = check_lengths(feed, LIMITS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = ledger_id(batch, batch_id)
         batch = batch.persist()
         try:
             rejects = batch.where(~F.col("accepted")).select("record_no", "id", "reason")
-            quarantine.publish_new_once(rejects, ["record_no"], str(batch_id), "record_no")
+            quarantine.publish_new_once(rejects, ["record_no"], name, "record_no")
             good = batch.where("accepted").select("record_no", "id", "title", "authors", "year")
-            target.publish_new_once(good, ["record_no"], str(batch_id), "record_no")
+            target.publish_new_once(good, ["record_no"], name, "record_no")
             if fail_after_publish is not None and fail_after_publish(batch_id):
                 raise RuntimeError(f"failure drill after publishing batch {batch_id}")
         finally:
             batch.unpersist()
 
-    q = (
-        checked.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(q)
+    run_job(checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), None)
 
 
 def read_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return TableTarget(spark, paths.output, ROWS).read()
+
+
+def book_first_wins_stream(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    fail_after_publish: Callable[[int], bool] | None = None,
+) -> StreamingQuery | None:
+    """Load book deliveries into a catalogue as they arrive; each id is inserted by its first record.
+
+    A batch is loaded by :func:`eventide.plans.books.load_first_wins` in the order of delivery.
+    Loading is idempotent, so a batch that runs again after a failure changes nothing."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            load_first_wins(batch.sparkSession, batch, paths.output, order=("delivery_no", "record_no"))
+            if fail_after_publish is not None and fail_after_publish(batch_id):
+                raise RuntimeError(f"failure drill after publishing batch {batch_id}")
+        finally:
+            batch.unpersist()
+
+    return run_job(deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger)
+
+
+def read_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return TableTarget(spark, f"{paths.output}/catalogue", CATALOGUE_SCHEMA).read()

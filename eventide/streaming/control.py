@@ -82,6 +82,13 @@ def close_input(spark: SparkSession, paths: StreamPaths, time_col: str) -> None:
     marker.coalesce(1).write.mode("append").parquet(paths.control)
 
 
+def ledger_id(batch: DataFrame, batch_id: int) -> str:
+    """Name under which a ``foreachBatch`` writer commits a batch: batch numbers start again
+    with every new checkpoint, so the query that owns the checkpoint is part of it."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{batch_id}"
+
+
 def keeping(lateness: str) -> str:
     """Watermark delay that keeps events up to ``lateness`` behind, that bound included.
 
@@ -104,7 +111,7 @@ class LateRows(StreamingQueryListener):
 
     def __init__(self) -> None:
         self.dropped: dict[str, int] = {}
-        self.seen: dict[str, int] = {}
+        self.ended: set[str] = set()
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -113,23 +120,32 @@ class LateRows(StreamingQueryListener):
         p = event.progress
         run = str(p.runId)
         self.dropped[run] = self.dropped.get(run, 0) + sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
-        self.seen[run] = int(p.batchId)
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        self.ended.add(str(event.runId))
 
     def of(self, query: StreamingQuery, wait_s: float = 10.0) -> int:
-        """Rows that ``query`` dropped so far, once its last batch has been reported."""
+        """Rows that ``query`` dropped so far. A stopped query has reported all its batches
+        once its end is reported."""
         run, until = str(query.runId), time.monotonic() + wait_s
-        last = query.lastProgress
-        while last is not None and self.seen.get(run, -1) < int(last["batchId"]) and time.monotonic() < until:
+        while not query.isActive and run not in self.ended and time.monotonic() < until:
             time.sleep(0.05)
         return self.dropped.get(run, 0)
 
 
+def run_job(writer, trigger: dict | None) -> StreamingQuery | None:
+    """Start ``writer``; finish the available input with the default trigger, keep running with
+    any other and return the query, whose ``stop()`` ends it."""
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if trigger and "availableNow" not in trigger:
+        return query
+    drain(query)
+    return None
+
+
 @dataclass
 class RunningJob:
     """A stream that takes up new input until it is stopped."""

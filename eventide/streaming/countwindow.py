@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.keyed import count_window_step, running_total_step
-from eventide.streaming.control import StreamPaths, drain, with_end_marker
+from eventide.streaming.control import StreamPaths, run_job, with_end_marker
 from eventide.streaming.keyed import keyed_process_stream, with_clock
 
 OUT_SCHEMA = "key LONG, window_no LONG, avg LONG"
@@ -24,7 +25,7 @@ def count_window_average_stream(
     size: int = 2,
     max_disorder: int | None = None,
     trigger: dict | None = None,
-) -> None:
+) -> StreamingQuery | None:
     """Run until the streaming ``values`` (key, seq, value) is drained; appends
     (key, window_no, avg) rows to ``paths.output``."""
     data = values.where(F.col("value").isNotNull()).withColumn("_marker_time", F.lit(None).cast("timestamp"))
@@ -34,9 +35,8 @@ def count_window_average_stream(
     writer = (
         out.writeStream.outputMode("append").format("parquet")
         .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
     )
-    drain(writer.start())
+    return run_job(writer, trigger)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -52,7 +52,7 @@ def running_total_stream(
     paths: StreamPaths,
     max_disorder: int | None = None,
     trigger: dict | None = None,
-) -> None:
+) -> StreamingQuery | None:
     """Running count and sum per key, in ``seq`` order, as a stream: one row per
     record, appended once the record is final; rows with a null value skipped."""
     data = values.where(F.col("value").isNotNull()).withColumn("_marker_time", F.lit(None).cast("timestamp"))
@@ -62,9 +62,8 @@ def running_total_stream(
     writer = (
         out.writeStream.outputMode("append").format("parquet")
         .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
     )
-    drain(writer.start())
+    return run_job(writer, trigger)
 
 
 def read_running_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:

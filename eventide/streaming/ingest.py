@@ -19,11 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.parsing import parse_name_value
 from eventide.sinks.targets import TableTarget
 from eventide.sources.bus import BUS_KEY, utf8_text
-from eventide.streaming.control import StreamPaths, drain
+from eventide.streaming.control import StreamPaths, ledger_id, run_job
 
 ROWS = "topic STRING, partition INT, offset BIGINT, name STRING, value INT"
 QUARANTINE = "topic STRING, partition INT, offset BIGINT, raw STRING"
@@ -48,11 +49,11 @@ def ingest_topic(
     bounded: bool = True,
     fail_after_publish: Callable[[int], bool] | None = None,
     fail_before_publish: Callable[[int], bool] | None = None,
-) -> None:
+) -> StreamingQuery | None:
     """Run the ingestion over the streaming ``records`` (bus schema).
 
     ``bounded`` runs until the available input is drained; otherwise the query
-    keeps running with a ``checkpoint_interval`` trigger. ``fail_before_publish``
+    keeps running with a ``checkpoint_interval`` trigger and is returned. ``fail_before_publish``
     and ``fail_after_publish`` are hooks for failure drills: when one returns true
     for a batch id, the batch fails before its rows are published, or after they
     are published and before Spark records its progress.
@@ -65,30 +66,24 @@ def ingest_topic(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if fail_before_publish is not None and fail_before_publish(batch_id):
             raise RuntimeError(f"failure drill before publishing batch {batch_id}")
+        name = ledger_id(batch, batch_id)
         batch = batch.persist()
         try:
             good = batch.where(~F.col("malformed")).select(*row_cols)
             bad = batch.where(F.col("malformed")).select(*BUS_KEY, "raw")
-            quarantine.publish_new_once(bad, BUS_KEY, str(batch_id), "offset", ["topic", "partition"])
+            quarantine.publish_new_once(bad, BUS_KEY, name, "offset", ["topic", "partition"])
             if mode == "append":
                 fresh = target.new_rows(good, BUS_KEY, "offset", ["topic", "partition"])
                 target.append(fresh, retries)
             else:
-                target.publish_new_once(good, BUS_KEY, str(batch_id), "offset", ["topic", "partition"])
+                target.publish_new_once(good, BUS_KEY, name, "offset", ["topic", "partition"])
             if fail_after_publish is not None and fail_after_publish(batch_id):
                 raise RuntimeError(f"failure drill after publishing batch {batch_id}")
         finally:
             batch.unpersist()
 
-    trigger = {"availableNow": True} if bounded else {"processingTime": checkpoint_interval}
-    q = (
-        parsed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-    if bounded:
-        drain(q)
+    writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint)
+    return run_job(writer, None if bounded else {"processingTime": checkpoint_interval})
 
 
 def read_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -84,7 +84,7 @@ def keyed_process_stream(
         for pdf in pdfs:
             # The end-of-input marker only moves the watermark.
             pdf = pdf[~pdf[EOI].astype(bool)]
-            for rec in pdf[[*keys, position, *fields]].to_dict("records"):
+            for rec in pdf[list(dict.fromkeys([*keys, position, *fields]))].to_dict("records"):
                 kid = json.dumps([_plain(rec[k]) for k in keys])
                 entry = per_key.setdefault(kid, {"frontier": None, "max_pos": None, "user": init(), "buf": {}, "dropped": 0})
                 pos = int(rec[position])
