@@ -7,6 +7,8 @@ its own attempt and matches may share events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ from eventide.operators.patterns import (
     with_next,
 )
 from eventide.operators.rules import load_rules
+from eventide.operators.staged import NEXT, Stage, StagedPattern, match_staged
 from eventide.operators.windows import tumbling
 from eventide.plans.inputs import market_events, trade_events, trade_order
+from eventide.shipping import ship_with_tasks
 from eventide.sources.tables import SCHEMAS, read_table
 
 BOUND_MS = 5_000
@@ -218,6 +222,30 @@ def _trunc_unit(chunk: str) -> str:
     return {"second": "second", "minute": "minute", "hour": "hour"}[unit]
 
 
+def _is(event_type: str):
+    return lambda event, earlier: event["event_type"] == event_type
+
+
+def _buy_above_the_last(event: dict, earlier: list[dict]) -> bool:
+    return event["event_type"] == "buy" and event["value"] > earlier[-1]["value"]
+
+
+STAGED_PATTERNS = [
+    StagedPattern("churn", [Stage(_is("sell")), Stage(_is("buy"), NEXT), Stage(_is("sell")), Stage(_is("buy"), NEXT)], 60_000),
+    StagedPattern("ladder", [
+        Stage(_is("buy")), Stage(_buy_above_the_last), Stage(_buy_above_the_last),
+        Stage(lambda event, earlier: event["event_type"] == "sell" and event["value"] > earlier[0]["value"], NEXT),
+    ], 60_000),
+]
+
+
+def staged_trade_patterns(spark: SparkSession, data_dir: str, patterns: Sequence[StagedPattern] = STAGED_PATTERNS) -> DataFrame:
+    """Matches of several many-stage patterns per account, one row for each event of a match.
+
+    By default: accounts that sell and buy back twice, and purchases at rising values that end in a sale."""
+    return match_staged(trade_events(spark, data_dir), trade_order(), patterns, "account_id BIGINT")
+
+
 # DuckDB statements of the results above, over the stored tables as views.
 _TRADES = """
 WITH e AS (SELECT DISTINCT event_id, account_id, event_type, value, event_ms, ingest_ts FROM market_events),
@@ -331,3 +359,5 @@ WITH e AS (SELECT DISTINCT event_id, event_ms, ingest_ts FROM market_events),
 w AS (SELECT *, max(event_ms) OVER (ORDER BY ingest_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM e)
 SELECT event_id, make_timestamp(event_ms * 1000) AS event_time, coalesce(event_ms < wm, false) AS late FROM w
 """
+
+ship_with_tasks(__name__)
