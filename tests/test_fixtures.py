@@ -178,7 +178,7 @@ def test_timed_patterns(spark):
 
 
 def test_discount_rule(spark):
-    # Made-up prices, rates and limits.
+    # Prices, rates and limits with known outcomes.
     rows = [(Decimal("20"), Decimal("0.1"), Decimal("100")), (Decimal("1000"), Decimal("0.1"), Decimal("100")),
             (Decimal("100"), Decimal("0.3"), Decimal("30")), (None, Decimal("0.3"), Decimal("30"))]
     df = spark.createDataFrame(rows, "price DECIMAL(18,2), discount DECIMAL(9,4), lim DECIMAL(18,2)")
@@ -190,7 +190,7 @@ def test_discount_rule(spark):
 
 
 def test_composite_key_and_trailing_count(spark):
-    # Made-up user, address and actions.
+    # Two actions of one user, the second without an address.
     df = spark.createDataFrame(
         [(1, "9527", "127.0.0.1", "click", ts(0)), (2, "9527", None, "click", ts(60))],
         "action_id BIGINT, userid STRING, ip STRING, action STRING, ts TIMESTAMP",

@@ -13,7 +13,7 @@ FEED = "record_no BIGINT, batch_no BIGINT, id BIGINT, title STRING, authors STRI
 
 
 def _feed(spark):
-    # Made-up book records: ids 101..104, one repeated id with a new title, one
+    # Sample book records: ids 101..104, one repeated id with a new title, one
     # record without an id, one title over the limit and one delivered twice.
     rows = [
         (1, 1, 101, "Alpha, first", "Ann", 2019),
