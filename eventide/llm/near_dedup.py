@@ -1,8 +1,9 @@
 """Near copies of texts: MinHash bands propose pairs, signatures and full shingle sets confirm them.
 
-A document is the set of its runs of five words. Each of ``BANDS * ROWS`` universal hash
-functions gives the set's minimum; documents that agree on all rows of a band share a
-bucket. At a similarity of 0.85 a pair shares no bucket with a probability of 3e-6.
+A document is the set of its runs of five words. Each of some 300 universal hash functions
+gives the set's minimum; documents that agree on all rows of a band share a bucket. The
+bands are chosen so that a pair at the threshold shares no bucket with a probability of
+``MISSED``.
 
 No bucket is expanded into all its pairs. Documents with equal sets are joined first and
 stand for each other. In every bucket one document is the hub, and the others are compared
@@ -14,6 +15,7 @@ outnumber the shingles in which the sets differ. The rest are compared in a seco
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +26,11 @@ from pyspark.sql import functions as F
 from eventide.llm.components import components
 from eventide.llm.slots import in_slots, slot, used_slots
 from eventide.llm.words import mix, run_hashes, text_blocks, word_bounds, word_hashes
-from eventide.llm.work import saved
+from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 RUN = 5
-BANDS, ROWS = 40, 8
+MISSED = 3e-6
 SIGNATURE = 128  # minima kept for the estimate, one byte of each
 # Five standard deviations below the estimate of a pair at the threshold.
 ESTIMATE_MARGIN = 5 / np.sqrt(SIGNATURE)
@@ -36,9 +38,10 @@ ESTIMATE_MARGIN = 5 / np.sqrt(SIGNATURE)
 SKETCH_WORDS = 32  # 64-bit words of a parity sketch
 
 _rng = np.random.default_rng(85)
-_A = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_B = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
-_ROW_FACTORS = _rng.integers(0, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
+_MOST_FUNCTIONS = 4096
+_A = _rng.integers(0, 2**32, _MOST_FUNCTIONS, dtype=np.uint32) | np.uint32(1)
+_B = _rng.integers(0, 2**32, _MOST_FUNCTIONS, dtype=np.uint32)
+_ROW_FACTORS = _rng.integers(0, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 FEATURES = "doc_id bigint, n_shingles int, digest binary, signature binary, bands array<bigint>, sketch array<bigint>"
 
 
@@ -60,12 +63,22 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield first, sets
 
 
-def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """Minimum of every set under every hash function; no set may be empty."""
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and of rows in each for a threshold between 50 and 95 per cent.
+
+    A band is met by about a quarter of the pairs at the threshold."""
+    if not 50 <= percent <= 95:
+        raise ValueError("the threshold must lie between 50 and 95 per cent")
+    rows = round(-1.35 / math.log(percent / 100))
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** rows)), rows
+
+
+def _minima(sets: list[np.ndarray], functions: int) -> np.ndarray:
+    """Minimum of every set under each of the first ``functions`` hash functions; no set may be empty."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out, hashed = np.empty((len(_A), len(sets)), dtype=np.uint32), np.empty_like(values)
-    for k, (a, b) in enumerate(zip(_A, _B)):
+    out, hashed = np.empty((functions, len(sets)), dtype=np.uint32), np.empty_like(values)
+    for k, (a, b) in enumerate(zip(_A[:functions], _B)):
         np.multiply(values, a, out=hashed)
         np.add(hashed, b, out=hashed)
         out[k] = np.minimum.reduceat(hashed, starts)
@@ -78,28 +91,34 @@ def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0)
-        for first, sets in shingle_sets(batch.column(1)):
-            n, full = len(sets), [s for s in sets if len(s)]
-            digests, signatures, bands, sketches = ([None] * n for _ in range(4))
-            if full:
-                minima = _minima(full)
-                keys = mix((minima.reshape(len(full), BANDS, ROWS) * _ROW_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                short = (minima[:, :SIGNATURE] & np.uint32(255)).astype(np.uint8)
-                at = [i for i, s in enumerate(sets) if len(s)]
-                for i, s, g, k in zip(at, full, short, keys.view(np.int64)):
-                    digests[i] = np.array([s.sum(dtype=np.uint64), mix(s ^ _ROW_FACTORS[0]).sum(dtype=np.uint64)]).tobytes()
-                    signatures[i], bands[i], sketches[i] = g.tobytes(), k, _parity_sketch(s)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids[first : first + n], pa.array([len(s) for s in sets], pa.int32()),
-                    pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                    pa.array(sketches, pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_shingles", "digest", "signature", "bands", "sketch"],
-            )
+def _features(n_bands: int, n_rows: int):
+    """Everything that is kept of a text's shingle set."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for first, sets in shingle_sets(batch.column(1)):
+                n, full = len(sets), [i for i, s in enumerate(sets) if len(s)]
+                digests, signatures, bands, sketches = ([None] * n for _ in range(4))
+                if full:
+                    minima = _minima([sets[i] for i in full], n_bands * n_rows)
+                    banded = minima.reshape(len(full), n_bands, n_rows) * _ROW_FACTORS[:n_rows]
+                    keys = mix(banded.sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
+                    short = (minima[:, :SIGNATURE] & np.uint32(255)).astype(np.uint8)
+                    for i, signature, key in zip(full, short, keys):
+                        s = sets[i]
+                        digests[i] = np.array([s.sum(dtype=np.uint64), mix(s ^ _ROW_FACTORS[0]).sum(dtype=np.uint64)]).tobytes()
+                        signatures[i], bands[i], sketches[i] = signature.tobytes(), key, _parity_sketch(s)
+                numbers = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids[first : first + n], pa.array([len(s) for s in sets], pa.int32()), pa.array(digests, pa.binary()),
+                        pa.array(signatures, pa.binary()), pa.array(bands, numbers), pa.array(sketches, numbers),
+                    ],
+                    ["doc_id", "n_shingles", "digest", "signature", "bands", "sketch"],
+                )
+
+    return features
 
 
 def _estimated(least: float):
@@ -160,11 +179,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     Documents are linked when their shingle sets have at least ``percent`` per cent of their
     union in common. ``component_id`` is the smallest id reachable over links, and that
-    document is kept. Null and empty texts have no shingles and no links. Other columns of
-    ``docs`` are ignored.
+    document is kept. Null and empty texts have no shingles and no links. Rows without an id are
+    left out, other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    features = saved(texts.mapInArrow(_features, FEATURES), "shingle-features")
+    texts = texts_of(docs, id_col, text_col)
+    features = saved(texts.mapInArrow(_features(*banding(percent)), FEATURES), "shingle-features")
 
     # Documents with equal sets: the first stands for all.
     equal = saved(
