@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def _runs_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
 
     A run that reaches into the next text has the value 0.
     """
-    for first, data, offsets in text_blocks(texts):
+    for first, data, offsets in text_blocks(pc.utf8_lower(texts)):
         begin, end, first_word = word_bounds(data, offsets, NO_WORD)
         runs = np.zeros(len(begin), dtype=np.uint64)
         found = run_hashes(word_hashes(data, begin, end), RUN)
@@ -113,7 +114,7 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
 
 def _words(texts: pa.Array) -> list[np.ndarray]:
     found = []
-    for _, data, offsets in text_blocks(texts):
+    for _, data, offsets in text_blocks(pc.utf8_lower(texts)):
         begin, end, first_word = word_bounds(data, offsets, NO_WORD)
         found.extend(np.split(word_hashes(data, begin, end), first_word[1:-1]))
     return found
@@ -132,7 +133,7 @@ def find_leaks(
     """Documents that hold a benchmark item: ``doc_id, item_id, score, position, passage``.
 
     One row for each document and item, with the best alignment's share of a full match,
-    ``min_score`` at least, and the passage with the number of its first word. Case and
+    ``min_score`` at least, and the passage, in lower case, with the number of its first word. Case and
     punctuation don't count. Texts without words match nothing, and so do items of fewer than
     three words. Rows without an id are left out, other columns are ignored.
     """

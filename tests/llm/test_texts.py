@@ -56,7 +56,7 @@ def test_alignment_score():
 
 def test_leaks(spark, odd_docs, no_docs):
     rng = random.Random(5)
-    items = {i: words(rng, 30) for i in range(6)} | {6: None, 7: "two words"}
+    items = {i: "été " + words(rng, 30) + " garçon à Noël" for i in range(6)} | {6: None, 7: "two words"}
     edited = items[1].split()
     edited[5:6], edited[15], edited[22:23] = ["put", "in"], "changed", []
     rows = [
