@@ -15,14 +15,14 @@ from eventide.llm.tokens import default_tokenizer
 from eventide.llm.work import saved
 from eventide.sources.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in.
 
-    Texts without a letter go, and so do texts that fit no language better than all others
-    together.
+    Texts without a letter go, and so do texts whose best language is less likely than
+    ``LEAST_LANGUAGE_SCORE``. Short and mixed texts score low too, so the bound is low.
     """
     model = language_id.train(docs.where(~is_held_out(F.col("doc_id"))))
     found = saved(language_id.identify(docs, model), "languages")
