@@ -25,8 +25,8 @@ from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 ROUNDS = 6
-LEAST_PER_SHARD = 2048
-MOST_SHARDS = 10_000
+LEAST_PER_SHARD = 512
+MOST_SHARDS = 100_000
 SEQUENCES = "part int, nth bigint, n_tokens int, doc_ids array<bigint>, ids binary"
 SHARD_ROWS = "slot bigint, shard int, byte_offset bigint, n_tokens int, doc_ids array<bigint>, ids_crc32 bigint"
 
