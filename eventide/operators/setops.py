@@ -10,13 +10,16 @@ def filter_like_union(df: DataFrame, column: str, pattern: str, other: DataFrame
     """Rows of ``df`` whose ``column`` matches SQL ``LIKE pattern`` (case-sensitive,
     null never matches), bag-unioned with ``other`` (default: ``df`` itself).
 
-    ``df`` with itself is read once: a matching row is given twice. With another table,
-    a prefix pattern reaches a Parquet scan as a pushed ``StringStartsWith``.
+    A prefix pattern reaches a Parquet scan as a pushed ``StringStartsWith``.
     """
-    matches = F.col(column).like(pattern)
-    if other is not None:
-        return df.where(matches).unionByName(other)
-    times = F.when(matches, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+    right = df if other is None else other
+    return df.where(F.col(column).like(pattern)).unionByName(right)
+
+
+def repeat_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """The same rows as ``filter_like_union(df, column, pattern)`` in one pass: a matching row
+    comes twice. For a ``df`` that is costly to compute, which the union would do twice."""
+    times = F.when(F.col(column).like(pattern), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
     return df.select("*", F.explode(times).alias("_times")).drop("_times")
 
 

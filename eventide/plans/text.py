@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import words
-from eventide.operators.setops import filter_like_union
+from eventide.operators.setops import repeat_like
 from eventide.operators.windows import tumbling
 from eventide.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def word_filter_union(spark: SparkSession, data_dir: str, pattern: str = "F%") -
     counted = _word_rows(lines, "line").groupBy("word").agg(F.count(F.lit(1)))
     # Columns are named by position, as a tuple stream becomes a table.
     table = counted.toDF("word", "count").select("count", "word")
-    return filter_like_union(table, "word", pattern)
+    return repeat_like(table, "word", pattern)
 
 
 # DuckDB statements of the results above, over the stored tables as views.

@@ -39,3 +39,14 @@ def test_pattern_plans_have_no_pairing_joins(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert all("ingest_ts" not in c for c in _read_columns(plan, "market_events"))
+
+
+def test_one_scan_and_no_join(spark, sf0001):
+    """Work that one pass can do reads its table once."""
+    from eventide.plans import actions, text, trades
+
+    for job, joins in ((actions.windowed_key_count, 0), (text.word_filter_union, 0), (trades.match_single, 0)):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1, job.__name__
+        assert plan.count("Join") == joins, job.__name__
+    assert "EqualTo(event_type,sell)" in plan
