@@ -1,9 +1,9 @@
 """Benchmark items inside training texts, edited copies included.
 
-Rare word runs of the items are the seeds: of every few neighbouring runs of an item the one
-that the fewest documents hold. A document with a seed gives the passage around it, and the
-passage is aligned with the seed's items by Smith-Waterman over words, so that inserted,
-dropped and replaced words lower the score but do not hide the copy.
+Every run of three words of an item is a seed, so that a copy is met wherever three words in a
+row are intact. A document with a seed gives the passage around it, and the passage is aligned
+with the seed's items by Smith-Waterman over words, so that inserted, dropped and replaced words
+lower the score but do not hide the copy.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.slots import SLOTS, in_slots, used_slots
@@ -22,7 +22,6 @@ from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 RUN = 3  # words in a seed
-NEIGHBOURS = 4  # runs of which one becomes a seed
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -62,20 +61,6 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x[runs != 0]) for x in rows], ["item_id", "position", "run"])
 
 
-def _document_counts(bits: np.ndarray):
-    """In how many documents of a block each run of the benchmark occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, _, _, first_word, runs in _runs_of(batch.column(0)):
-                at = np.flatnonzero(_both_slots(runs, bits))
-                pairs = np.unique(np.stack([np.searchsorted(first_word, at, side="right"), runs[at].view(np.int64)]), axis=1)
-                found, n = np.unique(pairs[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["run", "n"])
-
-    return count
-
-
 def _passages(bits: np.ndarray, reach: int):
     """Stretches of text around seeds; seeds closer than ``reach`` words share one."""
 
@@ -120,10 +105,20 @@ def _words(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores = [alignment_score(i, p) for i, p in zip(_words(batch.column(4)), _words(batch.column(3)))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores, pa.float64())], ["doc_id", "item_id", "position", "passage", "score"])
+def _scores(min_score: float):
+    """Alignments that reach ``min_score``."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A score is at most the share of the item's words that the passage holds.
+            scores = [
+                alignment_score(i, p) if np.isin(i, p).mean() >= min_score else -1.0
+                for i, p in zip(_words(batch.column(4)), _words(batch.column(3)))
+            ]
+            found = pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores, pa.float64())], ["doc_id", "item_id", "position", "passage", "score"])
+            yield found.filter(pc.greater_equal(found.column(4), min_score))
+
+    return align
 
 
 def find_leaks(
@@ -134,20 +129,16 @@ def find_leaks(
 
     One row for each document and item, with the best alignment's share of a full match,
     ``min_score`` at least, and the passage, in lower case, with the number of its first word. Case and
-    punctuation don't count. Texts without words match nothing, and so do items of fewer than
-    three words. Rows without an id are left out, other columns are ignored.
+    punctuation don't count. A copy is found if three words in a row are intact somewhere. Texts
+    without words match nothing, and so do items of fewer than three words. Rows without an id are
+    left out, other columns are ignored.
     """
     texts = texts_of(docs, id_col, text_col)
     tests = texts_of(items, item_col, item_text_col).toDF("item_id", "item")
     runs = saved(tests.mapInArrow(_item_runs, "item_id bigint, position bigint, run bigint"), "item-runs")
     reach = (runs.agg(F.max("position")).first()[0] or 0) + RUN
 
-    held = texts.select("text").mapInArrow(_document_counts(_slots_of(runs)), "run bigint, n bigint")
-    counts = saved(held.groupBy("run").agg(F.sum("n").alias("n_docs")), "run-counts")
-    near = Window.partitionBy("item_id").orderBy("position").rowsBetween(0, NEIGHBOURS - 1)
-    rarest = F.min(F.struct(F.coalesce("n_docs", F.lit(0)), "run")).over(near)
-    seeds = saved(runs.join(counts, "run", "left").select("item_id", rarest["run"].alias("run")).distinct(), "seeds")
-
+    seeds = saved(runs.select("item_id", "run").distinct(), "seeds")
     passages = saved(
         texts.mapInArrow(_passages(_slots_of(seeds), reach), "doc_id bigint, position int, passage string, runs array<bigint>"), "passages"
     )
@@ -157,9 +148,9 @@ def find_leaks(
     )
     both = pairs.join(passages.drop("runs"), ["doc_id", "position"]).join(tests, "item_id")
     scored = both.select("doc_id", "item_id", "position", "passage", "item").mapInArrow(
-        _scores, "doc_id bigint, item_id bigint, position int, passage string, score double"
+        _scores(min_score), "doc_id bigint, item_id bigint, position int, passage string, score double"
     )
-    best = scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "position", "passage")).alias("best"))
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "position", "passage")).alias("best"))
     return best.select("doc_id", "item_id", "best.score", "best.position", "best.passage")
 
 

@@ -73,6 +73,20 @@ def test_leaks(spark, odd_docs, no_docs):
     assert find_leaks(odd_docs, tests.limit(0)).count() == 0
 
 
+def test_leaks_with_words_replaced_throughout(spark):
+    rng = random.Random(6)
+    items = {i: words(rng, 30) for i in range(2)}
+    rows = [(9, f"{words(rng, 50)} {items[1]}")]  # a full copy beside the edited ones
+    for i, every in ((0, 5), (1, 6)):
+        edited = items[i].split()
+        edited[every - 1 :: every] = ["changed"] * (30 // every)
+        rows.append((i, f"{words(rng, 200)} {' '.join(edited)} {words(rng, 200)}"))
+    tests = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in find_leaks(frame(spark, rows), tests).collect()}
+    assert set(found) == {(0, 0), (1, 1), (9, 1)}
+    assert found[9, 1] == 1 and 0.65 < found[0, 0] < found[1, 1] < 0.85
+
+
 def test_licences(spark, odd_docs, odd_rows, no_docs):
     known = known_licences(spark)
     mit = next(t for i, t in KNOWN_LICENCES if i == "MIT")
