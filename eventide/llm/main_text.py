@@ -3,7 +3,8 @@
 Markup is stripped so that every block of a page becomes a line, and parts that are marked
 as menus, notices, forms and the like become a gap of empty lines. The text length outside
 links is summed over windows of ``WINDOW`` lines. The main text starts where the sum surges
-and ends where it dives to nothing; everything between is kept, short lines included.
+and ends where it dives to nothing; everything between is kept, short lines included. Where it
+lies in an article element, it reaches to that element's ends.
 """
 
 from __future__ import annotations
@@ -60,11 +61,11 @@ def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: text, length outside links, and whether an article element holds it."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """The page's lines: text, length outside links, and the number of the article element around it, 0 outside."""
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    plain = at = links = content = depth = 0
+    plain = at = links = content = articles = depth = 0
     skipped = ""
 
     def end_line() -> None:
@@ -72,7 +73,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if parts:
             text = " ".join(entities.unescape("".join(parts)).split())
             if text:
-                lines.append((text, min(plain, len(text)), content > 0))
+                lines.append((text, min(plain, len(text)), articles if content else 0))
             parts.clear()
         plain = 0
 
@@ -102,11 +103,12 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if tag == "a":
             links = not closing
         if tag in CONTENT_TAGS:
+            articles += not closing and not content
             content = max(0, content + (-1 if closing else 1))
         if not closing and _is_boilerplate(tag, m[4] or "", content > 0):
             if tag in BLOCKS:
                 if not content:
-                    lines.extend([("", 0, False)] * WINDOW)
+                    lines.extend([("", 0, 0)] * WINDOW)
             skipped, depth = tag, 1
     if not skipped and at < len(html):
         parts.append(html[at:])
@@ -118,8 +120,6 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page, one block a line; empty where there is none."""
     lines = page_lines(html or "")
-    if any(content for _, _, content in lines):  # an article element says where the article is
-        lines = [line if line[2] else ("", 0, False) for line in lines]
     sums = [sum(n for _, n, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
     runs, start = [], None
     for i, total in enumerate([*sums, 0]):
@@ -132,8 +132,9 @@ def main_text(html: str | None) -> str:
             start = None
     surges = [run for run in runs if run[0] >= SURGE] or sorted(runs, reverse=True)[:1]
     inside = {i for _, first, end in surges for i in range(first, end)}
-    # A line without a length of its own, such as a link, belongs to an article that holds it.
-    return "\n".join(text for i, (text, _, content) in enumerate(lines) if text and (content or i in inside))
+    # Without any text outside links, an article element still says where the article is.
+    articles = {lines[i][2] for i in inside or range(len(lines))} - {0}
+    return "\n".join(text for i, (text, _, article) in enumerate(lines) if text and (i in inside or article in articles))
 
 
 @F.pandas_udf(StringType())

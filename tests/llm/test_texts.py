@@ -113,6 +113,9 @@ PAGES = [
     (f"<div><a>One</a></div><div><a>Two</a></div><div><a>Three</a></div><div><a>Four</a></div><p>{LONG}</p><p>End.</p>", f"{LONG}\nEnd."),
     (f"<article><header><h1>Title</h1></header><p>{LONG}</p><form><input><button>Go</button></form></article>", f"Title\n{LONG}"),
     (f'<!-- <p>{LONG}</p> --><p title="a > b">Only this</p>', "Only this"),
+    (f"<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div><aside>Aside</aside><article>A teaser.</article>", f"Title\n{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</p>{'<p><a>Link</a></p>' * 4}<p>End.</p></article>", f"{LONG}\n" + "Link\n" * 4 + "End."),
+    ("<nav>Home</nav><article><a>Only a link</a></article>", "Only a link"),
     ("no markup", "no markup"), ("", ""), (None, ""), ("<p></p><br>", ""), ("<nav>Home", ""), ("a < b > c", "a < b > c"),
 ]
 
