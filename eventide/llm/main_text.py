@@ -3,7 +3,8 @@
 Markup is stripped so that every block of a page becomes a line, and parts that are marked
 as menus, notices, forms and the like become a gap of empty lines. The text length outside
 links is summed over windows of ``WINDOW`` lines. The main text starts where the sum surges
-and ends where it dives to nothing; everything between is kept, short lines included. Where it
+and ends where it dives to nothing; everything between is kept, short lines included. What
+interrupts the text inside its own container, such as an advert, does not end it. Where the text
 lies in an article element, it reaches to that element's ends.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,6 +48,7 @@ BOILERPLATE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = frozenset(["article", "main"])
+CONTAINER_TAGS = CONTENT_TAGS | {"div", "section", "td"}
 NEVER_BOILERPLATE = CONTENT_TAGS | {"html", "body"}
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -61,9 +64,14 @@ def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int, int]]:
-    """The page's lines: text, length outside links, and the number of the article element around it, 0 outside."""
-    lines: list[tuple[str, int, int]] = []
+def page_lines(html: str) -> tuple[list[tuple[str, int, int, int]], list[int]]:
+    """The page's lines, and for each container the number of the one around it.
+
+    A line has its text, the length outside links, and the numbers of the article element and
+    of the container that hold it. Both are 0 outside; container 0 is the page.
+    """
+    lines: list[tuple[str, int, int, int]] = []
+    parents, around, unclosed = [0], [("", 0)], Counter()
     parts: list[str] = []
     plain = at = links = content = articles = depth = 0
     skipped = ""
@@ -73,7 +81,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         if parts:
             text = " ".join(entities.unescape("".join(parts)).split())
             if text:
-                lines.append((text, min(plain, len(text)), articles if content else 0))
+                lines.append((text, min(plain, len(text)), articles if content else 0, around[-1][1]))
             parts.clear()
         plain = 0
 
@@ -108,19 +116,51 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         if not closing and _is_boilerplate(tag, m[4] or "", content > 0):
             if tag in BLOCKS:
                 if not content:
-                    lines.extend([("", 0, 0)] * WINDOW)
+                    lines.extend([("", 0, 0, 0)] * WINDOW)
             skipped, depth = tag, 1
+        elif tag in CONTAINER_TAGS and not closing:
+            parents.append(around[-1][1])
+            around.append((tag, len(parents) - 1))
+            unclosed[tag] += 1
+        elif closing and unclosed[tag]:
+            last = ""
+            while last != tag:
+                last = around.pop()[0]
+                unclosed[last] -= 1
     if not skipped and at < len(html):
         parts.append(html[at:])
         plain += len(parts[-1].strip())
     end_line()
-    return lines
+    return lines, parents
+
+
+def _container_spans(lines: list[tuple[str, int, int, int]], parents: list[int]) -> dict[int, range]:
+    """For each line with text outside links, the lines from the first to the last such one of its container.
+
+    A container of a single line is a paragraph of the container around it.
+    """
+    held = [0] * len(parents)
+    first, last = [len(lines)] * len(parents), [-1] * len(parents)
+    own = {i: holder for i, (_, n, _, holder) in enumerate(lines) if n}
+    for holder in own.values():
+        held[holder] += 1
+    for k in range(len(parents) - 1, 0, -1):  # inner containers have higher numbers
+        held[parents[k]] += held[k]
+    for i, holder in own.items():
+        while holder and held[holder] == 1:
+            holder = parents[holder]
+        own[i] = holder
+        first[holder], last[holder] = min(first[holder], i), max(last[holder], i)
+    for k in range(len(parents) - 1, 0, -1):
+        if parents[k]:  # the page itself also holds what is not its text
+            first[parents[k]], last[parents[k]] = min(first[parents[k]], first[k]), max(last[parents[k]], last[k])
+    return {i: range(first[holder], last[holder] + 1) for i, holder in own.items()}
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one block a line; empty where there is none."""
-    lines = page_lines(html or "")
-    sums = [sum(n for _, n, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
+    lines, parents = page_lines(html or "")
+    sums = [sum(n for _, n, _, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
     runs, start = [], None
     for i, total in enumerate([*sums, 0]):
         if total and start is None:
@@ -132,9 +172,14 @@ def main_text(html: str | None) -> str:
             start = None
     surges = [run for run in runs if run[0] >= SURGE] or sorted(runs, reverse=True)[:1]
     inside = {i for _, first, end in surges for i in range(first, end)}
+    spans = _container_spans(lines, parents)
+    done = 0  # containers may be nested deeply, so each line is added once
+    for first, end in sorted({(spans[i].start, spans[i].stop) for i in inside if i in spans}):
+        inside.update(range(max(first, done), end))
+        done = max(done, end)
     # Without any text outside links, an article element still says where the article is.
     articles = {lines[i][2] for i in inside or range(len(lines))} - {0}
-    return "\n".join(text for i, (text, _, article) in enumerate(lines) if text and (i in inside or article in articles))
+    return "\n".join(text for i, (text, _, article, _) in enumerate(lines) if text and (i in inside or article in articles))
 
 
 @F.pandas_udf(StringType())

@@ -106,6 +106,7 @@ def test_licences(spark, odd_docs, odd_rows, no_docs):
 
 
 LONG = "A sentence of the article that is long enough to stand out from what surrounds it."
+AD = '<div class="ad">Buy now</div>'
 PAGES = [
     (f"<nav><a>Home</a></nav><article><h1>Title</h1><p>{LONG}</p><p>Short.</p></article><footer>Foot</footer>", f"Title\n{LONG}\nShort."),
     (f'<div class="menu"><a>Home</a></div><div><p>{LONG}<p>Caf&eacute; &lt;b&gt;\n  x</div><div id="comments"><p>{LONG}</p></div>', f"{LONG}\nCafé <b> x"),
@@ -115,6 +116,9 @@ PAGES = [
     (f'<!-- <p>{LONG}</p> --><p title="a > b">Only this</p>', "Only this"),
     (f"<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div><aside>Aside</aside><article>A teaser.</article>", f"Title\n{LONG}\n{LONG}"),
     (f"<article><p>{LONG}</p>{'<p><a>Link</a></p>' * 4}<p>End.</p></article>", f"{LONG}\n" + "Link\n" * 4 + "End."),
+    (f"<div><h1>Title</h1>{AD}<p>{LONG}</p>{AD}<p>Short.</p>{AD}<p>{LONG}</p>{AD}<p>End.</p></div><footer>Foot</footer>", f"Title\n{LONG}\nShort.\n{LONG}\nEnd."),
+    (f"<body><p>{LONG}</p>{AD}<p>Short.</p>{AD}<p>End.</p></body>", f"{LONG}\nShort.\nEnd."),
+    (f"<div>Site name</div><nav>Home</nav><div><div>{LONG}</div>{AD}<div>Short.</div></div>", f"{LONG}\nShort."),
     ("<nav>Home</nav><article><a>Only a link</a></article>", "Only a link"),
     ("no markup", "no markup"), ("", ""), (None, ""), ("<p></p><br>", ""), ("<nav>Home", ""), ("a < b > c", "a < b > c"),
 ]
