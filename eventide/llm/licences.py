@@ -3,16 +3,25 @@
 Case, punctuation, white space, copyright lines and spelling variants don't change what a
 licence says. Every text is brought to one canonical form, and its digest is looked up
 among the digests of known licences. It is looked up as a whole, by paragraph, and by
-line, so that a notice inside a longer document is found as well.
+line, so that a notice inside a longer document is found as well. A long licence text is also
+looked up wherever its opening words stand, however it is cut into lines and paragraphs.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.work import texts_of
 
+TEXTS = Path(__file__).parent / "licence_texts"  # complete texts, named by their SPDX identifier
+LONG_TEXT = 400  # characters from which a licence text is looked up anywhere
+OPENING = 40
+
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(copyright\b|©|\(c\)\s)[^\n]*$"
 
 # Spellings that licence matching treats as equal: pattern, canonical form.
@@ -133,29 +142,59 @@ def _joined(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda x: x != ""), " ")
 
 
+def complete_texts() -> Iterator[tuple[str, str]]:
+    """Complete licence texts, also without their title and appendix, as stored and with a line for each paragraph."""
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms = re.search(r"^ *(?:Preamble|TERMS AND CONDITIONS FOR).*END OF TERMS AND CONDITIONS", text, re.M | re.S)
+        for part in [text, *([terms[0]] if terms else [])]:
+            yield path.stem, part
+            yield path.stem, "\n\n".join(" ".join(x.split()) for x in re.split(r"\n\s*\n", part))
+
+
 def known_licences(spark: SparkSession, licences=None) -> DataFrame:
-    """Digests of known licences: ``licence, n_chars, digest``."""
-    rows = spark.createDataFrame(licences or KNOWN_LICENCES, "licence string, text string")
+    """Digests of known licences: ``licence, n_chars, opening, digest``."""
+    rows = spark.createDataFrame(licences or [*KNOWN_LICENCES, *complete_texts()], "licence string, text string")
     canonical = rows.select("licence", _joined(canonical_lines(F.col("text"))).alias("text"))
     return canonical.select(
-        "licence", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("digest")
+        "licence", F.length("text").alias("n_chars"), F.substring("text", 1, OPENING).alias("opening"), F.sha2("text", 256).alias("digest")
     ).distinct()
 
 
+def _passages(text: Column, texts: list[tuple[str, int]]) -> Column:
+    """Passages of ``text`` that begin like a long licence text and are as long; ``texts`` has openings and lengths."""
+    if not texts:
+        return F.array().cast("array<string>")
+
+    def passages(known: Column) -> Column:
+        opening, n = known["opening"], known["n_chars"]
+        pieces = F.split(text, F.concat(F.lit("(?<![^ ])"), opening))
+        # The pieces that n characters can reach into.
+        rest = lambda i: F.concat(opening, F.call_function("array_join", F.slice(pieces, i, F.floor(n / OPENING).cast("int") + 1), opening))
+        rests = F.when(F.size(pieces) > 1, F.transform(F.sequence(F.lit(2), F.size(pieces)), rest)).otherwise(F.array().cast("array<string>"))
+        ended = F.filter(rests, lambda x: F.substring(x, n + 1, F.lit(1)).isin("", " "))
+        return F.transform(ended, lambda x: F.substring(x, F.lit(1), n))
+
+    known = F.array(*[F.struct(F.lit(o).alias("opening"), F.lit(n).alias("n_chars")) for o, n in texts])
+    return F.flatten(F.transform(F.filter(known, lambda k: F.contains(text, k["opening"])), passages))
+
+
 def find_licences(
     docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``licences`` and ``scopes``, two sorted arrays.
 
     ``scopes`` says where the licence texts stood: ``text`` (the whole document is one),
-    ``paragraph`` or ``line``. Null, empty and licence-free texts have empty arrays. ``known``
+    ``paragraph`` (one or several) or ``line``. Null, empty and licence-free texts have empty arrays. ``known``
     comes from :func:`known_licences`. Rows without an id are left out, other columns of
     ``docs`` are ignored.
     """
     texts = texts_of(docs, id_col, text_col)
     ids = texts.select("doc_id")
     lines = texts.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    whole = F.array(_joined(F.col("lines")))
+    lines = lines.withColumn("whole", _joined(F.col("lines")))
+    sizes = known.select("opening", "n_chars").distinct().collect()
+    long_texts = sorted((r["opening"], r["n_chars"]) for r in sizes if r["n_chars"] >= LONG_TEXT)
     paragraphs = F.transform(
         F.split(F.array_join("lines", "\n"), "\n\n+"), lambda x: F.trim(F.translate(x, "\n", " "))
     )
@@ -163,17 +202,17 @@ def find_licences(
         "doc_id",
         F.explode(
             F.array(
-                F.struct(F.lit("text").alias("scope"), whole.alias("parts")),
+                F.struct(F.lit("text").alias("scope"), F.array("whole").alias("parts")),
                 F.struct(F.lit("paragraph").alias("scope"), paragraphs.alias("parts")),
+                F.struct(F.lit("paragraph").alias("scope"), _passages(F.col("whole"), long_texts).alias("parts")),
                 F.struct(F.lit("line").alias("scope"), F.col("lines").alias("parts")),
             )
         ).alias("s"),
     )
-    # Equal texts have equal lengths, so a part longer than every known licence needs no digest.
-    bounds = known.agg(F.min("n_chars"), F.max("n_chars")).first()
+    # Equal texts have equal lengths, so a part of any other length needs no digest.
     part = (
         parts.select("doc_id", "s.scope", F.explode("s.parts").alias("part"))
-        .where(F.length("part").between(bounds[0] or 1, bounds[1] or 0))
+        .where(F.length("part").isin(sorted({r["n_chars"] for r in sizes})))
         .select("doc_id", "scope", F.sha2("part", 256).alias("digest"))
     )
     hits = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.llm import jobs
 from eventide.llm.decontaminate import GAP, MATCH, MISMATCH, alignment_score, find_leaks
 from eventide.llm.language_id import identify, train
-from eventide.llm.licences import KNOWN_LICENCES, find_licences, known_licences
+from eventide.llm.licences import KNOWN_LICENCES, TEXTS, find_licences, known_licences
 from eventide.llm.main_text import extract_main_text, main_text
 from tests.llm.conftest import frame, words
 
@@ -105,6 +105,21 @@ def test_licences(spark, odd_docs, odd_rows, no_docs):
     assert find_licences(no_docs, known).count() == 0
 
 
+def test_complete_licences_in_longer_documents(spark):
+    mit = next(t for i, t in KNOWN_LICENCES if i == "MIT").replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    assert mit.count("\n\n") == 2
+    stored = {path.stem: path.read_text() for path in TEXTS.glob("*.txt")}
+    rows = [
+        (1, f"About this\n\nMIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}\n\nMore."), (2, mit[:-20]), (3, stored["GPL-3.0-only"][:20_000]),
+        (4, f"{mit[:300]}\n\n{mit} {mit}"), (5, "Intro\n" + stored["Apache-2.0"].split("APPENDIX")[0] + "Outro"),
+    ]
+    names = dict(enumerate(sorted(stored), 10))
+    rows += [(i, stored[name]) for i, name in names.items()]
+    found = {r["doc_id"]: r["licences"] for r in find_licences(frame(spark, rows), known_licences(spark)).collect()}
+    assert {i: found[i] for i in range(1, 6)} == {1: ["MIT"], 2: [], 3: [], 4: ["MIT"], 5: ["Apache-2.0"]}
+    assert all(name in found[i] for i, name in names.items())
+
+
 LONG = "A sentence of the article that is long enough to stand out from what surrounds it."
 AD = '<div class="ad">Buy now</div>'
 PAGES = [
