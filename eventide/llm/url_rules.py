@@ -39,13 +39,11 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.rlike(r"=\d*$")))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_urls: int = 20
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = 20, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that go with unwanted URLs: ``rule_id, tokens, confidence, support``.
 
     ``labelled`` has ``tokens`` and a boolean ``unwanted``; rows where either is null are not
-    used. A rule holds for the share ``min_support`` of them and for ``min_urls`` at least.
+    used. A rule holds for ``min_urls`` of them at least, however many there are.
     """
     baskets = labelled.where("tokens is not null and unwanted is not null").select(
         F.concat("tokens", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")
@@ -53,7 +51,7 @@ def mine_rules(
     n = baskets.count()
     if n < min_urls:
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
-    support = max(min_support, min_urls / n)
+    support = (min_urls - 0.5) / n  # rounded up to whole URLs
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.array_contains("consequent", UNWANTED))
     return found.select(
@@ -107,7 +105,7 @@ def judge_urls(
     policy: list[tuple[str, str, str]],
     id_col: str = "page_id",
     url_col: str = "url",
-    min_support: float = 0.002,
+    min_urls: int = 20,
     min_confidence: float = 0.6,
 ) -> DataFrame:
     """Verdict on every page's URL: ``page_id, host, path, rule, verdict, confidence``.
@@ -121,7 +119,7 @@ def judge_urls(
     parsed = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     known = labels.select(F.col(id_col).alias("page_id"), "unwanted")
-    rules = mine_rules(parsed.join(known, "page_id"), min_support, min_confidence)
+    rules = mine_rules(parsed.join(known, "page_id"), min_urls, min_confidence)
     mined = match_rules(parsed, rules, "page_id")
     judged = parsed.join(mined, "page_id", "left").withColumn(
         "fit", policy_rule(F.col("host"), F.col("path"), policy)

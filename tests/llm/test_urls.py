@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from eventide.llm.jobs import URL_POLICY
 from eventide.llm.url_rules import judge_urls
 
@@ -39,6 +41,14 @@ def test_verdicts(spark):
     assert {got[i][3] for i in got if i and i >= 2000} == {"allow"}
 
 
+def test_small_host_among_many_urls(spark):
+    url = F.when(F.col("id") < 20, F.concat(F.lit("http://casino.example.com/"), "id")).otherwise(F.concat(F.lit("http://h"), F.col("id") % 500, F.lit(".example.com/"), "id"))
+    pages = spark.range(15_000).select(F.col("id").alias("page_id"), url.alias("url"))
+    labels = pages.select("page_id", (F.col("page_id") < 20).alias("unwanted"))
+    blocked = judge_urls(pages, labels, []).where("verdict = 'block'")
+    assert sorted(r["page_id"] for r in blocked.collect()) == list(range(20))
+
+
 def test_no_labels_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://example.com/x")], "page_id bigint, url string")
     labels = spark.createDataFrame([], "page_id bigint, unwanted boolean")
