@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.slots import SLOTS, in_slots, used_slots
+from eventide.llm.slots import KeyFilter
 from eventide.llm.words import NO_WORD, run_hashes, text_blocks, word_bounds, word_hashes
 from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
@@ -41,18 +41,6 @@ def _runs_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield first, data, begin, end, first_word, runs
 
 
-def _both_slots(run: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    low, high = (run & np.uint64(SLOTS - 1)).astype(np.int64), (run >> np.uint64(32) & np.uint64(SLOTS - 1)).astype(np.int64)
-    return in_slots(bits, low) & in_slots(bits, high) & (run != 0)
-
-
-def _slots_of(runs: DataFrame) -> np.ndarray:
-    """Filter with two slots for each run, so that few other runs pass."""
-    mask = F.lit(SLOTS - 1).cast("bigint")
-    slots = F.array(F.col("run").bitwiseAND(mask), F.shiftrightunsigned("run", 32).bitwiseAND(mask))
-    return used_slots(runs.select(F.explode(slots.cast("array<int>")).alias("slot")))
-
-
 def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, _, _, first_word, runs in _runs_of(batch.column(1)):
@@ -61,14 +49,14 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x[runs != 0]) for x in rows], ["item_id", "position", "run"])
 
 
-def _passages(bits: np.ndarray, reach: int):
+def _passages(seeds: KeyFilter, reach: int):
     """Stretches of text around seeds; seeds closer than ``reach`` words share one."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), []
             for first, data, begin, end, first_word, runs in _runs_of(batch.column(1)):
-                at = np.flatnonzero(_both_slots(runs, bits))
+                at = np.flatnonzero(seeds.may_hold(runs) & (runs != 0))
                 if not len(at):
                     continue
                 doc = np.searchsorted(first_word, at, side="right") - 1
@@ -140,7 +128,7 @@ def find_leaks(
 
     seeds = saved(runs.select("item_id", "run").distinct(), "seeds")
     passages = saved(
-        texts.mapInArrow(_passages(_slots_of(seeds), reach), "doc_id bigint, position int, passage string, runs array<bigint>"), "passages"
+        texts.mapInArrow(_passages(KeyFilter(seeds.select("run")), reach), "doc_id bigint, position int, passage string, runs array<bigint>"), "passages"
     )
     pairs = saved(
         passages.select("doc_id", "position", F.explode("runs").alias("run")).join(seeds, "run").select("doc_id", "position", "item_id").distinct(),

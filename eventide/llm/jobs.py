@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontaminate, exact_dedup, language_id, licences, line_dedup, main_text, near_dedup, packing, token_shards, url_rules
+from eventide.llm import (
+    collocations, decontaminate, exact_dedup, jaccard_join, language_id, licences, line_dedup, main_text, near_dedup, packing,
+    term_audit, token_shards, url_rules,
+)
 from eventide.llm.tokens import default_tokenizer
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
@@ -58,7 +61,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages", "page_id BIGINT, url STRING")
     labels = read_table(spark, tables, "labels", "doc_id BIGINT, quality INT, toxic INT")
     shown = pages.select(
-        "page_id", F.regexp_extract(url_rules.url_path(F.col("url")), r"/(\d{1,18})\b", 1).cast("long").alias("doc_id")
+        "page_id", F.regexp_extract(url_rules.url_path(F.col("url")), r"/(\d{1,18})\b", 1).try_cast("long").alias("doc_id")
     )
     unwanted = shown.join(labels, "doc_id").select(
         "page_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
@@ -94,3 +97,18 @@ def training_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token shards in a shuffled training order; one row a sequence."""
     folder = new_work_dir(spark, "token-shards")
     return token_shards.materialise(_documents(spark, tables), default_tokenizer(), folder)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of documents that share nearly all runs of three words."""
+    return jaccard_join.similar_sets(_documents(spark, tables)).select("doc_id", "n_shingles", "component_id")
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which."""
+    return term_audit.audit_sources(read_table(spark, tables, "documents", "text STRING, lang STRING, source STRING"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The leading collocations of each language."""
+    return collocations.find_collocations(read_table(spark, tables, "documents", "text STRING, lang STRING"))

@@ -4,13 +4,6 @@ A document is the set of its runs of five words. Each of some 300 universal hash
 gives the set's minimum; documents that agree on all rows of a band share a bucket. The
 bands are chosen so that a pair at the threshold shares no bucket with a probability of
 ``MISSED``.
-
-No bucket is expanded into all its pairs. Documents with equal sets are joined first and
-stand for each other. In every bucket one document is the hub, and the others are compared
-with it; since hubs differ between the bands, a large group of near copies soon hangs
-together. What remains are pairs that share a bucket and are not yet connected. Most are ruled
-out where they meet by a parity sketch: the bits in which two sketches differ never
-outnumber the shingles in which the sets differ. The rest are compared in a second pass.
 """
 
 from __future__ import annotations
@@ -23,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import components
-from eventide.llm.slots import in_slots, slot, used_slots
-from eventide.llm.words import mix, run_hashes, text_blocks, word_bounds, word_hashes
+from eventide.llm.set_links import groups_from_buckets, parity_sketch, set_digest, shingle_sets
+from eventide.llm.words import mix
 from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
@@ -34,33 +26,12 @@ MISSED = 3e-6
 SIGNATURE = 128  # minima kept for the estimate, one byte of each
 # Five standard deviations below the estimate of a pair at the threshold.
 ESTIMATE_MARGIN = 5 / np.sqrt(SIGNATURE)
-
-SKETCH_WORDS = 32  # 64-bit words of a parity sketch
-
 _rng = np.random.default_rng(85)
 _MOST_FUNCTIONS = 4096
 _A = _rng.integers(0, 2**32, _MOST_FUNCTIONS, dtype=np.uint32) | np.uint32(1)
 _B = _rng.integers(0, 2**32, _MOST_FUNCTIONS, dtype=np.uint32)
 _ROW_FACTORS = _rng.integers(0, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-FEATURES = "doc_id bigint, n_shingles int, digest binary, signature binary, bands array<bigint>, sketch array<bigint>"
-
-
-def shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Blocks of texts: number of the first text and each text's distinct shingles as sorted hashes.
-
-    A text with fewer than five words has one shingle, all its words; one without words has none.
-    """
-    for first, data, offsets in text_blocks(column):
-        begin, end, first_word = word_bounds(data, offsets)
-        words = word_hashes(data, begin, end)
-        runs = run_hashes(words, RUN)
-        sets = []
-        for a, z in zip(first_word[:-1], first_word[1:]):
-            if z - a >= RUN:
-                sets.append(np.unique(runs[a : z - RUN + 1]))
-            else:
-                sets.append(mix(run_hashes(words[a:z], z - a) + np.uint64(z - a)) if z > a else words[:0])
-        yield first, sets
+FEATURES = "doc_id bigint, n_shingles int, digest binary, signature binary, buckets array<bigint>, sketch array<bigint>"
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -85,37 +56,31 @@ def _minima(sets: list[np.ndarray], functions: int) -> np.ndarray:
     return out.T
 
 
-def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each residue class of the hashes: whether the set has an odd number in it."""
-    odd = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def _features(n_bands: int, n_rows: int):
     """Everything that is kept of a text's shingle set."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, sets in shingle_sets(batch.column(1)):
+            for first, sets in shingle_sets(batch.column(1), RUN):
                 n, full = len(sets), [i for i, s in enumerate(sets) if len(s)]
                 digests, signatures, bands, sketches = ([None] * n for _ in range(4))
                 if full:
-                    minima = _minima([sets[i] for i in full], n_bands * n_rows)
-                    banded = minima.reshape(len(full), n_bands, n_rows) * _ROW_FACTORS[:n_rows]
+                    minima = _minima([sets[i] for i in full], max(n_bands * n_rows, SIGNATURE))
+                    banded = minima[:, : n_bands * n_rows].reshape(len(full), n_bands, n_rows) * _ROW_FACTORS[:n_rows]
                     keys = mix(banded.sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
                     short = (minima[:, :SIGNATURE] & np.uint32(255)).astype(np.uint8)
                     for i, signature, key in zip(full, short, keys):
                         s = sets[i]
-                        digests[i] = np.array([s.sum(dtype=np.uint64), mix(s ^ _ROW_FACTORS[0]).sum(dtype=np.uint64)]).tobytes()
-                        signatures[i], bands[i], sketches[i] = signature.tobytes(), key, _parity_sketch(s)
+                        digests[i] = set_digest(s)
+                        signatures[i], bands[i], sketches[i] = signature.tobytes(), key, parity_sketch(s)
                 numbers = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids[first : first + n], pa.array([len(s) for s in sets], pa.int32()), pa.array(digests, pa.binary()),
                         pa.array(signatures, pa.binary()), pa.array(bands, numbers), pa.array(sketches, numbers),
                     ],
-                    ["doc_id", "n_shingles", "digest", "signature", "bands", "sketch"],
+                    ["doc_id", "n_shingles", "digest", "signature", "buckets", "sketch"],
                 )
 
     return features
@@ -131,49 +96,6 @@ def _estimated(least: float):
     return keep
 
 
-def _chosen_sets(bits: np.ndarray):
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = batch.filter(pa.array(in_slots(bits, batch.column(2).to_numpy())))
-            for first, sets in shingle_sets(chosen.column(1)) if chosen.num_rows else ():
-                yield pa.RecordBatch.from_arrays(
-                    [chosen.column(0)[first : first + len(sets)], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "shingles"],
-                )
-
-    return sets_of
-
-
-def _of_similar_size(percent: int):
-    return (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (F.col("a") != F.col("b"))
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, features: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    side = features.select("doc_id", "signature")
-    likely = saved(
-        pairs.join(side.toDF("a", "a_signature"), "a")
-        .join(side.toDF("b", "b_signature"), "b")
-        .select("a", "b", "a_signature", "b_signature")
-        .mapInArrow(_estimated(percent / 100 - ESTIMATE_MARGIN * np.sqrt(percent / 100 * (1 - percent / 100))), "a bigint, b bigint"),
-        "likely-pairs",
-    )
-    # Texts are read again rather than shuffled; only those in some pair leave their task.
-    bits = used_slots(likely.select(F.explode(F.array("a", "b")).alias("id")).select(slot(F.col("id")).alias("slot")))
-    sets = saved(
-        texts.select("doc_id", "text", slot(F.col("doc_id")).alias("slot")).mapInArrow(_chosen_sets(bits), "doc_id bigint, shingles array<bigint>"),
-        "shingle-sets",
-    )
-    both = likely.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return saved(both.where(100 * common >= percent * union).select("a", "b"), "confirmed-links")
-
-
 def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -184,65 +106,15 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     texts = texts_of(docs, id_col, text_col)
     features = saved(texts.mapInArrow(_features(*banding(percent)), FEATURES), "shingle-features")
+    signatures = features.select("doc_id", "signature")
+    share = percent / 100
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(signatures.toDF("a", "a_signature"), "a").join(signatures.toDF("b", "b_signature"), "b")
+        least = share - ESTIMATE_MARGIN * np.sqrt(share * (1 - share))
+        return both.select("a", "b", "a_signature", "b_signature").mapInArrow(_estimated(least), "a bigint, b bigint")
 
-    # Documents with equal sets: the first stands for all.
-    equal = saved(
-        features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
-        "equal-sets",
-    )
-    single = features.where("n_shingles > 0").join(equal, "digest", "left").where("first_id is null or first_id = doc_id")
-    members = single.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    order = F.xxhash64("doc_id", F.pmod("bucket", F.lit(4)))
-    hubs = saved(
-        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(order.alias("o"), "doc_id", "n")).alias("hub")).where("size > 1"),
-        "bucket-hubs",
-    )
-    shared = saved(members.join(hubs, "bucket").select("bucket", "size", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-buckets")
-    first = shared.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("hub").alias("b"), F.col("hub_n").alias("b_n"))
-    tried = saved(_distinct_pairs(first.where(_of_similar_size(percent))), "hub-pairs")
-    links = _confirmed(tried, texts, features, percent)
-    groups = saved(components(links), "components")
-
-    open_pairs = _unconnected_pairs(shared.where("size > 2"), groups, features.select("doc_id", "sketch"), percent)
-    more = saved(open_pairs.join(tried, ["a", "b"], "left_anti"), "unconnected-pairs")
-    if not more.isEmpty():
-        found = _confirmed(more, texts, features, percent)
-        if not found.isEmpty():
-            groups = saved(components(links.union(found)), "components")
-
-    # One row for every set that more than one document has or that is linked.
-    named = features.select("digest", F.col("doc_id").alias("node")).join(groups, "node").select("digest", "component")
-    moved = saved(
-        named.union(equal.select("digest", F.col("first_id").alias("component"))).groupBy("digest").agg(F.min("component").alias("component")),
-        "set-components",
-    )
-    component = F.coalesce("component", "doc_id")
-    return features.select("doc_id", "n_shingles", "digest").join(moved, "digest", "left").select(
-        "doc_id", F.col("n_shingles").cast("bigint").alias("n_shingles"), component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
-
-
-def _unconnected_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that no chain of links joins yet and that may be similar enough."""
-    placed = shared.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
-        "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("hub")).alias("is_hub")
-    )
-    mixed = saved(
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("is_hub"), F.col("component"))).alias("main"))
-        .where("low != high").select("bucket", "main"),
-        "mixed-buckets",
-    )
-    rows = saved(placed.join(mixed, "bucket").join(sketches, "doc_id"), "mixed-members")
-    # Members of the hub's component are compared with the others only.
-    sides = []
-    for side, members in (("a", rows.where("component != main")), ("b", rows)):
-        sides.append(members.select("bucket", F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", "component", "sketch")]))
-    differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    # Sets with a given share of their union in common differ in this many shingles at most.
-    may_match = differing * (100 + percent) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
-    fits = _of_similar_size(percent) & (F.col("a_component") != F.col("b_component")) & may_match
-    return _distinct_pairs(sides[0].join(sides[1], "bucket").where(fits))
+    return groups_from_buckets(features, likely, texts, percent, RUN)
 
 
 ship_with_tasks(__name__)

@@ -1,38 +1,47 @@
-"""A filter of fixed size that tells tasks which rows can have a partner in another table."""
+"""A filter that tells tasks which rows can have a partner in another table."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.shipping import ship_with_tasks
 
-SLOTS = 1 << 22  # half a megabyte, whatever the size of the table
-
-
-def slot(key: Column) -> Column:
-    """The slot of a key, the same for equal keys."""
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
-
-
-def used_slots(slots: DataFrame) -> np.ndarray:
-    """Bits of the slots in the first column of ``slots``; at most ``SLOTS / 64`` rows reach the driver."""
-    s = F.col(slots.columns[0])
-    words = (
-        slots.groupBy(F.shiftright(s, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, `{slots.columns[0]}` & 63)")).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros(SLOTS // 64, dtype=np.uint64)
-    for w in words:
-        bits[w["word"]] = np.uint64(w["bits"] & 0xFFFFFFFFFFFFFFFF)
-    return bits
-
-
-def in_slots(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Whether each slot is used. A slot may be shared, so this only rules keys out."""
-    return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) != 0
+SLOTS_PER_KEY = 16
+LEAST, MOST = 1 << 15, 1 << 30  # slots; the filter reaches every task and stays below 128 megabytes
+
+
+class KeyFilter:
+    """Marked slots of 64-bit hashes, two for each key.
+
+    It holds every key it was made of and about one in seventy others. Its size follows the number
+    of keys; beyond 67 million keys more of the others pass, so whoever uses it must still check.
+    """
+
+    def __init__(self, hashes: DataFrame) -> None:
+        """``hashes`` has one column of hashes and should be a stored table, since it is read twice."""
+        self.slots = min(max(LEAST, 1 << (SLOTS_PER_KEY * hashes.count()).bit_length()), MOST)
+        key, mask = F.col(hashes.columns[0]), F.lit(self.slots - 1).cast("bigint")
+        both = F.array(key.bitwiseAND(mask), F.shiftrightunsigned(key, 32).bitwiseAND(mask))
+        slot = F.col("slot") + 1  # the bitmap functions count from 1
+        marked = (
+            hashes.where(key.isNotNull()).select(F.explode(both).alias("slot"))
+            .groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        )
+        self.bits = np.zeros(self.slots // 8, dtype=np.uint8)
+        for r in marked.toLocalIterator():
+            part = np.frombuffer(r["bits"], dtype=np.uint8)
+            self.bits[(r["part"] - 1) * len(part) :][: len(part)] = part
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be that of a key."""
+        hashes = hashes.view(np.uint64)
+        found = np.ones(len(hashes), dtype=bool)
+        for bits in (hashes, hashes >> np.uint64(32)):
+            slot = (bits & np.uint64(self.slots - 1)).astype(np.int64)
+            found &= (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 != 0
+        return found
 
 
 ship_with_tasks(__name__)

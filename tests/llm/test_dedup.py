@@ -7,10 +7,13 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
 from eventide.llm.exact_dedup import chunks, copy_groups
+from eventide.llm.jaccard_join import SizeBands, similar_sets
 from eventide.llm.line_dedup import drop_repeated_lines
 from eventide.llm.near_dedup import near_copy_groups
 from tests.llm.conftest import frame, words
@@ -64,34 +67,52 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-def shingles(text):
+def shingles(text, run):
     w = [x.translate(ASCII_LOWER) for x in (text or "").replace("\t", " ").replace("\n", " ").split(" ") if x]
-    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
+    return {tuple(w[i : i + run]) for i in range(len(w) - run + 1)} or ({tuple(w)} if w else set())
 
 
-def test_near_copy_groups(spark, odd_rows):
+@pytest.mark.parametrize(
+    ("groups_of", "percent", "run"), [(near_copy_groups, 85, 5), (near_copy_groups, 50, 5), (similar_sets, 90, 3), (similar_sets, 75, 3)]
+)
+def test_groups_of_similar_sets(spark, odd_rows, groups_of, percent, run):
     rng = random.Random(2)
     rows = [r for r in odd_rows if r[0] is not None]
     for group in range(12):
-        base = words(rng, rng.choice([4, 30, 120, 400])).split()
+        base = words(rng, rng.choice([4, 12, 30, 120, 400])).split()
         for k in range(rng.choice([2, 5, 15])):
             edited = list(base)
             for _ in range(rng.randrange(1 + len(base) // 30)):
                 edited[rng.randrange(len(base))] = f"new{rng.randrange(999)}"
             rows.append((100 + 20 * group + k, " ".join(edited).upper() if k == 1 else "  ".join(edited)))
     rng.shuffle(rows)
-    sets = {i: shingles(t) for i, t in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    sets = {i: shingles(t, run) for i, t in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert links
     want = components_of(sets, links)
-    got = near_copy_groups(frame(spark, rows)).collect()
+    got = groups_of(frame(spark, rows), percent=percent).collect()
     assert len(got) == len(rows)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
         i: (len(s), want[i], want[i] == i) for i, s in sets.items()
     }
 
 
-def test_near_copy_groups_of_nothing(no_docs):
+def test_groups_of_nothing(no_docs):
     assert near_copy_groups(no_docs).count() == 0
+    assert similar_sets(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("percent", [75, 90, 97])
+def test_sets_at_the_threshold_share_a_bucket(percent):
+    rng = np.random.default_rng(5)
+    bands = SizeBands(percent, 10**6)
+    for size in [*range(2, 60), 200, 777, 5000] * 3:
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
+        for dropped in range(size // 2):  # as many runs dropped and added as the threshold allows
+            for added in (0, dropped):
+                if (size - dropped) * 100 >= percent * (size + added) > (size - dropped - 1) * 100:
+                    b = np.unique(np.r_[rng.permutation(a)[dropped:], rng.integers(0, 2**63, added, dtype=np.uint64)])
+                    assert np.intersect1d(bands.buckets(a), bands.buckets(b)).size or not dropped
 
 
 def test_drop_repeated_lines(spark, no_docs):
