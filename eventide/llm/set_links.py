@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,19 @@ def _chosen_sets(ids: KeyFilter, run: int):
     return sets_of
 
 
+def _shared_members(hubs: KeyFilter):
+    """One row for each bucket of a document that another document may share."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = batch.column(2).flatten()
+            shared = pa.array(hubs.may_hold(buckets.to_numpy()))
+            rows = batch.select([0, 1]).take(pc.list_parent_indices(batch.column(2)).filter(shared))
+            yield pa.RecordBatch.from_arrays([*rows.columns, buckets.filter(shared)], ["doc_id", "n", "bucket"])
+
+    return members
+
+
 def _of_similar_size(percent: int) -> Column:
     return (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (F.col("a") != F.col("b"))
 
@@ -122,7 +136,9 @@ def groups_from_buckets(
         members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(order.alias("o"), "doc_id", "n")).alias("hub")).where("size > 1"),
         "bucket-hubs",
     )
-    shared = saved(members.join(hubs, "bucket").select("bucket", "size", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-buckets")
+    # Most buckets have one document; their rows need not be shuffled again.
+    several = single.select("doc_id", "n_shingles", "buckets").mapInArrow(_shared_members(KeyFilter(hubs.select("bucket"))), "doc_id bigint, n int, bucket bigint")
+    shared = saved(several.join(hubs, "bucket").select("bucket", "size", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-buckets")
     first = shared.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("hub").alias("b"), F.col("hub_n").alias("b_n"))
     tried = saved(_distinct_pairs(first.where(_of_similar_size(percent))), "hub-pairs")
     links = _confirmed(tried, likely, texts, percent, run)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from eventide.shipping import ship_with_tasks
 
 SLOTS_PER_KEY = 16
-LEAST, MOST = 1 << 15, 1 << 30  # slots; the filter reaches every task and stays below 128 megabytes
+LEAST, MOST = 1 << 15, 1 << 29  # slots; the filter reaches every task and has 64 megabytes at most
 
 
 class KeyFilter:
     """Marked slots of 64-bit hashes, two for each key.
 
     It holds every key it was made of and about one in seventy others. Its size follows the number
-    of keys; beyond 67 million keys more of the others pass, so whoever uses it must still check.
+    of keys; beyond 33 million keys more of the others pass, so whoever uses it must still check.
     """
 
     def __init__(self, hashes: DataFrame) -> None:
