@@ -10,7 +10,6 @@ part, in which all its attempts end. A pattern without a bound keeps a key in on
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,10 +23,25 @@ from eventide.shipping import ship_with_tasks
 NEXT, LATER = "next", "later"
 
 
+class Unknown:
+    """A null in a condition: no comparison with it holds, and what is computed from it is unknown too."""
+
+    def _no(self, *_) -> bool:
+        return False
+
+    def _unknown(self, *_) -> Unknown:
+        return self
+
+    __eq__ = __ne__ = __lt__ = __le__ = __gt__ = __ge__ = __bool__ = __contains__ = _no
+    __add__ = __radd__ = __sub__ = __rsub__ = __mul__ = __rmul__ = __truediv__ = __rtruediv__ = __neg__ = __abs__ = _unknown
+    __hash__ = None
+
+
 @dataclass(frozen=True)
 class Stage:
     """``condition(event, earlier)`` decides on an event, given as a dict, and the attempt's
-    earlier events. A null number is NaN there, so that no comparison with it holds."""
+    earlier events. As in SQL, a comparison with a null doesn't hold, ``!=`` included; don't
+    turn one round with ``not``."""
 
     condition: Callable[[dict, list[dict]], bool]
     take: str = LATER
@@ -90,13 +104,12 @@ def match_staged(events: DataFrame, spec: EventOrder, patterns: Sequence[StagedP
     patterns, time_col, id_col = list(patterns), spec.time_col, spec.id_col
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, attempts = None, None
+        current, attempts, unknown = None, None, Unknown()
         for batch in batches:
-            columns = {}
-            for name, column in zip(batch.schema.names, batch.columns):
-                values = column.to_pylist()
-                number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
-                columns[name] = [math.nan if v is None else v for v in values] if number and column.null_count else values
+            columns = {
+                name: [unknown if v is None else v for v in column.to_pylist()] if column.null_count and name not in group else column.to_pylist()
+                for name, column in zip(batch.schema.names, batch.columns)
+            }
             found = []
             for row in zip(*columns.values()):
                 event = dict(zip(columns, row))

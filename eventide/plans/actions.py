@@ -86,9 +86,8 @@ def alert_episodes(
 
     An episode goes on while the next alert comes at most ``quiet`` after the one before."""
     alerts = windowed_key_count(spark, data_dir, period).where(F.col("n") >= F.lit(threshold))
-    # A session ends where a gap reaches its length; one microsecond more keeps a gap of exactly ``quiet`` inside.
-    episode = F.session_window("ts", f"{quiet} 1 microsecond")
-    return alerts.groupBy(*ALERT_KEY, episode).agg(
+    # Sessions that touch are joined, so a gap of exactly ``quiet`` stays inside.
+    return alerts.groupBy(*ALERT_KEY, F.session_window("ts", quiet)).agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("alerts"), F.max("n").alias("peak")
     ).drop("session_window")
 

@@ -5,8 +5,8 @@ allowed), ``id`` generated when absent, ``create_at`` set when a row is written.
 Records breaking the contract are quarantined with their reason. Copies of a
 record share ``record_no``.
 
-Generated ids are negative and come from ``record_no``, so they never meet a given id
-and a replayed load recognises the records it has already written.
+Generated ids come from ``record_no`` and lie at the low end of the number range, where no
+sender's ids are, so a replayed load recognises the records it has already written.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from eventide.operators.conform import check_lengths
 from eventide.operators.dedup import one_per_key
 from eventide.session import new_work_dir
-from eventide.sinks.targets import SnapshotTarget, TableTarget
+from eventide.sinks.targets import KeyedTarget, TableTarget
 from eventide.sources.tables import read_table
 
 LIMITS = {"title": 100, "authors": 100}
 BOOK_COLS = ["id", "title", "authors", "year"]
 CATALOGUE_SCHEMA = "id BIGINT, title STRING, authors STRING, year INT, create_at TIMESTAMP, record_no BIGINT"
 QUARANTINE_SCHEMA = "record_no BIGINT, id BIGINT, reason STRING"
+LOWEST_ID = -(2**63)
 FEED_ROW_SCHEMA = "record_no BIGINT, id BIGINT, title STRING, authors STRING, year INT"
 
 
@@ -53,11 +54,9 @@ def _quarantine(spark: SparkSession, root: str, checked: DataFrame) -> TableTarg
 
 
 def _accepted_with_ids(checked: DataFrame, order: Sequence[str] = ("record_no",)) -> DataFrame:
-    """Accepted records; one without an id gets a negative id of its own from its ``record_no``.
-
-    Given ids are not negative, so no later delivery can bring a generated one, and a
-    record that is delivered again gets the same id again."""
-    generated = -(F.col("record_no") + 1)
+    """Accepted records; one without an id gets an id of its own from its ``record_no``,
+    the same whenever it is delivered."""
+    generated = F.lit(LOWEST_ID) + F.abs("record_no")
     accepted = checked.where("accepted").select("record_no", *BOOK_COLS, F.struct(*order).alias("place"))
     return accepted.withColumn("id", F.coalesce("id", generated))
 
@@ -66,31 +65,33 @@ def load_first_wins(
     spark: SparkSession, feed: DataFrame, root: str, retries: int = 5, order: Sequence[str] = ("record_no",)
 ) -> TableTarget:
     """Idempotent load: each id is inserted once, by its first accepted record in ``order``;
-    later records of an id change nothing. Loading again changes nothing."""
+    later records of an id change nothing. Loading again changes nothing.
+
+    Of all records with one number, in this load or earlier ones, the first to arrive counts."""
     target = TableTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
-    # Of the copies of a record the first to arrive counts.
+    seen = TableTarget(spark, f"{root}/records", "record_no BIGINT")
     record = F.struct(*[c for c in feed.columns if c != "record_no"])
-    checked = conform(feed.groupBy("record_no").agg(F.min_by(record, F.struct(*order)).alias("r")).select("record_no", "r.*"))
+    arrived = feed.groupBy("record_no").agg(F.min_by(record, F.struct(*order)).alias("r")).select("record_no", "r.*")
+    checked = conform(seen.new_rows(arrived, ["record_no"], "record_no"))
     _quarantine(spark, root, checked)
     first = _accepted_with_ids(checked, order).groupBy("id").agg(
         F.min_by(F.struct("record_no", "title", "authors", "year"), "place").alias("r")
     ).select("id", "r.*")
     rows = first.join(target.read().select("id"), on="id", how="left_anti")
     target.append(rows.withColumn("create_at", F.current_timestamp()), retries)
+    # Last, so that a load that fails before is done again in full.
+    seen.append(checked.select("record_no"), retries)
     return target
 
 
-def load_last_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> SnapshotTarget:
+def load_last_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> KeyedTarget:
     """Upsert: each id holds its accepted record with the highest ``record_no``; an
     older record never overwrites a newer one, so the result depends only on the
     set of records."""
-    target = SnapshotTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
+    target = KeyedTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA, ["id"], ["record_no"])
     checked = conform(one_per_key(feed, ["record_no"]))
     _quarantine(spark, root, checked)
-    row = F.struct("record_no", "title", "authors", "year", "create_at")
-    records = _accepted_with_ids(checked).drop("place").withColumn("create_at", F.current_timestamp())
-    newest = target.read().unionByName(records).groupBy("id").agg(F.max_by(row, F.col("record_no")).alias("r"))
-    target.replace(newest.select("id", "r.*"), retries)
+    target.merge(_accepted_with_ids(checked).drop("place").withColumn("create_at", F.current_timestamp()), retries)
     return target
 
 

@@ -30,22 +30,30 @@ def seq_bucket(bucket: int = SEQ_BUCKET):
     return F.floor(F.col("seq") / F.lit(bucket))
 
 
-def count_window_average(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
-    """Per key, in seq order, the integer average of each complete group of ``size``."""
-    stored = keyed_values(spark, data_dir).where("value is not null")
-    groups = count_windows(stored, ["key"], ["seq"], seq_bucket(), F.col("value"), size, ["key", "seq"])
+def average_windows(values: DataFrame, size: int = 2) -> DataFrame:
+    """Per key, in seq order, the integer average of each complete group of ``size``; nulls and copies left out."""
+    groups = count_windows(values.where("value is not null"), ["key"], ["seq"], seq_bucket(), F.col("value"), size, ["key", "seq"])
     return groups.select("key", "window_no", F.expr(f"total div {int(size)}").alias("avg"))
 
 
-def running_total_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key, in seq order, the running count and running sum after each record."""
-    stored = keyed_values(spark, data_dir).where("value is not null")
+def totals_so_far(values: DataFrame) -> DataFrame:
+    """Per key, in seq order, the running count and running sum after each record; nulls and copies left out."""
     ranked = running_totals(
-        stored, ["key"], ["seq"], seq_bucket(), {"running_sum": F.col("value")}, "running_count", ["key", "seq"]
+        values.where("value is not null"), ["key"], ["seq"], seq_bucket(), {"running_sum": F.col("value")}, "running_count", ["key", "seq"]
     )
     return ranked.select("key", "seq", "running_count", "running_sum")
 
 
+def count_window_average(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
+    """Averages of the stored values in groups of ``size``."""
+    return average_windows(keyed_values(spark, data_dir), size)
+
+
+def running_total_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of the stored values."""
+    return totals_so_far(keyed_values(spark, data_dir))
+
+
 def countdown_values(spark: SparkSession, data_dir: str, max_rounds: int = 1000) -> DataFrame:
     """Each value stepped by ``v - 1`` and fed back while positive, at most
     ``max_rounds`` steps: the exit value, rounds taken and whether it finished."""

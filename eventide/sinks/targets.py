@@ -5,8 +5,8 @@ its own folder and published by one rename, which is atomic on HDFS and local
 file systems, so a part is either fully visible or absent. The part's name
 records what it contains (a batch id), so the set of parts is also the ledger
 of what has been committed: a replayed batch finds its part and writes nothing.
-Versioned targets (for merges) publish whole snapshots the same way and readers
-take the newest.
+Keyed targets publish new versions of their hash buckets the same way and readers take
+the newest.
 """
 
 from __future__ import annotations
@@ -41,8 +41,18 @@ class TableTarget:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(p)) if s.isDirectory())
 
     def _publish(self, staged: str, final: str) -> bool:
+        """Make the staged folder the final one; false if there is one already, which stays as it is."""
+        if self._exists(final):
+            return False
         self._fs.mkdirs(self._Path(final).getParent())
-        return bool(self._fs.rename(self._Path(staged), self._Path(final)))
+        if not self._fs.rename(self._Path(staged), self._Path(final)):
+            return False
+        # Where another writer came first in between, its folder has taken this one in.
+        inside = self._Path(f"{final}/{staged.rsplit('/', 1)[1]}")
+        if not self._fs.exists(inside):
+            return True
+        self._fs.delete(inside, True)
+        return False
 
     def _stage(self, df: DataFrame) -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
@@ -136,27 +146,65 @@ class TableTarget:
         return [f.strip().split()[0] for f in self.schema.split(",")]
 
 
-class SnapshotTarget(TableTarget):
-    """A keyed table replaced as a whole on each merge; readers see the newest
-    published snapshot."""
+class KeyedTarget(TableTarget):
+    """A table with one row per key, the one that comes last in ``order``.
 
-    def read(self) -> DataFrame:
-        versions = [p for p in self.parts() if p.startswith("v")]
+    Keys lie in hash buckets, each with versions of its own. A merge writes new versions of the
+    buckets it touches and leaves the others alone; readers take the newest of each. Merging the
+    same rows again changes nothing, so a merge that failed halfway can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], order: list[str], buckets: int = 64):
+        """``buckets`` counts for a new table; one that exists keeps its number."""
+        super().__init__(spark, path, schema)
+        self.keys, self.order = keys, order
+        made = self._list(f"{self.path}/data")
+        self.buckets = int(made[0].split("-")[1]) if made else buckets
+        self._first_own: dict[str, str] = {}  # by bucket, the first version that this object wrote
+
+    def _folder(self) -> str:
+        return f"{self.path}/data/of-{self.buckets}"
+
+    def _newest(self) -> dict[str, str]:
+        """Newest version of every bucket in use."""
+        return {b: self._list(f"{self._folder()}/{b}")[-1] for b in self._list(self._folder())}
+
+    def _read(self, versions: dict[str, str]) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        newest = max(versions, key=lambda v: int(v[1:]))
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{newest}")
+        return self.spark.read.schema(self.schema).parquet(*[f"{self._folder()}/{b}/{v}" for b, v in versions.items()])
+
+    def read(self) -> DataFrame:
+        return self._read(self._newest())
 
-    def replace(self, df: DataFrame, retries: int = 5) -> None:
-        """Publish ``df`` as the next snapshot. The new snapshot is written from a
-        plan that may read the current one, so it is staged completely before the
-        rename makes it current."""
-        versions = [int(p[1:]) for p in self.parts() if p.startswith("v")]
-        nxt = (max(versions) + 1) if versions else 0
+    def merge(self, rows: DataFrame, retries: int = 5) -> None:
+        """Put ``rows`` in the table; a row replaces another of its key only if it comes later in order."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+        last = F.struct(*self.order)
+        others = [c for c in self.columns() if c not in self.keys]
+        rows = rows.select(*self.columns())
 
         def write() -> None:
-            staged = self._stage(df.select(*self.columns()))
-            if not self._publish(staged, f"{self.path}/data/v{nxt:012d}"):
-                raise RuntimeError("a concurrent writer published the same version")
+            touched = {f"b{r[0]:05d}" for r in rows.select(bucket).distinct().collect()}
+            newest = self._newest()
+            now = self._read({b: v for b, v in newest.items() if b in touched}).unionByName(rows)
+            merged = now.groupBy(*self.keys).agg(F.max_by(F.struct(*others), last).alias("r")).select(*self.keys, "r.*")
+            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            placed = merged.withColumn("bucket", F.format_string("b%05d", bucket))
+            placed.repartition("bucket").write.partitionBy("bucket").parquet(staged)
+            for b in sorted(touched):
+                version = int(newest[b][1:]) + 1 if b in newest else 0
+                if not self._publish(f"{staged}/bucket={b}", f"{self._folder()}/{b}/v{version:012d}"):
+                    raise RuntimeError(f"another writer has changed bucket {b}")
+                self._drop_old(b, f"v{version:012d}")
 
         with_retries(write, retries)
+
+    def _drop_old(self, bucket: str, version: str) -> None:
+        """Delete the version before the last one if this object wrote it; readers may still use the last."""
+        before = self._first_own.get(bucket)
+        if before is not None:
+            previous = f"v{int(version[1:]) - 2:012d}"
+            if previous >= before:
+                self._fs.delete(self._Path(f"{self._folder()}/{bucket}/{previous}"), True)
+        self._first_own.setdefault(bucket, version)

@@ -30,9 +30,10 @@ def book_exactly_once_stream(
     spark: SparkSession,
     feed: DataFrame,
     paths: StreamPaths,
+    trigger: dict | None = None,
     fail_after_publish: Callable[[int], bool] | None = None,
-) -> None:
-    """Run the load over the streaming ``feed`` until drained."""
+) -> StreamingQuery | None:
+    """Load the streaming ``feed``: what is available, or with a ``trigger`` until stopped."""
     target = TableTarget(spark, paths.output, ROWS)
     quarantine = TableTarget(spark, paths.quarantine, REJECTS)
     checked = check_lengths(feed, LIMITS)
@@ -50,7 +51,7 @@ def book_exactly_once_stream(
         finally:
             batch.unpersist()
 
-    run_job(checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), None)
+    return run_job(checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger)
 
 
 def read_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -1,70 +1,39 @@
 """The count-window average and running totals on a stream of keyed values.
 
-Per key, records are released in ``seq`` order once final (see
-``eventide.streaming.keyed``), averaged in groups of ``size`` with state
-(count, sum), and each average is appended once.
-"""
+Both need a key's records in ``seq`` order and run once the input is closed (see
+``eventide.streaming.keyed``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.keyed import count_window_step, running_total_step
-from eventide.streaming.control import StreamPaths, run_job, with_end_marker
-from eventide.streaming.keyed import keyed_process_stream, with_clock
+from eventide.plans.values import average_windows, totals_so_far
+from eventide.sinks.targets import TableTarget
+from eventide.streaming.control import StreamPaths
+from eventide.streaming.keyed import ordered_records_stream
 
 OUT_SCHEMA = "key LONG, window_no LONG, avg LONG"
+RUNNING_SCHEMA = "key LONG, seq LONG, running_count LONG, running_sum LONG"
 
 
 def count_window_average_stream(
-    spark: SparkSession,
-    values: DataFrame,
-    paths: StreamPaths,
-    size: int = 2,
-    max_disorder: int | None = None,
-    trigger: dict | None = None,
+    spark: SparkSession, values: DataFrame, paths: StreamPaths, size: int = 2, trigger: dict | None = None
 ) -> StreamingQuery | None:
-    """Run until the streaming ``values`` (key, seq, value) is drained; appends
-    (key, window_no, avg) rows to ``paths.output``."""
-    data = values.where(F.col("value").isNotNull()).withColumn("_marker_time", F.lit(None).cast("timestamp"))
-    src = with_clock(with_end_marker(spark, data, paths, "_marker_time"))
-    init, step = count_window_step(size)
-    out = keyed_process_stream(src, ["key"], "seq", ["key", "value"], init, step, OUT_SCHEMA, max_disorder)
-    writer = (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-    )
-    return run_job(writer, trigger)
+    """Average of every ``size`` records of a key in the streaming ``values`` (key, seq, value)."""
+    return ordered_records_stream(spark, values, paths, lambda rows: average_windows(rows, size), OUT_SCHEMA, trigger)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.schema(OUT_SCHEMA).parquet(paths.output)
-
-
-RUNNING_SCHEMA = "key LONG, seq LONG, running_count LONG, running_sum LONG"
+    return TableTarget(spark, paths.output, OUT_SCHEMA).read()
 
 
 def running_total_stream(
-    spark: SparkSession,
-    values: DataFrame,
-    paths: StreamPaths,
-    max_disorder: int | None = None,
-    trigger: dict | None = None,
+    spark: SparkSession, values: DataFrame, paths: StreamPaths, trigger: dict | None = None
 ) -> StreamingQuery | None:
-    """Running count and sum per key, in ``seq`` order, as a stream: one row per
-    record, appended once the record is final; rows with a null value skipped."""
-    data = values.where(F.col("value").isNotNull()).withColumn("_marker_time", F.lit(None).cast("timestamp"))
-    src = with_clock(with_end_marker(spark, data, paths, "_marker_time"))
-    init, step = running_total_step()
-    out = keyed_process_stream(src, ["key"], "seq", ["key", "seq", "value"], init, step, RUNNING_SCHEMA, max_disorder)
-    writer = (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-    )
-    return run_job(writer, trigger)
+    """Running count and sum per key, in ``seq`` order: one row per record, null values skipped."""
+    return ordered_records_stream(spark, values, paths, totals_so_far, RUNNING_SCHEMA, trigger)
 
 
 def read_running_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.schema(RUNNING_SCHEMA).parquet(paths.output)
+    return TableTarget(spark, paths.output, RUNNING_SCHEMA).read()

@@ -1,137 +1,81 @@
-"""Keyed step functions on a stream, in order, with checkpointed per-key state.
-
-Records of a key arrive out of order, so each key buffers records in its state
-and releases them in order once they are final. That is when the input is closed;
-a job that never closes its input can set ``max_disorder``, a bound that its feed
-keeps, and then a key's record is final once the key has seen one that many
-positions further on. Released
-records go through the user step; the step's state is kept between batches.
-Both buffer and step state live in Spark's state store and are checkpointed, so
-the result does not depend on micro-batch boundaries or restarts. Only where a bound
-is set can a record arrive too late; it is left out. Keys are
-grouped into hash shards, each shard one state entry, to pay Spark's per-call
-cost of Python state per shard rather than per key.
+"""Order-dependent work on a stream whose records arrive out of order.
+
+Where a feed sets no bound to its disorder, a record's place in its key's order is only known once
+the input is complete. Until then each micro-batch adds its own records to a table and
+nothing is held in memory or rewritten; when the input is closed, the batch operators run over
+all records, so a hot key is spread over tasks as it is there.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.operators.dedup import one_per_key
+from eventide.operators.keyed import State, Step, keyed_process
+from eventide.sinks.targets import TableTarget
+from eventide.streaming.control import EOI, StreamPaths, ledger_id, run_job, with_end_marker
 
-from eventide.shipping import ship_with_tasks
-from eventide.streaming.control import EOI
+_MARKER_TIME = "_marker_time"
 
-ship_with_tasks(__name__)
 
-STATE_SCHEMA = "keys STRING"
-DEFAULT_SHARDS = 512
-# Data rows carry clock 1 s and the watermark trails the clock by 1 s, so data is
-# never behind it; state waits for a watermark past 2 s, which only the
-# end-of-input marker brings.
-_DATA_CLOCK_S = 1
-_FLUSH_AT_MS = 2000
+def ordered_records_stream(
+    spark: SparkSession,
+    records: DataFrame,
+    paths: StreamPaths,
+    result: Callable[[DataFrame], DataFrame],
+    out_schema: str,
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
+    """Keep the streaming ``records`` as they arrive; once the input is closed, write ``result`` of all.
+
+    Close the input with ``close_input(spark, paths, "_marker_time")``. Records and result are written
+    once each, whatever the micro-batches and restarts.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.schema.fields)
+    kept = TableTarget(spark, f"{paths.root}/records", columns)
+    closed = TableTarget(spark, f"{paths.root}/closed", f"{_MARKER_TIME} TIMESTAMP")
+    output = TableTarget(spark, paths.output, out_schema)
+    marked = with_end_marker(spark, records.withColumn(_MARKER_TIME, F.lit(None).cast("timestamp")), paths, _MARKER_TIME)
+
+    def finish() -> None:
+        if closed.parts():
+            output.publish_once(result(kept.read()), "all")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = ledger_id(batch, batch_id)
+        kept.publish_once(batch.where(~F.col(EOI)).select(records.columns), name)
+        end = batch.where(EOI).select(_MARKER_TIME)
+        if not end.isEmpty():
+            closed.publish_once(end, name)
+            if trigger and "availableNow" not in trigger:
+                finish()
+
+    query = run_job(marked.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger)
+    if query is None:  # everything available has been read, also what came after the marker
+        finish()
+    return query
 
 
 def keyed_process_stream(
-    df: DataFrame,
+    spark: SparkSession,
+    records: DataFrame,
+    paths: StreamPaths,
     keys: Sequence[str],
-    position: str,
-    fields: Sequence[str],
-    init: Callable[[], dict],
-    step: Callable[[dict, dict], tuple[dict, list[tuple]]],
+    order_cols: Sequence[str],
+    init: Callable[[], State],
+    step: Step,
     out_schema: str,
-    max_disorder: int | None = None,
-    shards: int = DEFAULT_SHARDS,
-) -> DataFrame:
-    """``df`` is a streaming DataFrame with ``_end_of_input`` (see ``with_end_marker``)
-    and the watermarked ``_clock`` of ``with_clock``. Rows with equal (keys,
-    position) are copies. Returns the step's outputs, each emitted once (append
-    mode).
-
-    State is kept per hash shard of the keys (``shards`` must stay the same
-    across restarts from one checkpoint): one state entry holds the buffers and
-    step states of many keys, so Spark's per-call cost is paid per shard.
-    """
-    keys = list(keys)
-    fields = list(fields)
-    out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
-
-    def release(user: dict, items: list[tuple[int, dict]]) -> tuple[dict, list[tuple]]:
-        out: list[tuple] = []
-        for _, rec in sorted(items, key=lambda x: x[0]):
-            user, emitted = step(user, rec)
-            out.extend(emitted)
-        return user, out
-
-    def fn(shard, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        per_key = json.loads(state.get[0]) if state.exists else {}
-        out: list[tuple] = []
-        if state.hasTimedOut:
-            for entry in per_key.values():
-                _, emitted = release(entry["user"], [(int(p), r) for p, r in entry["buf"].items()])
-                out.extend(emitted)
-            state.remove()
-            if out:
-                yield pd.DataFrame(out, columns=out_cols)
-            return
-        touched: set[str] = set()
-        for pdf in pdfs:
-            # The end-of-input marker only moves the watermark.
-            pdf = pdf[~pdf[EOI].astype(bool)]
-            for rec in pdf[list(dict.fromkeys([*keys, position, *fields]))].to_dict("records"):
-                kid = json.dumps([_plain(rec[k]) for k in keys])
-                entry = per_key.setdefault(kid, {"frontier": None, "max_pos": None, "user": init(), "buf": {}, "dropped": 0})
-                pos = int(rec[position])
-                spos = str(pos)
-                if entry["frontier"] is not None and pos <= entry["frontier"]:
-                    entry["dropped"] += 0 if spos in entry["buf"] else 1
-                    continue
-                if spos in entry["buf"]:
-                    continue
-                entry["buf"][spos] = {k: _plain(rec[k]) for k in [position, *fields]}
-                entry["max_pos"] = pos if entry["max_pos"] is None else max(entry["max_pos"], pos)
-                touched.add(kid)
-        for kid in touched if max_disorder is not None else ():
-            entry = per_key[kid]
-            limit = entry["max_pos"] - max_disorder
-            ready = [(int(p), r) for p, r in entry["buf"].items() if int(p) <= limit]
-            if ready:
-                entry["user"], emitted = release(entry["user"], ready)
-                out.extend(emitted)
-                for p, _ in ready:
-                    del entry["buf"][str(p)]
-                entry["frontier"] = max(entry["frontier"] if entry["frontier"] is not None else limit, limit)
-        if per_key:
-            state.update((json.dumps(per_key),))
-            state.setTimeoutTimestamp(_FLUSH_AT_MS)
-        if out:
-            yield pd.DataFrame(out, columns=out_cols)
-
-    shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)).alias("_shard")
-    needed = list(dict.fromkeys([*keys, position, *fields, EOI, "_clock"]))
-    return df.select(*needed, shard).groupBy("_shard").applyInPandasWithState(
-        fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def _plain(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, np.floating):
-        return float(v)
-    return v
-
-
-def with_clock(df: DataFrame, time_col: str = "_marker_time") -> DataFrame:
-    """Add the event-time column ``_clock`` that flushes keyed state: a constant on
-    data rows, the marker's time on the end-of-input marker, with its watermark."""
-    clock = F.when(F.col(EOI), F.col(time_col)).otherwise(F.timestamp_seconds(F.lit(_DATA_CLOCK_S)))
-    return df.withColumn("_clock", clock).withWatermark("_clock", f"{_DATA_CLOCK_S} seconds")
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
+    """A user step over each key's records in order, as :func:`eventide.operators.keyed.keyed_process`.
+
+    Records that are equal in ``keys`` and ``order_cols`` are copies."""
+
+    def result(rows: DataFrame) -> DataFrame:
+        return keyed_process(one_per_key(rows, [*keys, *order_cols]), keys, order_cols, init, step, out_schema)
+
+    return ordered_records_stream(spark, records, paths, result, out_schema, trigger)

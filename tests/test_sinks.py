@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventide.plans.books import CATALOGUE_SCHEMA, load_first_wins, load_last_wins, append_load
-from eventide.sinks.targets import TableTarget
+from eventide.sinks.targets import KeyedTarget, TableTarget
 
 FEED = "record_no BIGINT, batch_no BIGINT, id BIGINT, title STRING, authors STRING, year INT, sent_at TIMESTAMP"
 
@@ -91,3 +91,24 @@ def test_append_load_repeats(spark):
     append_load(spark, feed, root)
     assert t.read().count() == 14
     assert CATALOGUE_SCHEMA.startswith("id BIGINT")
+
+
+def test_a_second_writer_loses_no_rows_unnoticed(spark):
+    root = tempfile.mkdtemp()
+    t = TableTarget(spark, root + "/t", "k BIGINT")
+    first, second = (t._stage(spark.createDataFrame([(k,)], "k BIGINT")) for k in (1, 2))
+    assert t._publish(first, f"{t.path}/data/v1")
+    assert not t._publish(second, f"{t.path}/data/v1")
+    assert [r["k"] for r in t.read().collect()] == [1]
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    t = KeyedTarget(spark, tempfile.mkdtemp() + "/t", "k BIGINT, at BIGINT, v STRING", ["k"], ["at"], buckets=8)
+    rows = spark.range(100).selectExpr("id AS k", "5 AS at", "'first' AS v")
+    t.merge(rows)
+    before = t._newest()
+    for at, v in ((4, "older"), (6, "newer"), (7, "newest")):
+        t.merge(spark.createDataFrame([(3, at, v)], "k BIGINT, at BIGINT, v STRING"))
+    after = KeyedTarget(spark, t.path, t.schema, ["k"], ["at"])._newest()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert {r["k"]: r["v"] for r in t.read().collect()} == {k: "newest" if k == 3 else "first" for k in range(100)}

@@ -57,3 +57,11 @@ def test_stored_trades(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/market_events.parquet").select("event_id", "account_id", "event_type", "value", "event_ms").collect()]
     got = staged_trade_patterns(spark, folder).collect()
     assert got and set(map(tuple, got)) == brute_force(rows, STAGED_PATTERNS)
+
+
+def test_a_null_fits_no_condition(spark):
+    rows = [(1, 1, "buy", 5, 0), (2, 1, None, None, 1), (3, 1, "sell", 6, 2)]
+    differs = StagedPattern("differs", [Stage(lambda e, _: e["event_type"] == "buy"), Stage(lambda e, s: e["value"] != s[0]["value"])])
+    other = StagedPattern("other", [Stage(lambda e, _: e["event_type"] != "sell")])
+    got = match_staged(spark.createDataFrame(rows, SCHEMA), trade_order(), [differs, other], "account_id bigint").collect()
+    assert {(r["pattern"], r["event_id"]) for r in got} == {("differs", 1), ("differs", 3), ("other", 1)}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import tempfile
 import time
 
-from pyspark.sql import functions as F
-
+from eventide.operators.keyed import running_total_step
 from eventide.sources.tables import stream_table
-from eventide.streaming import books, countwindow, ingest, patterns
+from eventide.streaming import books, countwindow, ingest, keyed, latest, patterns, wordcount
 from eventide.streaming.control import StreamPaths, close_input
 
 
@@ -96,6 +97,8 @@ def test_book_deliveries(spark):
     feed(spark, folder, [(1, None, 7, 3, "late number", None, 1), (1, None, 8, None, "no id", None, 1), (1, None, 9, 4, "x" * 101, None, 1)], schema, 0)
     feed(spark, folder, [(2, None, 2, 3, "early number", None, 1), (2, None, 3, 5, "five", None, 1), (2, None, 9, 4, "x" * 101, None, 1)], schema, 1)
     feed(spark, folder, [(3, None, 8, None, "no id", None, 1), (3, None, 10, 9, "nine", None, 1)], schema, 2)
+    # Known numbers that come again with another id or a shorter title are no new records.
+    feed(spark, folder, [(4, None, 10, None, "nine", None, 1), (4, None, 9, 4, "short", None, 1), (4, None, 11, -12, "own", None, 1)], schema, 3)
     for fail_at in (1, None):
         stream = stream_table(spark, folder, "book_deliveries", max_files_per_trigger=1)
         try:
@@ -103,7 +106,81 @@ def test_book_deliveries(spark):
         except Exception as e:
             assert fail_at is not None and "failure drill" in str(e)
     found = books.read_catalogue(spark, paths)
-    assert {r["record_no"]: r["title"] for r in found.collect()} == {7: "late number", 8: "no id", 3: "five", 10: "nine"}
-    assert found.where(F.col("id") < 0).count() == 1
+    assert {r["record_no"]: r["title"] for r in found.collect()} == {7: "late number", 8: "no id", 3: "five", 10: "nine", 11: "own"}
+    assert found.select("id").distinct().count() == 5
     rejects = spark.read.parquet(f"{paths.output}/quarantine/data/*")
     assert [r["record_no"] for r in rejects.collect()] == [9]
+
+
+def test_input_closed_before_its_backlog_is_read(spark):
+    """The job is stopped after one file and closed while two are still unread."""
+    paths, folder = new_paths()
+    schema = "key bigint, seq bigint, value bigint"
+    init, step = running_total_step()
+
+    def run():
+        rows = stream_table(spark, folder, "keyed_values", max_files_per_trigger=1)
+        keyed.keyed_process_stream(spark, rows, paths, ["key"], ["seq"], init, step, countwindow.RUNNING_SCHEMA)
+
+    feed(spark, folder, [(1, 5, 1)], schema, 0)
+    run()
+    assert countwindow.read_running_output(spark, paths).count() == 0
+    feed(spark, folder, [(1, 2, 10), (1, 5, 1)], schema, 1)
+    feed(spark, folder, [(1, 1, 100), (2, 1, 7)], schema, 2)
+    close_input(spark, paths, "_marker_time")
+    run()
+    run()
+    assert sorted(map(tuple, countwindow.read_running_output(spark, paths).collect())) == [(1, 1, 1, 100), (1, 2, 2, 110), (1, 5, 3, 111), (2, 1, 1, 7)]
+
+
+def wait_for(found, seconds=90):
+    until = time.monotonic() + seconds
+    while not found() and time.monotonic() < until:
+        time.sleep(0.5)
+    return found()
+
+
+def test_latest_values_run_until_stopped(spark):
+    paths, folder = new_paths()
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
+    early, late = dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)
+
+    def message(value, offset, at):
+        return ("input-topic", 0, offset, None, value, at, 0)
+
+    def table():
+        return {r["name"]: r["value"] for r in latest.read_latest(spark, paths).collect()}
+
+    feed(spark, folder, [message(b"a,1", 0, late), message(b"a,2", 1, late), message(b",3", 2, early), message(b"\xff", 3, early)], schema, 0)
+    for values, want in (([b"a,9", b"b,4"], {"a": 2, "": 3, "b": 4}), ([b"b,5", b"b,x"], {"a": 2, "": 3, "b": 5})):
+        query = latest.latest_values_stream(spark, stream_table(spark, folder, "topic_messages"), paths, trigger={"processingTime": "1 second"})
+        try:
+            query.processAllAvailable()
+            # Later messages with an early time replace nothing that is newer.
+            feed(spark, folder, [message(v, 10 * len(want) + i + want["b"], early) for i, v in enumerate(values)], schema, want["b"])
+            assert wait_for(lambda w=want: table() == w)
+            assert query.isActive
+        finally:
+            query.stop()
+    assert ingest.read_quarantine(spark, paths).count() == 2
+
+
+def test_live_word_count_writes_the_last_window_while_idle(spark):
+    paths, folder = new_paths()
+    schema = "line_id bigint, arrived_at timestamp, source string, line string"
+
+    def counts():
+        if not glob.glob(f"{paths.output}/*.parquet"):
+            return {}
+        rows = wordcount.read_output(spark, paths).groupBy("word").sum("count").collect()
+        return {r[0]: r[1] for r in rows}
+
+    feed(spark, folder, [(1, None, "s", "a b a"), (2, None, "s", None)], schema, 0)
+    for at, want in ((1, {"a": 2, "b": 1}), (2, {"a": 3, "b": 1})):
+        query = wordcount.live_word_count(spark, stream_table(spark, folder, "text_lines"), paths)
+        try:
+            assert wait_for(lambda w=want: counts() == w)
+            assert query.isActive
+        finally:
+            query.stop()
+        feed(spark, folder, [(at + 2, None, "s", "a")], schema, at)

@@ -70,8 +70,7 @@ def test_count_window_stream_out_of_order(spark):
         if close:
             close_input(spark, paths, "_marker_time")
         countwindow.count_window_average_stream(
-            spark, stream_table(spark, feed, schema="key BIGINT, seq BIGINT, value BIGINT", max_files_per_trigger=1), paths,
-            max_disorder=2,
+            spark, stream_table(spark, feed, schema="key BIGINT, seq BIGINT, value BIGINT", max_files_per_trigger=1), paths
         )
     got = sorted(tuple(r) for r in countwindow.read_output(spark, paths).collect())
     assert got == [(1, 1, 4), (1, 2, 5), (2, 1, 0)]
