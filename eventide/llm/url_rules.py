@@ -1,6 +1,6 @@
 """URL filtering by a policy list and by association rules mined from labelled pages.
 
-Frequent-pattern growth finds combinations of URL tokens that go with unwanted documents.
+Frequent-pattern growth finds combinations of tokens that unwanted URLs share.
 Rules that pass the support and confidence bounds are indexed by one token each, so a URL
 meets only the rules that one of its own tokens leads to.
 """
@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.work import saved
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = "label=unwanted"
 RULE_SCHEMA = "rule_id bigint, tokens array<string>, confidence double, support double"
@@ -43,45 +45,56 @@ def mine_rules(labelled: DataFrame, min_urls: int = 20, min_confidence: float =
     """Token combinations that go with unwanted URLs: ``rule_id, tokens, confidence, support``.
 
     ``labelled`` has ``tokens`` and a boolean ``unwanted``; rows where either is null are not
-    used. A rule holds for ``min_urls`` of them at least, however many there are.
+    used. Combinations are mined from the unwanted URLs, and ``min_urls`` of them must have one,
+    however many there are. Its confidence counts over all URLs. Tokens that always occur together are
+    one item, so long paths that URLs share give one combination and not all its parts.
     """
-    baskets = labelled.where("tokens is not null and unwanted is not null").select(
-        F.concat("tokens", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")
+    known = labelled.where("tokens is not null and unwanted is not null").select("tokens", "unwanted")
+    unwanted = known.where("unwanted").select(F.monotonically_increasing_id().alias("url"), F.xxhash64("tokens").alias("h"), F.explode("tokens").alias("token"))
+    low = F.col("h").bitwiseAND(F.lit((1 << 32) - 1))
+    # Tokens with the same sums over their URLs are in the same URLs.
+    items = (
+        unwanted.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x"), F.sum(low).alias("s")).where(F.col("n") >= min_urls)
+        .groupBy("n", "x", "s").agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
     )
+    baskets = unwanted.join(items.select(F.col("item").alias("token")), "token").groupBy("url").agg(F.collect_list("token").alias("items"))
     n = baskets.count()
-    if n < min_urls:
+    if not n:
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
     support = (min_urls - 0.5) / n  # rounded up to whole URLs
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.array_contains("consequent", UNWANTED))
-    return found.select(
-        F.xxhash64(F.sort_array("antecedent")).alias("rule_id"),
-        F.col("antecedent").alias("tokens"),
-        "confidence",
-        "support",
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    rules = (
+        found.select(F.xxhash64(F.sort_array("items")).alias("rule_id"), F.explode("items").alias("item")).join(items, "item")
+        .groupBy("rule_id").agg(F.flatten(F.collect_list("members")).alias("tokens"))
+    )
+    counts = _fitting(known, rules).groupBy("rule_id").agg(F.count_if("unwanted").alias("hits"), F.count(F.lit(1)).alias("urls"))
+    confidence = F.col("hits") / F.col("urls")
+    return rules.join(counts, "rule_id").where(confidence >= min_confidence).select(
+        "rule_id", "tokens", confidence.alias("confidence"), (F.col("hits") / F.lit(known.count())).alias("support")
     )
 
 
-def match_rules(urls: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """Strongest mined rule of each URL that meets one: ``key, rule_id, confidence``.
+def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL with every rule whose tokens it has.
 
     A rule is indexed under the token that the fewest rules share; only URLs with that token
     are tested for the rest of it.
     """
-    postings = rules.select("rule_id", "tokens", "confidence", F.explode("tokens").alias("token"))
+    postings = rules.select("rule_id", "tokens", F.explode("tokens").alias("token"))
     sizes = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n_rules"))
     index = (
         postings.join(sizes, "token")
-        .groupBy("rule_id", "confidence")
+        .groupBy("rule_id")
         .agg(F.min_by("token", F.struct("n_rules", "token")).alias("token"), F.any_value("tokens").alias("rule_tokens"))
     )
-    candidates = urls.select(F.col(key), "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    return (
-        candidates.where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
-        .groupBy(key)
-        .agg(F.max(F.struct("confidence", "rule_id")).alias("best"))
-        .select(key, "best.rule_id", "best.confidence")
-    )
+    candidates = urls.select("*", F.explode("tokens").alias("token")).join(index, "token")
+    return candidates.where(F.size(F.array_except("rule_tokens", "tokens")) == 0).drop("token", "rule_tokens")
+
+
+def match_rules(urls: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Strongest mined rule of each URL that meets one: ``key, rule_id, confidence``."""
+    fitting = _fitting(urls.select(key, "tokens"), rules).join(rules.select("rule_id", "confidence"), "rule_id")
+    return fitting.groupBy(key).agg(F.max(F.struct("confidence", "rule_id")).alias("best")).select(key, "best.rule_id", "best.confidence")
 
 
 def policy_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
@@ -119,7 +132,7 @@ def judge_urls(
     parsed = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     known = labels.select(F.col(id_col).alias("page_id"), "unwanted")
-    rules = mine_rules(parsed.join(known, "page_id"), min_urls, min_confidence)
+    rules = saved(mine_rules(parsed.join(known, "page_id"), min_urls, min_confidence), "url-rules")
     mined = match_rules(parsed, rules, "page_id")
     judged = parsed.join(mined, "page_id", "left").withColumn(
         "fit", policy_rule(F.col("host"), F.col("path"), policy)

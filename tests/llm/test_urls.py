@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventide.llm.jobs import URL_POLICY
+from eventide.llm import jobs
 from eventide.llm.url_rules import judge_urls
 
 EXPECTED = {
@@ -23,6 +24,7 @@ EXPECTED = {
     "http://casino.example.com/news": ("casino.example.com", "/news", None, "allow"),
     "http://casino.net/win/1": ("casino.net", "/win/1", "net/", "block"),
 }
+from tests.conftest import data_root
 
 
 def test_verdicts(spark):
@@ -54,3 +56,22 @@ def test_no_labels_and_no_pages(spark):
     labels = spark.createDataFrame([], "page_id bigint, unwanted boolean")
     assert [r["verdict"] for r in judge_urls(pages, labels, URL_POLICY).collect()] == ["allow"]
     assert judge_urls(pages.limit(0), labels, URL_POLICY).count() == 0
+
+
+def test_long_paths_that_urls_share(spark):
+    """30 unwanted URLs of one made-up site with 25 words in common, among harmless ones."""
+    path = "/".join(f"word{chr(97 + k)}" for k in range(25))
+    rows = [(i, f"http://bad.example/{path}/page-{chr(97 + i)}x") for i in range(26)] + [(100 + i, f"http://good.example/{path}") for i in range(40)]
+    rows += [(200, f"http://bad.example/{path}/new"), (201, None), (202, "http://other.example/no-number")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string")
+    labels = spark.createDataFrame([(i, i < 100) for i, _ in rows if i < 200], "page_id bigint, unwanted boolean")
+    blocked = {r["page_id"] for r in judge_urls(pages, labels, []).where("verdict = 'block'").collect()}
+    assert blocked == {*range(26), 200}
+
+
+def test_stored_pages(spark):
+    for folder in ("sf0.001", "odd"):
+        tables = f"{data_root()}/{folder}"
+        pages = spark.read.parquet(f"{tables}/pages.parquet")
+        verdicts = jobs.url_verdicts(spark, tables)
+        assert verdicts.count() == pages.count() and verdicts.where("verdict is null").isEmpty()
