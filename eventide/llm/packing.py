@@ -25,7 +25,8 @@ from eventide.llm.work import saved, texts_of
 from eventide.shipping import ship_with_tasks
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-PARTS = 64  # parts in which the pieces of one length are ranked
+LEAST_PARTS = 64  # parts in which the pieces of one length are ranked
+PIECES_IN_PART = 200_000  # at most, about
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, closing_id: int = 0) -> DataFrame:
@@ -140,7 +141,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` has ``doc_id, piece`` and a ``length`` of 1 to ``capacity``, and is read twice, so
     it should be a stored table. The pieces of a sequence follow each other without gaps.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")
+    n_parts = max(LEAST_PARTS, pieces.count() // PIECES_IN_PART)
+    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_parts)).cast("int")
     parts = saved(pieces.groupBy("length", part.alias("part")).agg(F.count(F.lit(1)).alias("n")), "length-counts")
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = PackingPlan(counts, capacity)
