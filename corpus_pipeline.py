@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventide.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from eventide.llm.jobs import is_held_out
 from eventide.llm.tokens import default_tokenizer
-from eventide.llm.work import saved
+from eventide.llm.work import saved, temporary_tables
+from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -25,9 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     ``LEAST_LANGUAGE_SCORE``. Short and mixed texts score low too, so the bound is low.
     """
     model = language_id.train(docs.where(~is_held_out(F.col("doc_id"))))
-    found = saved(language_id.identify(docs, model), "languages")
+    found = language_id.identify(docs, model)
     rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(rejected.select("doc_id"), "rejected-languages"), "doc_id", "left_anti").select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written and read back."""
+    """Apply all stages to the documents table; each stage's result is written and read back.
+
+    The tables that a stage needs in between are deleted once its result is written. Rows without a
+    ``doc_id`` pass the first four stages unchecked and are left out by the last.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
