@@ -1,8 +1,9 @@
 """Phrases whose words occur together more often than apart, mined by weighted acyclic automata.
 
 An automaton has a path for each counted run of words and a weight for its occurrences, so the
-count of a phrase is the weight of everything below its path. Every task counts the runs of
-its shard and hands them on sorted. Spark deals the runs of all shards out by prefix range, and
+count of a phrase is the weight of everything below its path. Words and pairs are counted first, since
+a run can only be frequent if all its pairs are. Every task counts the runs of its shard and
+hands them on sorted. Spark deals the runs of all shards out by prefix range, and
 each range is joined to one automaton while it is read: a state is final, and its sum known, as
 soon as a run leaves its path. Only the open path is in memory, so a range may have any size.
 """
@@ -10,91 +11,116 @@ soon as a run leaves its path. Only the open path is in memory, so a range may h
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.counting import blocks, clauses
 from eventide.llm.slots import KeyFilter
+from eventide.llm.words import run_hashes, text_blocks, word_bounds, word_hashes
 from eventide.llm.work import saved
 from eventide.shipping import ship_with_tasks
 
 COUNTS = "lang string, phrase string, n bigint"
-MOST_COUNTERS = 400_000  # counters that a task holds before it hands them on
+MOST_COUNTERS = 600_000  # counters that a task holds before it hands them on
 SPREAD = 256  # parts of a language that are ranked on their own first
-HASH_SEED = 42  # of Spark's xxhash64
+_MARKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
+_BREAKS = _MARKS | np.isin(np.arange(256), list(b" \t"))
 
 
-def _batch(rows: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
-    langs, phrases, numbers = zip(*rows) if rows else ((), (), ())
+def _batch(langs: Sequence[str], phrases: Sequence[bytes], numbers: Sequence[int]) -> pa.RecordBatch:
     columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(numbers, pa.int64())]
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
 def _sorted_counts(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     for lang in sorted(counts):
-        yield _batch([(lang, phrase, n) for phrase, n in sorted(counts[lang].items())])
-    counts.clear()
+        found = counts.pop(lang)
+        phrases = sorted(found)
+        yield _batch([lang] * len(phrases), phrases, [found[p] for p in phrases])
 
 
-def _count(runs_of, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of what ``runs_of(lang, block of text)`` lists, by language and sorted."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter] = {}
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
             found = counts.setdefault(lang, Counter())
             for block in blocks(clauses(text.as_buffer().to_pybytes()), b"\n"):
-                found.update(runs_of(lang, block))
+                found.update(block.split())
             if sum(map(len, counts.values())) > MOST_COUNTERS:
                 yield from _sorted_counts(counts)
     yield from _sorted_counts(counts)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _count(lambda lang, block: block.split(), batches)
+def _clause_words(column: pa.Array) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts: number of the first, bytes, begin, end and hash of every word, first words
+    of the texts, and which words have a neighbour to the right in their clause."""
+    for first, data, offsets in text_blocks(column):
+        begin, end, first_word = word_bounds(data, offsets, _BREAKS)
+        clause = np.searchsorted(np.flatnonzero(_MARKS[data]), begin)
+        joined = np.zeros(len(begin), dtype=bool)
+        joined[:-1] = clause[:-1] == clause[1:]
+        last = first_word[1:] - 1
+        joined[last[last >= 0]] = False
+        yield first, data.tobytes(), begin, end, word_hashes(data, begin, end), first_word, joined
 
 
-class _Frequent(dict):
-    """Whether a word of one language may be frequent, looked up once for each task."""
+def _first_word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, _, _, words, _, _ in _clause_words(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64))], ["h"])
 
-    def __init__(self, lang: str, words: KeyFilter) -> None:
-        self.seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
-        self.bits, self.mask = words.bits.tobytes(), words.slots - 1
 
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) > MOST_COUNTERS:
-            self.clear()
-        h = xxhash.xxh64_intdigest(word, self.seed)
-        self[word] = all(self.bits[s >> 3] >> (s & 7) & 1 for s in (h & self.mask, h >> 32 & self.mask))
-        return self[word]
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hash of every word and its neighbour to the right; the last word has none and gets 0."""
+    return np.append(run_hashes(words, 2), np.uint64(0))[: len(words)]
 
 
-def _run_counts(frequent: KeyFilter, longest: int):
-    """Counts the run of up to ``longest`` words that starts at each word.
+def _pair_counts(frequent: KeyFilter):
+    """Occurrences of neighbouring words that may both be frequent, by their common hash."""
 
-    A rare word ends a run, since no phrase with it is frequent.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, dtype=np.uint64)]
+            for _, _, _, _, words, _, joined in _clause_words(batch.column(0)):
+                may = frequent.may_hold(words)
+                joined[:-1] &= may[:-1] & may[1:]
+                found.append(_pairs(words)[joined])
+            hashes, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["h", "n"])
+
+    return count
+
+
+def _run_counts(pairs: KeyFilter, longest: int):
+    """Counts the run of 2 to ``longest`` words that starts at each word.
+
+    A rare pair ends a run, since no phrase with it is frequent; most words start none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, _Frequent] = {}
-
-        def runs_of(lang: str, block: bytes) -> Iterator[bytes]:
-            if lang not in known:
-                known[lang] = _Frequent(lang, frequent)
-            is_frequent = known[lang].__getitem__
-            for clause in block.split(b"\n"):
-                words = clause.split()
-                ends = [k for k, yes in enumerate(map(is_frequent, words)) if not yes]
-                start = 0
-                for end in [*ends, len(words)]:
-                    for k in range(start, end - 1):
-                        yield b" ".join(words[k : min(k + longest, end)])
-                    start = end + 1
-
-        return _count(runs_of, batches)
+        counts: dict[str, Counter] = {}
+        for batch in batches:
+            langs = batch.column(1).to_pylist()
+            for first, text, begin, end, words, first_word, joined in _clause_words(batch.column(0)):
+                joined &= pairs.may_hold(_pairs(words))
+                starts = np.flatnonzero(joined)
+                stops, open_runs = starts + 1, np.ones(len(starts), dtype=bool)
+                for _ in range(longest - 2):
+                    open_runs &= joined[stops]
+                    stops = stops + open_runs
+                cuts = np.searchsorted(starts, first_word)
+                from_, to = begin[starts].tolist(), end[stops].tolist()
+                for k in np.flatnonzero(np.diff(cuts)).tolist():
+                    a, z = cuts[k], cuts[k + 1]
+                    found = counts.setdefault(langs[first + k], Counter())
+                    found.update(b" ".join(text[i:j].split()) for i, j in zip(from_[a:z], to[a:z]))
+                if sum(map(len, counts.values())) > MOST_COUNTERS:
+                    yield from _sorted_counts(counts)
+        yield from _sorted_counts(counts)
 
     return count
 
@@ -140,6 +166,11 @@ class CountAutomaton:
         """End the range. The next one may go on with the open path, so its sums are kept whatever they are."""
         self._leave(0, last=True)
 
+    def take_done(self) -> tuple[Sequence[str], Sequence[bytes], Sequence[int]]:
+        """Languages, phrases and sums of the states done since the last call."""
+        done, self.done = self.done, []
+        return tuple(zip(*done)) or ((), (), ())
+
 
 def _union(min_count: int):
     def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +178,9 @@ def _union(min_count: int):
         for batch in batches:
             for lang, run, n in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
                 automaton.add(lang, run, n)
-            yield _batch(automaton.done)
-            automaton.done.clear()
+            yield _batch(*automaton.take_done())
         automaton.close()
-        yield _batch(automaton.done)
+        yield _batch(*automaton.take_done())
 
     return union
 
@@ -160,13 +190,19 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int) -> tuple[DataF
 
     ``texts`` has ``text`` and ``lang`` without nulls. Returns ``lang, phrase, n`` and ``lang, total``.
     """
-    words = saved(texts.mapInArrow(_word_counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+    words = saved(summed(texts.mapInArrow(_word_counts, COUNTS)), "word-counts")
     frequent = words.where(F.col("n") >= min_count)
-    known = KeyFilter(frequent.select(F.xxhash64("lang", "phrase")))
+    # What is rare in all languages together is ruled out by hash before any run is spelled out.
+    known = KeyFilter(saved(frequent.select("phrase").mapInArrow(_first_word_hashes, "h bigint"), "word-hashes"))
+    pairs = texts.mapInArrow(_pair_counts(known), "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
+    known = KeyFilter(saved(pairs.where(F.col("n") >= min_count).select("h"), "pair-hashes"))
     runs = saved(texts.mapInArrow(_run_counts(known, longest), COUNTS), "shard-runs")
     ranges = runs.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     # Paths that run over from one range to the next have a sum in each.
-    phrases = ranges.mapInArrow(_union(min_count), COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    phrases = summed(ranges.mapInArrow(_union(min_count), COUNTS)).where(F.col("n") >= min_count)
     return saved(phrases.unionByName(frequent), "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
