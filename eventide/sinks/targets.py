@@ -5,19 +5,30 @@ its own folder and published by one rename, which is atomic on HDFS and local
 file systems, so a part is either fully visible or absent. The part's name
 records what it contains (a batch id), so the set of parts is also the ledger
 of what has been committed: a replayed batch finds its part and writes nothing.
+Small parts can be merged. A merged part carries a note of the parts it replaces and of the
+batches they held, so one rename swaps them for every reader and replays are still skipped.
 Keyed targets publish new versions of their hash buckets the same way and readers take
 the newest.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sinks.retry import with_retries
 
+NOTE = "_merged.json"
+
+
+def _series(part: str) -> tuple[str, int]:
+    """A part's name without its number, and the number; a part without one is a series of its own."""
+    name, _, number = part.rpartition("-")
+    return (name, int(number)) if number.isdecimal() else (part, 0)
+
 
 class TableTarget:
     """A Parquet table under ``path``, written only through this class."""
@@ -30,6 +41,10 @@ class TableTarget:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(conf)
+        self._read_text = jvm.org.apache.commons.io.IOUtils.toString
+        self._notes: dict[str, dict] = {}
+        self._made: set[str] = set()  # parts that this object published
+        self._replaced: list[str] = []  # of these, the ones that its last merge replaced
 
     # -- file system helpers
     def _exists(self, p: str) -> bool:
@@ -61,7 +76,10 @@ class TableTarget:
 
     # -- reading
     def parts(self) -> list[str]:
-        return self._list(f"{self.path}/data")
+        """Parts that make up the table, without those that were merged into others."""
+        names = self._list(f"{self.path}/data")
+        replaced = {p for note in self._merges(names) for p in note["parts"]}
+        return [n for n in names if n not in replaced]
 
     def read(self) -> DataFrame:
         parts = self.parts()
@@ -80,6 +98,7 @@ class TableTarget:
             final = f"{self.path}/data/append-{uuid.uuid4().hex}"
             if not self._publish(staged, final):
                 raise RuntimeError(f"could not publish {final}")
+            self._made.add(final.rsplit("/", 1)[1])
 
         with_retries(write, retries)
 
@@ -88,13 +107,14 @@ class TableTarget:
         committed; otherwise staged and published by a single rename. Returns
         whether rows were published."""
         final = f"{self.path}/data/batch-{batch_id}"
-        if self._exists(final):
+        if self.is_committed(batch_id):
             return False
         staged = self._stage(df.select(*self.columns()))
         if not self._publish(staged, final):
             if self._exists(final):
                 return False
             raise RuntimeError(f"could not publish {final}")
+        self._made.add(f"batch-{batch_id}")
         return True
 
     def new_rows(
@@ -134,13 +154,71 @@ class TableTarget:
         group_cols: list[str] | None = None,
     ) -> bool:
         """Exactly-once publish of the rows whose key the table does not hold yet."""
-        if self._exists(f"{self.path}/data/batch-{batch_id}"):
+        if self.is_committed(batch_id):
             return False
         return self.publish_once(self.new_rows(df, key_cols, range_col, group_cols), batch_id)
 
-    def committed(self, prefix: str = "batch-") -> set[str]:
-        """Batch ids already published."""
-        return {p[len(prefix):] for p in self.parts() if p.startswith(prefix)}
+    def is_committed(self, batch_id: str) -> bool:
+        """Whether the batch was published, merged since or not."""
+        if self._exists(f"{self.path}/data/batch-{batch_id}"):
+            return True
+        series, number = _series(f"batch-{batch_id}")
+        return any(note["batches"].get(series, -1) >= number for note in self._merges(self._list(f"{self.path}/data")))
+
+    # -- merging
+    def _merges(self, names: list[str]) -> list[dict]:
+        """The notes of the merged parts among ``names``."""
+        merged = [n for n in names if n.startswith("merged-")]
+        for name in merged:
+            if name not in self._notes:
+                note = self._fs.open(self._Path(f"{self.path}/data/{name}/{NOTE}"))
+                try:
+                    self._notes[name] = json.loads(self._read_text(note, "UTF-8"))
+                finally:
+                    note.close()
+        return [self._notes[n] for n in merged]
+
+    def merge_parts(self, file_mb: int = 128, keep: Column | None = None) -> bool:
+        """Merge the parts smaller than ``file_mb`` into one of files of about that size.
+
+        Readers see the old parts or the new one, never both, while others go on publishing. Of
+        two merges at once only the first counts, and one that breaks off leaves the table as it
+        was. Batches of a series (``name-0``, ``name-1``, ...) must be published in order.
+
+        Rows for which ``keep`` doesn't hold may be dropped: those of small parts are, and
+        once they are most of the table, all are. Replaced parts that this object wrote are
+        deleted by its next merge, when readers are done with them; those of other
+        jobs are no longer read, and stay.
+        """
+        names, live = self._list(f"{self.path}/data"), self.parts()
+        size = {p: self._fs.getContentSummary(self._Path(f"{self.path}/data/{p}")).getLength() for p in live}
+        limit = file_mb * 2**20
+        chosen = [p for p in live if size[p] < limit]
+        if keep is not None and len(chosen) < len(live):
+            rows, kept = self.read().agg(F.count(F.lit(1)), F.count_if(keep)).first()
+            chosen = live if 2 * kept < rows else chosen
+        if len(chosen) < 2 and (keep is None or chosen != live or not chosen):
+            return False
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{p}" for p in chosen])
+        files = max(1, round(sum(size[p] for p in chosen) / limit))
+        staged = self._stage((rows if keep is None else rows.where(keep)).repartition(files))
+        batches: dict[str, int] = {}
+        before = self._merges(names)
+        for series, number in [*map(_series, chosen), *(b for note in before for b in note["batches"].items())]:
+            batches[series] = max(number, batches.get(series, -1))
+        gone = {*chosen, *(p for note in before for p in note["parts"] if p in names)}
+        out = self._fs.create(self._Path(f"{staged}/{NOTE}"))
+        out.write(json.dumps({"parts": sorted(gone), "batches": batches}).encode())
+        out.close()
+        number = max([int(n.split("-")[1]) for n in names if n.startswith("merged-")], default=-1) + 1
+        merged = f"merged-{number:012d}"
+        if not self._publish(staged, f"{self.path}/data/{merged}"):
+            return False
+        for part in self._replaced:
+            self._fs.delete(self._Path(f"{self.path}/data/{part}"), True)
+        self._replaced = [p for p in chosen if p in self._made]
+        self._made = self._made - set(chosen) | {merged}
+        return True
 
     def columns(self) -> list[str]:
         return [f.strip().split()[0] for f in self.schema.split(",")]

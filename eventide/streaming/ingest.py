@@ -47,13 +47,15 @@ def ingest_topic(
     retries: int = 3,
     checkpoint_interval: str = "5 seconds",
     bounded: bool = True,
+    merge_every: int | None = None,
     fail_after_publish: Callable[[int], bool] | None = None,
     fail_before_publish: Callable[[int], bool] | None = None,
 ) -> StreamingQuery | None:
     """Run the ingestion over the streaming ``records`` (bus schema).
 
     ``bounded`` runs until the available input is drained; otherwise the query
-    keeps running with a ``checkpoint_interval`` trigger and is returned. ``fail_before_publish``
+    keeps running with a ``checkpoint_interval`` trigger and is returned. With ``merge_every``,
+    small files are merged after every so many micro-batches. ``fail_before_publish``
     and ``fail_after_publish`` are hooks for failure drills: when one returns true
     for a batch id, the batch fails before its rows are published, or after they
     are published and before Spark records its progress.
@@ -79,6 +81,9 @@ def ingest_topic(
                 target.publish_new_once(good, BUS_KEY, name, "offset", ["topic", "partition"])
             if fail_after_publish is not None and fail_after_publish(batch_id):
                 raise RuntimeError(f"failure drill after publishing batch {batch_id}")
+            if merge_every and (batch_id + 1) % merge_every == 0:
+                target.merge_parts()
+                quarantine.merge_parts()
         finally:
             batch.unpersist()
 
@@ -86,6 +91,12 @@ def ingest_topic(
     return run_job(writer, None if bounded else {"processingTime": checkpoint_interval})
 
 
+def merge_files(spark: SparkSession, paths: StreamPaths) -> None:
+    """Merge the small files of the table and of its quarantine, whether the job is running or not."""
+    TableTarget(spark, paths.output, ROWS).merge_parts()
+    TableTarget(spark, paths.quarantine, QUARANTINE).merge_parts()
+
+
 def read_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return TableTarget(spark, paths.output, ROWS).read()
 

@@ -112,3 +112,63 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     after = KeyedTarget(spark, t.path, t.schema, ["k"], ["at"])._newest()
     assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
     assert {r["k"]: r["v"] for r in t.read().collect()} == {k: "newest" if k == 3 else "first" for k in range(100)}
+
+
+def _numbered(spark, *numbers):
+    return spark.createDataFrame([(n,) for n in numbers], "k BIGINT")
+
+
+def _values(target):
+    return sorted(r[0] for r in target.read().collect())
+
+
+def test_merged_parts_keep_rows_and_skip_replays(spark):
+    t = TableTarget(spark, tempfile.mkdtemp() + "/t", "k BIGINT")
+    for n in range(4):
+        t.publish_once(_numbered(spark, n), f"query-{n}")
+    t.publish_once(_numbered(spark, 10), "all")
+    before = t.read()
+    assert t.merge_parts() and len(t.parts()) == 1
+    assert _values(t) == sorted(r[0] for r in before.collect()) == [0, 1, 2, 3, 10]  # an open reader still works
+    other = TableTarget(spark, t.path, t.schema)
+    for batch in ("query-0", "query-3", "all"):
+        assert not t.publish_once(_numbered(spark, 99), batch) and not other.publish_once(_numbered(spark, 99), batch)
+    assert other.publish_once(_numbered(spark, 4), "query-4")
+    assert t.merge_parts() and not t.merge_parts()
+    assert len(other.parts()) == 1 and _values(other) == [0, 1, 2, 3, 4, 10]
+    assert not other.publish_once(_numbered(spark, 99), "query-2")
+
+
+def test_only_one_of_two_merges_counts(spark, monkeypatch):
+    t = TableTarget(spark, tempfile.mkdtemp() + "/t", "k BIGINT")
+    for n in range(3):
+        t.publish_once(_numbered(spark, n), f"query-{n}")
+    slow, stage = TableTarget(spark, t.path, t.schema), TableTarget._stage
+
+    def staged_late(self, df):
+        folder = stage(self, df)
+        if self is slow:  # another merge ends while this one has written its rows
+            assert t.merge_parts()
+        return folder
+
+    monkeypatch.setattr(TableTarget, "_stage", staged_late)
+    assert not slow.merge_parts()
+    assert _values(t) == _values(slow) == [0, 1, 2]
+
+
+def test_merge_that_breaks_off_changes_nothing(spark, monkeypatch):
+    t = TableTarget(spark, tempfile.mkdtemp() + "/t", "k BIGINT")
+    for n in range(3):
+        t.publish_once(_numbered(spark, n), f"query-{n}")
+
+    def broken(self, staged, final):
+        raise OSError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(TableTarget, "_publish", broken)
+        try:
+            t.merge_parts()
+        except OSError:
+            pass
+    assert _values(t) == [0, 1, 2] and len(t.parts()) == 3
+    assert t.merge_parts(keep=F.col("k") > 0) and _values(t) == [1, 2]
