@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.patterns import EventOrder
@@ -83,21 +83,25 @@ class _Attempts:
         return done
 
 
-def match_staged(events: DataFrame, spec: EventOrder, patterns: Sequence[StagedPattern], key_ddl: str) -> DataFrame:
+def match_staged(
+    events: DataFrame, spec: EventOrder, patterns: Sequence[StagedPattern], key_ddl: str, starts: Column | None = None
+) -> DataFrame:
     """One row per match and stage: ``pattern, start_event_id, stage``, the keys and ``event_id``.
 
     Every event that fits a pattern's first stage starts an attempt of its own; matches may
     share events, and a failed attempt is not tried again from another event. Rows that are
     equal on ``spec.dedup_cols`` are one event. ``key_ddl`` declares the key columns.
+    Where ``starts`` is given, only events for which it holds start attempts.
     """
     keys, fields = list(spec.keys), list(dict.fromkeys([*spec.order_cols, *spec.carried()]))
     rows = events.dropDuplicates(list(spec.dedup_cols)) if spec.dedup_cols else events
     bounds = [p.bound for p in patterns]
+    own = F.lit(True) if starts is None else F.coalesce(starts, F.lit(False))
     if patterns and None not in bounds:
         part = F.floor(F.col(spec.time_col) / F.lit(max(spec.bucket_width, *bounds)))
-        places = F.array(F.struct(part.alias("part"), F.lit(True).alias("own")), F.struct((part - 1).alias("part"), F.lit(False).alias("own")))
+        places = F.array(F.struct(part.alias("part"), own.alias("own")), F.struct((part - 1).alias("part"), F.lit(False).alias("own")))
     else:
-        places = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.lit(True).alias("own")))
+        places = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), own.alias("own")))
     placed = rows.select(*keys, F.inline(places), *[c for c in fields if c not in keys])
     group = [*keys, "part"]
     ordered = placed.repartition(*group).sortWithinPartitions(*group, *spec.order_cols)

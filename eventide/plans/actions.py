@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,38 @@ def alert_episodes(
     ).drop("session_window")
 
 
+def alert_threshold_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[int] = (60, 3_600, 86_400),
+    thresholds: Sequence[int] = (10, 100, 1_000, 10_000),
+) -> DataFrame:
+    """How many alerts each period (in seconds) and threshold would have raised, for how many keys and users.
+
+    Counts are summed up per key, then per user, so no distinct values are gathered."""
+    if not periods or not thresholds:
+        raise ValueError("no periods or no thresholds")
+    results = []
+    for period in periods:
+        names = [f"over_{t}" for t in thresholds]
+        counted = windowed_key_count(spark, data_dir, f"{period} seconds")
+        keys = counted.groupBy(*ALERT_KEY).agg(*[F.count_if(F.col("n") >= t).alias(n) for t, n in zip(thresholds, names)])
+        users = keys.groupBy("userid").agg(
+            *[F.struct(F.sum(n).alias("alerts"), F.count_if(F.col(n) > 0).alias("keys")).alias(n) for n in names]
+        )
+        total = lambda of: F.coalesce(F.sum(of), F.lit(0))
+        rows = [
+            F.struct(
+                F.lit(period).cast("bigint").alias("period_seconds"), F.lit(t).cast("bigint").alias("threshold"),
+                total(f"{n}.alerts").alias("alerts"), total(f"{n}.keys").alias("keys"),
+                F.count_if((F.col(f"{n}.alerts") > 0) & F.col("userid").isNotNull()).alias("users"),
+            )
+            for t, n in zip(thresholds, names)
+        ]
+        results.append(users.agg(F.array(*rows).alias("rows")).select(F.inline("rows")))
+    return reduce(DataFrame.unionByName, results)
+
+
 def action_funnel(
     spark: SparkSession,
     data_dir: str,
@@ -126,7 +159,17 @@ def rate_rule_alerts(spark: SparkSession, data_dir: str, rules: Sequence[dict] =
     """Actions that fire a rule text; ``key_count(number, unit, fields)`` in a text is the trailing count of a key.
 
     Every different count becomes a column of its own, and the texts are then plain SQL over the columns."""
-    df = one_per_key(user_actions(spark, data_dir), ["action_id"])
+    return fired_rate_rules(user_actions(spark, data_dir), rules)
+
+
+def counted_periods(rules: Sequence[dict]) -> list[int]:
+    """The periods over which the rule texts count, in microseconds."""
+    return [interval_micros(f"{m[1]} {m[2]}") for r in rules for m in _KEY_COUNT.finditer(r["expr"])]
+
+
+def fired_rate_rules(actions: DataFrame, rules: Sequence[dict]) -> DataFrame:
+    """The alerts of :func:`rate_rule_alerts` for any table of actions, repeated deliveries included."""
+    df = one_per_key(actions, ["action_id"])
     counts = sorted({m.groups() for r in rules for m in _KEY_COUNT.finditer(r["expr"])})
     for k, (number, unit, fields) in enumerate(counts):
         keys = [f.strip() for f in fields.split(",")]
@@ -196,6 +239,20 @@ SELECT userid, ip, action, min(ts) AS started_at, max(ts) AS ended_at, count(*)
 FROM e GROUP BY userid, ip, action, episode
 """
 
+ALERTS_BY_SETTING_SQL = """
+WITH a AS (SELECT DISTINCT action_id, userid, ip, action, epoch_us(ts) AS t FROM user_actions),
+c AS (
+  SELECT 60 AS period_seconds, *, count(*) OVER (PARTITION BY userid, ip, action ORDER BY t RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS n FROM a
+  UNION ALL
+  SELECT 3600, *, count(*) OVER (PARTITION BY userid, ip, action ORDER BY t RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) FROM a
+  UNION ALL
+  SELECT 86400, *, count(*) OVER (PARTITION BY userid, ip, action ORDER BY t RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) FROM a)
+SELECT period_seconds, threshold, count(*) FILTER (n >= threshold) AS alerts,
+       count(DISTINCT {'u': userid, 'i': ip, 'a': action}) FILTER (n >= threshold) AS keys,
+       count(DISTINCT userid) FILTER (n >= threshold) AS users
+FROM c CROSS JOIN (VALUES (10), (100), (1000), (10000)) v(threshold) GROUP BY ALL
+"""
+
 DAILY_FUNNEL_SQL = """
 WITH a AS (SELECT DISTINCT action_id, userid, action, ts FROM user_actions WHERE userid IS NOT NULL),
 p AS (SELECT *, first_value(CASE WHEN action = 'purchase' THEN ts END IGNORE NULLS) OVER w AS bought FROM a

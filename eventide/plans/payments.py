@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,23 @@ def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_rules(payments(spark, data_dir), rules, ["payment_id"])
 
 
+def payment_rule_report(spark: SparkSession, data_dir: str, functions: Mapping[str, Callable] | None = None) -> DataFrame:
+    """Per merchant, rule and currency: the payments for which the rule fires, and their amount.
+
+    ``functions`` are further functions that rule texts may call by name, best made with
+    ``pandas_udf``; a null argument reaches them as a null. Currencies are reported in upper case without
+    outer spaces."""
+    register_rule_functions(spark)
+    for name, function in (functions or {}).items():
+        spark.udf.register(name, function)
+    rules = load_rules(read_table(spark, data_dir, "rule_exprs"))
+    fired = evaluate_rules(payments(spark, data_dir), rules, ["merchant_id", "currency", "price"]).where("fired")
+    currency = F.upper(F.trim("currency")).alias("currency")
+    sums = fired.groupBy("merchant_id", "rule_id", currency).agg(F.count(F.lit(1)).alias("payments"), F.sum("price").alias("amount"))
+    severity = F.broadcast(spark.createDataFrame([(r["rule_id"], r["severity"]) for r in rules], "rule_id STRING, severity STRING"))
+    return sums.join(severity, "rule_id").select("merchant_id", "rule_id", "currency", "severity", "payments", "amount")
+
+
 def lineitem_discount_rule(spark: SparkSession, data_dir: str, limit: str = "100") -> DataFrame:
     """Line items whose price (2 places) times discount (4 places) is strictly below ``limit``."""
     li = read_table(spark, data_dir, "lineitem")

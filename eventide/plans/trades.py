@@ -160,6 +160,22 @@ def rule_pattern_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pattern_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each rule does: starts, matches, timeouts, accounts with a match, and the time that
+    at least 50 and 95 per cent of its matches don't exceed.
+
+    Times are exact; a task holds at most one count per millisecond of a rule's bound."""
+    rules = read_table(spark, data_dir, "pattern_rules").select("rule_id")
+    matched = F.col("end_id").isNotNull()
+    elapsed = F.when(matched, F.col("end_t") - F.col("start_t"))
+    done = rule_attempts(spark, data_dir).withColumn("elapsed", elapsed).groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("starts"), F.count_if(matched).alias("matches"), F.count_if(~matched).alias("timeouts"),
+        F.count_distinct(F.when(matched, F.col("account_id"))).alias("accounts"),
+        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY elapsed)").cast("bigint").alias(n) for q, n in ((0.5, "median_ms"), (0.95, "p95_ms"))],
+    )
+    return rules.join(done, "rule_id", "left").fillna(0, ["starts", "matches", "timeouts", "accounts"])
+
+
 def trade_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three patterns from one ordered pass: every sell ('single'), a sell whose next
     event is a buy ('next'), and a sell with the next event of any type
@@ -345,6 +361,19 @@ FROM pattern_rules r JOIN e s ON s.event_type = r.start_type
 WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.rule_id = r.rule_id AND m.start_event_id = s.event_id)
 """
 
+RULE_REPORT_SQL = _RULE_MATCHES + """,
+t AS (
+  SELECT m.rule_id, m.account_id, b.event_ms - s.event_ms AS ms,
+         row_number() OVER (PARTITION BY m.rule_id ORDER BY b.event_ms - s.event_ms) AS place, count(*) OVER (PARTITION BY m.rule_id) AS n
+  FROM m JOIN e s ON s.event_id = m.start_event_id JOIN e b ON b.event_id = m.end_event_id),
+d AS (
+  SELECT rule_id, count(*) AS matches, count(DISTINCT account_id) AS accounts, min(ms) FILTER (100 * place >= 50 * n) AS median_ms,
+         min(ms) FILTER (100 * place >= 95 * n) AS p95_ms FROM t GROUP BY rule_id),
+s AS (SELECT r.rule_id, count(e.event_id) AS starts FROM pattern_rules r LEFT JOIN e ON e.event_type = r.start_type GROUP BY r.rule_id)
+SELECT s.rule_id, starts, coalesce(matches, 0) AS matches, starts - coalesce(matches, 0) AS timeouts,
+       coalesce(accounts, 0) AS accounts, median_ms, p95_ms FROM s LEFT JOIN d USING (rule_id)
+"""
+
 ACCOUNT_MINUTE_SUMS_SQL = """
 WITH e AS (SELECT DISTINCT event_id, account_id, value, event_ms FROM market_events)
 SELECT account_id,

@@ -16,6 +16,7 @@ CASES = {
     "bucketed_key_count": (actions.bucketed_key_count, actions.HOURLY_KEY_BUCKET_COUNTS_SQL),
     "compact_alert_key": (actions.compact_alert_key, actions.SHORT_COUNTER_KEY_SQL),
     "alert_episodes": (actions.alert_episodes, actions.ALERT_EPISODES_SQL),
+    "alert_threshold_backtest": (actions.alert_threshold_backtest, actions.ALERTS_BY_SETTING_SQL),
     "action_funnel": (actions.action_funnel, actions.DAILY_FUNNEL_SQL),
     "rate_rule_alerts": (actions.rate_rule_alerts, actions.RATE_RULE_ALERTS_SQL),
     "book_delivery_report": (books.book_delivery_report, books.DELIVERY_OUTCOMES_SQL),
@@ -48,6 +49,7 @@ CASES = {
     "trade_patterns_by_type": (trades.trade_patterns_by_type, trades.SELL_PATTERNS_BY_TYPE_SQL),
     "rule_driven_patterns": (trades.rule_driven_patterns, trades.RULE_MATCHES_SQL),
     "rule_pattern_timeouts": (trades.rule_pattern_timeouts, trades.RULE_TIMEOUTS_SQL),
+    "pattern_rule_report": (trades.pattern_rule_report, trades.RULE_REPORT_SQL),
     "tumbling_sum": (trades.tumbling_sum, trades.ACCOUNT_MINUTE_SUMS_SQL),
     "with_event_time": (trades.with_event_time, trades.LATE_AGAINST_ZERO_DELAY_WATERMARK_SQL),
     "event_purchase_single": (events.event_purchase_single, events.PURCHASE_EVENTS_SQL),
