@@ -6,7 +6,9 @@ plans have no cycles and a job per round would be slow, so the loop runs inside
 each task: ``iterate_until`` folds built-in expressions in each row (the fold
 runs first for ``first_rounds`` steps, and only records still looping continue);
 ``iterate_until_arrays`` loops numpy steps over the records of an Arrow batch
-that are still active, which is much faster when steps are many.
+that are still active, which is much faster when steps are many. A step that needs other
+rows, such as a join, takes the whole table: ``iterate_table`` runs one job a round and
+stores each round.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.shipping import ship_with_tasks
 
@@ -108,3 +111,35 @@ def iterate_until_arrays(
         return out
 
     return run(value)
+
+
+TableStep = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def iterate_table(rows: DataFrame, step: TableStep, keep_going: Column, folder: str, max_rounds: int = 1000) -> DataFrame:
+    """The do-while iteration of a step over a whole table; adds ``rounds INT`` and ``done BOOLEAN``.
+
+    ``step`` takes the rows still looping and the whole table, finished rows included, and returns
+    the looping rows with their new values. Rows for which ``keep_going`` is not true then leave the
+    loop. ``done`` is false where ``max_rounds`` stopped it. Every round is written to ``folder``, a
+    new folder that all executors can reach, so plans stay short and a lost executor costs one round
+    at most. The result reads from there.
+    """
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+    schema = T.StructType([*rows.schema.fields, T.StructField("rounds", T.IntegerType()), T.StructField("done", T.BooleanType())])
+    leaves = ~F.coalesce(keep_going, F.lit(False))
+
+    def after(n: int) -> tuple[DataFrame, DataFrame]:
+        stored = rows.sparkSession.read.schema(schema).parquet(folder)
+        return stored.where(~F.col("done") & (F.col("rounds") == n)), stored.where(F.col("done") | (F.col("rounds") == n))
+
+    rows.write.parquet(f"{folder}/rounds=0/done=false")
+    active, table = after(0)
+    for n in range(1, max_rounds + 1):
+        if active.isEmpty():
+            break
+        stepped = step(active.select(rows.columns), table.select(rows.columns)).select(rows.columns)
+        stepped.withColumn("done", leaves).write.partitionBy("done").parquet(f"{folder}/rounds={n}")
+        active, table = after(n)
+    return table

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.conform import check_lengths
 from eventide.operators.dedup import one_per_key
+from eventide.operators.ordered import running_totals
+from eventide.operators.sequences import next_event
 from eventide.session import new_work_dir
 from eventide.sinks.targets import KeyedTarget, TableTarget
 from eventide.sources.tables import read_table
@@ -28,6 +30,7 @@ BOOK_COLS = ["id", "title", "authors", "year"]
 CATALOGUE_SCHEMA = "id BIGINT, title STRING, authors STRING, year INT, create_at TIMESTAMP, record_no BIGINT"
 QUARANTINE_SCHEMA = "record_no BIGINT, id BIGINT, reason STRING"
 LOWEST_ID = -(2**63)
+VERSION_BUCKET = 65_536  # one task orders a book's records within this many record numbers
 FEED_ROW_SCHEMA = "record_no BIGINT, id BIGINT, title STRING, authors STRING, year INT"
 
 
@@ -61,6 +64,18 @@ def _accepted_with_ids(checked: DataFrame, order: Sequence[str] = ("record_no",)
     return accepted.withColumn("id", F.coalesce("id", generated))
 
 
+def _first_arrivals(spark: SparkSession, feed: DataFrame, root: str, order: Sequence[str]) -> tuple[TableTarget, DataFrame]:
+    """The numbers of all records seen so far, and the new records of ``feed``, checked.
+
+    Of records with one number the first to arrive counts; rejected ones go to the quarantine."""
+    seen = TableTarget(spark, f"{root}/records", "record_no BIGINT")
+    record = F.struct(*[c for c in feed.columns if c != "record_no"])
+    arrived = feed.groupBy("record_no").agg(F.min_by(record, F.struct(*order)).alias("r")).select("record_no", "r.*")
+    checked = conform(seen.new_rows(arrived, ["record_no"], "record_no"))
+    _quarantine(spark, root, checked)
+    return seen, checked
+
+
 def load_first_wins(
     spark: SparkSession, feed: DataFrame, root: str, retries: int = 5, order: Sequence[str] = ("record_no",)
 ) -> TableTarget:
@@ -69,11 +84,7 @@ def load_first_wins(
 
     Of all records with one number, in this load or earlier ones, the first to arrive counts."""
     target = TableTarget(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
-    seen = TableTarget(spark, f"{root}/records", "record_no BIGINT")
-    record = F.struct(*[c for c in feed.columns if c != "record_no"])
-    arrived = feed.groupBy("record_no").agg(F.min_by(record, F.struct(*order)).alias("r")).select("record_no", "r.*")
-    checked = conform(seen.new_rows(arrived, ["record_no"], "record_no"))
-    _quarantine(spark, root, checked)
+    seen, checked = _first_arrivals(spark, feed, root, order)
     first = _accepted_with_ids(checked, order).groupBy("id").agg(
         F.min_by(F.struct("record_no", "title", "authors", "year"), "place").alias("r")
     ).select("id", "r.*")
@@ -84,6 +95,42 @@ def load_first_wins(
     return target
 
 
+def extend_history(
+    spark: SparkSession, feed: DataFrame, root: str, retries: int = 5, order: Sequence[str] = ("delivery_no", "record_no")
+) -> TableTarget:
+    """Add a delivery's accepted records that name a book to its history; :func:`book_versions` reads it.
+
+    All of them are kept, since a late record can split a version or join two. Loading again
+    changes nothing."""
+    history = TableTarget(spark, f"{root}/history", FEED_ROW_SCHEMA)
+    seen, checked = _first_arrivals(spark, feed, root, order)
+    # After a load that failed halfway, some may be there already.
+    history.append(history.new_rows(checked.where("accepted and id is not null"), ["record_no"], "record_no"), retries)
+    seen.append(checked.select("record_no"), retries)
+    return history
+
+
+def book_versions(records: DataFrame) -> DataFrame:
+    """Versions of every book: ``id, version, title, authors, year, from_record, to_record``.
+
+    A book's records count in the order of ``record_no``. One that differs from the record before
+    it starts a version, which lasts until ``to_record``, null for the current one.
+    """
+    said = ["title", "authors", "year"]
+    # The next record in falling order is the one before.
+    falling = records.select("id", "record_no", *said, (-F.col("record_no")).alias("place"))
+    told = next_event(falling, ["id"], ["place"], F.floor(F.col("place") / VERSION_BUCKET), said, "before")
+    differs = F.col("before").isNull()
+    for c in said:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"before.{c}"))
+    bucket = F.floor(F.col("record_no") / VERSION_BUCKET)
+    numbered = running_totals(told.where(differs).select("id", "record_no", *said), ["id"], ["record_no"], bucket, position="version")
+    return next_event(numbered, ["id"], ["record_no"], bucket, [], "after").select(
+        "id", F.col("version").cast("int").alias("version"), *said,
+        F.col("record_no").alias("from_record"), F.col("after.record_no").alias("to_record"),
+    )
+
+
 def load_last_wins(spark: SparkSession, feed: DataFrame, root: str, retries: int = 5) -> KeyedTarget:
     """Upsert: each id holds its accepted record with the highest ``record_no``; an
     older record never overwrites a newer one, so the result depends only on the
@@ -161,3 +208,13 @@ SELECT delivery_no, count(*) AS received, count(*) FILTER (repeated) AS repeated
        count(*) FILTER (NOT repeated AND NOT rejected AND NOT known) AS inserted
 FROM k GROUP BY 1
 """
+
+BOOK_VERSIONS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY record_no ORDER BY delivery_no) AS arrival FROM book_deliveries),
+r AS (SELECT * FROM f WHERE arrival = 1 AND id IS NOT NULL AND NOT coalesce(length(title) > 100, false) AND NOT coalesce(length(authors) > 100, false)),
+d AS (SELECT *, row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR authors IS DISTINCT FROM lag(authors) OVER w
+                OR year IS DISTINCT FROM lag(year) OVER w AS starts
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY record_no))
+SELECT id, row_number() OVER v AS version, title, authors, year, record_no AS from_record, lead(record_no) OVER v AS to_record
+FROM d WHERE starts WINDOW v AS (PARTITION BY id ORDER BY record_no)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefn import millis_to_timestamp
 from eventide.operators.dedup import one_per_key
+from eventide.operators.iterate import iterate_table
 from eventide.operators.lateness import late_flags
 from eventide.operators.patterns import (
     followed_within,
@@ -28,6 +29,7 @@ from eventide.operators.rules import load_rules
 from eventide.operators.staged import NEXT, Stage, StagedPattern, match_staged
 from eventide.operators.windows import tumbling
 from eventide.plans.inputs import market_events, trade_events, trade_order
+from eventide.session import new_work_dir
 from eventide.shipping import ship_with_tasks
 from eventide.sources.tables import SCHEMAS, read_table
 
@@ -176,6 +178,43 @@ def pattern_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.join(done, "rule_id", "left").fillna(0, ["starts", "matches", "timeouts", "accounts"])
 
 
+def _twice_as_far(chains: DataFrame, table: DataFrame) -> DataFrame:
+    """Each chain joined with the one that begins where it ends."""
+    onward = table.select(
+        F.col("first_event_id").alias("last_event_id"),
+        F.struct("last_event_id", "last_ms", "links", "open").alias("on"),
+    )
+    joined = chains.join(onward, "last_event_id", "left")
+    return joined.select(
+        "account_id", "first_event_id", "first_ms",
+        *[F.coalesce(f"on.{c}", c).alias(c) for c in ("last_event_id", "last_ms")],
+        (F.col("links") + F.coalesce("on.links", F.lit(0))).alias("links"),
+        F.coalesce("on.open", F.lit(False)).alias("open"),
+    )
+
+
+def rule_match_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of reactions: rule matches followed from event to event until an event starts none.
+
+    An event leads to the earliest end among the matches it starts. There is one row for each event
+    that leads on and that no other event leads to. Every round doubles the length of all
+    chains, so a chain of a million links takes some twenty rounds.
+    """
+    matches = rule_attempts(spark, data_dir).where("end_id is not null")
+    links = matches.groupBy("account_id", "start_id", "start_t").agg(F.min(F.struct("end_t", "end_id")).alias("to")).select(
+        "account_id", F.col("start_id").alias("first_event_id"), F.col("start_t").alias("first_ms"),
+        F.col("to.end_id").alias("last_event_id"), F.col("to.end_t").alias("last_ms"),
+        F.lit(1).cast("bigint").alias("links"), F.lit(True).alias("open"),
+    )
+    folder = new_work_dir(spark, "match-chains")
+    chains = iterate_table(links, _twice_as_far, F.col("open"), folder)
+    # What the loop began with is still stored there.
+    led_to = spark.read.schema(links.schema).parquet(f"{folder}/rounds=0/done=false").select(F.col("last_event_id").alias("first_event_id"))
+    return chains.join(led_to, "first_event_id", "left_anti").select(
+        "account_id", "first_event_id", "last_event_id", "links", (F.col("last_ms") - F.col("first_ms")).alias("elapsed_ms")
+    )
+
+
 def trade_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three patterns from one ordered pass: every sell ('single'), a sell whose next
     event is a buy ('next'), and a sell with the next event of any type
@@ -374,6 +413,20 @@ SELECT s.rule_id, starts, coalesce(matches, 0) AS matches, starts - coalesce(mat
        coalesce(accounts, 0) AS accounts, median_ms, p95_ms FROM s LEFT JOIN d USING (rule_id)
 """
 
+MATCH_CHAINS_SQL = _RULE_MATCHES + """,
+n AS (
+  SELECT m.account_id, m.start_event_id AS a, arg_min(b.event_id, (b.event_ms, b.event_id)) AS b
+  FROM m JOIN e b ON b.event_id = m.end_event_id GROUP BY ALL),
+w AS (
+  WITH RECURSIVE c AS (
+    SELECT account_id, a AS first_id, b AS last_id, 1 AS links FROM n WHERE a NOT IN (SELECT b FROM n)
+    UNION ALL
+    SELECT c.account_id, first_id, n.b, links + 1 FROM c JOIN n ON n.a = c.last_id)
+  SELECT account_id, first_id, arg_max(last_id, links) AS last_id, max(links) AS links FROM c GROUP BY ALL)
+SELECT w.account_id, first_id AS first_event_id, last_id AS last_event_id, links, z.event_ms - s.event_ms AS elapsed_ms
+FROM w JOIN e s ON s.event_id = first_id JOIN e z ON z.event_id = last_id
+"""
+
 ACCOUNT_MINUTE_SUMS_SQL = """
 WITH e AS (SELECT DISTINCT event_id, account_id, value, event_ms FROM market_events)
 SELECT account_id,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.conform import check_lengths
-from eventide.plans.books import CATALOGUE_SCHEMA, load_first_wins
+from eventide.plans.books import CATALOGUE_SCHEMA, FEED_ROW_SCHEMA, book_versions, extend_history, load_first_wins
 from eventide.sinks.targets import TableTarget
 from eventide.streaming.control import StreamPaths, ledger_id, run_job
 
@@ -58,22 +58,19 @@ def read_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return TableTarget(spark, paths.output, ROWS).read()
 
 
-def book_first_wins_stream(
-    spark: SparkSession,
+def _load_deliveries(
+    load: Callable[..., TableTarget],
     deliveries: DataFrame,
     paths: StreamPaths,
-    trigger: dict | None = None,
-    fail_after_publish: Callable[[int], bool] | None = None,
+    trigger: dict | None,
+    fail_after_publish: Callable[[int], bool] | None,
 ) -> StreamingQuery | None:
-    """Load book deliveries into a catalogue as they arrive; each id is inserted by its first record.
-
-    A batch is loaded by :func:`eventide.plans.books.load_first_wins` in the order of delivery.
-    Loading is idempotent, so a batch that runs again after a failure changes nothing."""
+    """Run an idempotent ``load`` on each batch, so one that runs again after a failure changes nothing."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            load_first_wins(batch.sparkSession, batch, paths.output, order=("delivery_no", "record_no"))
+            load(batch.sparkSession, batch, paths.output, order=("delivery_no", "record_no"))
             if fail_after_publish is not None and fail_after_publish(batch_id):
                 raise RuntimeError(f"failure drill after publishing batch {batch_id}")
         finally:
@@ -82,5 +79,31 @@ def book_first_wins_stream(
     return run_job(deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger)
 
 
+def book_first_wins_stream(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    fail_after_publish: Callable[[int], bool] | None = None,
+) -> StreamingQuery | None:
+    """Load book deliveries into a catalogue as they arrive; each id is inserted by its first record."""
+    return _load_deliveries(load_first_wins, deliveries, paths, trigger, fail_after_publish)
+
+
 def read_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return TableTarget(spark, f"{paths.output}/catalogue", CATALOGUE_SCHEMA).read()
+
+
+def book_history_stream(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    fail_after_publish: Callable[[int], bool] | None = None,
+) -> StreamingQuery | None:
+    """Extend the history of every book with each delivery; late records take their place in it."""
+    return _load_deliveries(extend_history, deliveries, paths, trigger, fail_after_publish)
+
+
+def read_versions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return book_versions(TableTarget(spark, f"{paths.output}/history", FEED_ROW_SCHEMA).read())

@@ -50,6 +50,7 @@ CASES = {
     "rule_driven_patterns": (trades.rule_driven_patterns, trades.RULE_MATCHES_SQL),
     "rule_pattern_timeouts": (trades.rule_pattern_timeouts, trades.RULE_TIMEOUTS_SQL),
     "pattern_rule_report": (trades.pattern_rule_report, trades.RULE_REPORT_SQL),
+    "rule_match_chains": (trades.rule_match_chains, trades.MATCH_CHAINS_SQL),
     "tumbling_sum": (trades.tumbling_sum, trades.ACCOUNT_MINUTE_SUMS_SQL),
     "with_event_time": (trades.with_event_time, trades.LATE_AGAINST_ZERO_DELAY_WATERMARK_SQL),
     "event_purchase_single": (events.event_purchase_single, events.PURCHASE_EVENTS_SQL),
