@@ -49,7 +49,8 @@ def trailing_count(
     """Add ``out``, the trailing-period count of each row's key.
 
     ``keys`` may hold nulls; null equals null. Rows sharing ``id_cols`` are copies
-    of one record and count once (one of them is returned). ``bucket`` is how much
+    of one record and count once (one of them is returned); without ``id_cols`` every row
+    counts, which saves sorting rows that hold no copies. ``bucket`` is how much
     of a key's time axis one task sums, by default the period; set it to a shorter
     time to spread a hot key over more tasks, at the cost of a join.
     """
@@ -63,7 +64,7 @@ def trailing_count(
     key_exprs, key_names = _non_null_keys(df, keys)
     staged = df.select("*", *key_exprs, epoch_micros(df, time_col).alias("_t")).where(F.col("_t").isNotNull())
     if bucket is None:
-        return _counted_by_period(staged, cols, key_names, ids, p, out)
+        return _counted_by_period(staged, cols, key_names, ids if id_cols else None, p, out)
     steps = F.array(
         F.struct(F.col("_t").alias("et"), F.lit(1).alias("d")),
         F.struct((F.col("_t") + F.lit(p)).alias("et"), F.lit(-1).alias("d")),
@@ -73,7 +74,8 @@ def trailing_count(
     )
     ev = ev.withColumn("_bk", F.floor(F.col("_et") / F.lit(b)))
     part = key_names + ["_bk"]
-    ev = ev.repartition(*part).dropDuplicates(part + ["_d"] + ids)
+    ev = ev.repartition(*part)
+    ev = ev.dropDuplicates(part + ["_d"] + ids) if id_cols else ev
     within = Window.partitionBy(*part).orderBy("_et").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = ev.withColumn("_s", F.sum("_d").over(within))
     per_bucket = local.groupBy(*part).agg(F.sum("_d").alias("_tot"))
@@ -84,7 +86,7 @@ def trailing_count(
 
 
 def _counted_by_period(
-    staged: DataFrame, cols: Sequence[str], key_names: Sequence[str], ids: Sequence[str], period: int, out: str
+    staged: DataFrame, cols: Sequence[str], key_names: Sequence[str], ids: Sequence[str] | None, period: int, out: str
 ) -> DataFrame:
     """The count with buckets as long as the period. A row leaves the count in the next bucket."""
     own = F.floor(F.col("_t") / F.lit(period))
@@ -93,14 +95,17 @@ def _counted_by_period(
     )
     here = F.col("_p.own")
     rows = staged.select("*", F.explode(places).alias("_p")).select(
-        *[F.col(c) if c in ids else F.when(here, F.col(c)).alias(c) for c in cols],
+        *[F.col(c) if c in (ids or ()) else F.when(here, F.col(c)).alias(c) for c in cols],
         *key_names, F.col("_p.bk").alias("_bk"), here.alias("_own"),
         F.when(here, F.col("_t")).otherwise(F.col("_t") + F.lit(period)).alias("_et"),
     )
     part = [*key_names, "_bk"]
-    rows = rows.repartition(*part).dropDuplicates([*part, "_own", *ids])
-    bucket = Window.partitionBy(*part)
-    so_far = bucket.orderBy("_et").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.sum(F.when(F.col("_own"), 0).otherwise(1)).over(bucket)
+    rows = rows.repartition(*part)
+    rows = rows if ids is None else rows.dropDuplicates([*part, "_own", *ids])
+    # Both sums have one order, so one pass over the bucket makes them.
+    bucket = Window.partitionBy(*part).orderBy("_et")
+    so_far = bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = F.sum(F.when(F.col("_own"), 0).otherwise(1)).over(whole)
     steps = F.sum(F.when(F.col("_own"), 1).otherwise(-1)).over(so_far)
     return rows.withColumn("_n", (carried + steps).cast("long")).where("_own").select(*cols, F.col("_n").alias(out))

@@ -175,7 +175,7 @@ def fired_rate_rules(actions: DataFrame, rules: Sequence[dict]) -> DataFrame:
         keys = [f.strip() for f in fields.split(",")]
         if unknown := set(keys) - set(df.columns):
             raise ValueError(f"unknown key fields: {sorted(unknown)}")
-        df = trailing_count(df, keys, "ts", ["action_id"], f"{number} {unit}", out=f"key_count_{k}")
+        df = trailing_count(df, keys, "ts", [], f"{number} {unit}", out=f"key_count_{k}")
     texts = [r | {"expr": _KEY_COUNT.sub(lambda m: f"key_count_{counts.index(m.groups())}", r["expr"])} for r in rules]
     return evaluate_rules(df, texts, ["action_id", "ts"]).where("fired").select("action_id", "rule_id", "ts")
 

@@ -21,6 +21,7 @@ from eventide.streaming.control import EOI, StreamPaths, ledger_id, run_job, wit
 
 MARKER_TIME = "_marker_time"
 _PROGRESS = "batch BIGINT, newest BIGINT, settled BIGINT, dropped BIGINT"
+_FILE_MB = 32  # of kept records, which every stretch reads: enough files for many tasks
 _START, _END = -(2**61), 2**61  # before and after any event time, in microseconds
 
 Stretch = Callable[[DataFrame, int, int], DataFrame]
@@ -85,7 +86,7 @@ def settled_stream(
             if until > settled and newest < _END:
                 settle(settled, until, name)
                 # What this batch reads is kept until the next one, so that it can run again.
-                kept.merge_parts(keep=time_us >= settled - behind)
+                kept.merge_parts(_FILE_MB, keep=time_us >= settled - behind)
                 progress.merge_parts()
                 settled = until
             progress.publish_once(spark.createDataFrame([(batch_id, newest, settled, rows - taken)], _PROGRESS), name)

@@ -207,6 +207,13 @@ def test_composite_key_and_trailing_count(spark):
         assert got == [(0, 1), (1, 2), (2, 2), (3, 4), (4, 4)]
 
 
+def test_trailing_count_without_ids_counts_every_row(spark):
+    df = spark.createDataFrame([("u", ts(0)), ("u", ts(0)), ("u", ts(1800)), ("u", ts(3600))], "userid STRING, ts TIMESTAMP")
+    for bucket in (None, "10 minutes"):
+        out = trailing_count(df, ["userid"], "ts", [], "1 hour", bucket)
+        assert sorted((r["ts"].timestamp(), r["n"]) for r in out.collect()) == [(ts(0).timestamp(), 2), (ts(0).timestamp(), 2), (ts(1800).timestamp(), 3), (ts(3600).timestamp(), 2)]
+
+
 def test_conform_lengths(spark):
     rows = [(1, "t" * 100, "a"), (2, "t" * 101, "a"), (3, "t" * 101, "a" * 101), (4, None, "é" * 100)]
     df = spark.createDataFrame(rows, "record_no BIGINT, title STRING, authors STRING")
