@@ -34,11 +34,13 @@ from eventide.streaming.control import EOI, RunningJob, StreamPaths, keeping, ru
 ship_with_tasks(__name__)
 
 DEFAULT_SHARDS = 512
+_PACKED = (np.int64, np.int64, np.int64, bool, bool)  # key's position, ts, id, own, done
 
 
 def _state_schema(keys: Sequence[str]) -> str:
+    """The distinct keys of a shard, and its actions as packed arrays, each with its key's position."""
     cols = [f"k{i} ARRAY<STRING>" for i in range(len(keys))]
-    return ", ".join(cols + ["ts ARRAY<LONG>", "ids ARRAY<LONG>", "own ARRAY<BOOLEAN>", "done ARRAY<BOOLEAN>"])
+    return ", ".join(cols + ["code BINARY", "ts BINARY", "ids BINARY", "own BINARY", "done BINARY"])
 
 
 def _key_codes(key_cols: list[np.ndarray]) -> np.ndarray:
@@ -61,40 +63,35 @@ def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int | None, thresh
         if state.exists:
             st = state.get
             kcols = [np.array(st[i], dtype=object) for i in range(n_keys)]
-            ts = np.array(st[n_keys], dtype=np.int64)
-            ids = np.array(st[n_keys + 1], dtype=np.int64)
-            own = np.array(st[n_keys + 2], dtype=bool)
-            done = np.array(st[n_keys + 3], dtype=bool)
+            code, ts, ids, own, done = (np.frombuffer(v, t) for v, t in zip(st[n_keys:], _PACKED))
         else:
             kcols = [np.zeros(0, dtype=object) for _ in range(n_keys)]
-            ts, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            own, done = np.zeros(0, bool), np.zeros(0, bool)
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                data = ~pdf[EOI].to_numpy(dtype=bool)
-                if not data.any():
-                    continue
-                new_ids = pdf["action_id"].to_numpy(dtype=np.int64, na_value=0)[data]
-                _, first = np.unique(new_ids, return_index=True)
-                keep = np.zeros(len(new_ids), bool)
-                keep[first] = True
-                keep &= ~np.isin(new_ids, ids)
-                for i, k in enumerate(keys):
-                    col = pdf[k].to_numpy(dtype=object)[data][keep]
-                    kcols[i] = np.concatenate([kcols[i], np.where(pd.isna(col), None, col)])
-                ts = np.concatenate([ts, pdf["ts_us"].to_numpy(dtype=np.int64, na_value=0)[data][keep]])
-                ids = np.concatenate([ids, new_ids[keep]])
-                new_own = pdf["_own"].to_numpy(dtype=bool)[data][keep] if bucket_us else np.ones(int(keep.sum()), bool)
-                own = np.concatenate([own, new_own])
-                done = np.concatenate([done, np.zeros(int(keep.sum()), bool)])
+            code, ts, ids, own, done = (np.zeros(0, t) for t in _PACKED)
+        # A busy shard comes in many pieces; they are put together once.
+        pieces = [] if state.hasTimedOut else [p[~p[EOI].to_numpy(dtype=bool)] for p in pdfs]
+        if pieces := [p for p in pieces if len(p)]:
+            new_ids = np.concatenate([p["action_id"].to_numpy(dtype=np.int64, na_value=0) for p in pieces])
+            new_ts = np.concatenate([p["ts_us"].to_numpy(dtype=np.int64, na_value=0) for p in pieces])
+            new_own = np.concatenate([p["_own"].to_numpy(dtype=bool) for p in pieces]) if bucket_us else np.ones(len(new_ids), bool)
+            _, first = np.unique(new_ids, return_index=True)
+            first = first[~np.isin(new_ids[first], ids)]
+            known = len(kcols[0])
+            for i, k in enumerate(keys):
+                col = np.concatenate([p[k].to_numpy(dtype=object) for p in pieces])[first]
+                kcols[i] = np.concatenate([kcols[i], np.where(pd.isna(col), None, col)])
+            codes = _key_codes(kcols)
+            code = np.concatenate([codes[:known][code], codes[known:]])
+            _, at = np.unique(codes, return_index=True)
+            kcols = [c[at] for c in kcols]
+            ts, ids = np.concatenate([ts, new_ts[first]]), np.concatenate([ids, new_ids[first]])
+            own = np.concatenate([own, new_own[first]])
+            done = np.concatenate([done, np.zeros(len(first), bool)])
         if not len(ts):
             state.remove()
             return
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = wm_ms * 1000
-        code = _key_codes(kcols)
         order = np.lexsort((ids, ts, code))
-        kcols = [c[order] for c in kcols]
         ts, ids, own, done, code = ts[order], ids[order], own[order], done[order], code[order]
         ready = own & ~done & (ts < wm_us)
         out = None
@@ -108,18 +105,19 @@ def _alert_fn(keys: Sequence[str], period_us: int, bucket_us: int | None, thresh
             counts = np.searchsorted(comp, q, side="right") - np.searchsorted(comp, q - period_us, side="right")
             hit = counts >= threshold
             if hit.any():
-                rows = {k: kcols[i][ready][hit] for i, k in enumerate(keys)}
+                rows = {k: kcols[i][code[ready][hit]] for i, k in enumerate(keys)}
                 rows.update(action_id=ids[ready][hit], ts_us=ts[ready][hit], count=counts[hit])
                 out = pd.DataFrame(rows, columns=out_cols)
             done = done | ready
         # Rows at or before watermark - period are outside every open count.
         keep = ts > wm_us - period_us
-        kcols = [c[keep] for c in kcols]
+        used, code = np.unique(code[keep], return_inverse=True)
         ts, ids, own, done = ts[keep], ids[keep], own[keep], done[keep]
         if not len(ts) or (bucket_end_us is not None and wm_us >= bucket_end_us):
             state.remove()
         else:
-            state.update(tuple(c.tolist() for c in kcols) + (ts.tolist(), ids.tolist(), own.tolist(), done.tolist()))
+            packed = (v.astype(t).tobytes() for v, t in zip((code, ts, ids, own, done), _PACKED))
+            state.update((*(c[used].tolist() for c in kcols), *packed))
             # Come back when the watermark moves: pending actions may become
             # final and old ones purgeable.
             state.setTimeoutTimestamp(wm_ms + 1)

@@ -7,10 +7,12 @@ import glob
 import tempfile
 import time
 
+import pandas as pd
+
 from eventide.operators.keyed import running_total_step
 from eventide.sources.tables import stream_table
-from eventide.streaming import books, countwindow, ingest, keyed, latest, patterns, wordcount
-from eventide.streaming.control import StreamPaths, close_input
+from eventide.streaming import alerts, books, countwindow, ingest, keyed, latest, patterns, wordcount
+from eventide.streaming.control import EOI, StreamPaths, close_input
 
 
 def feed(spark, folder, rows, schema, at):
@@ -184,3 +186,28 @@ def test_live_word_count_writes_the_last_window_while_idle(spark):
         finally:
             query.stop()
         feed(spark, folder, [(at + 2, None, "s", "a")], schema, at)
+
+
+class ShardState:
+    """The state of one shard between two calls, as a stream keeps it."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, at):
+        pass
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_alert_state_holds_a_busy_key_once():
+    state, run = ShardState(), alerts._alert_fn(["userid"], 3_600_000_000, None, 2)
+    for start in (0, 20):  # the last ten actions are delivered again
+        pieces = [pd.DataFrame({"userid": ["a", None] * 5, "action_id": range(i, i + 10), "ts_us": range(i, i + 10), EOI: False}) for i in range(start, start + 30, 10)]
+        assert not list(run((1,), iter(pieces), state))
+    names, *packed = state.get
+    assert names == ["a", None]
+    assert [len(v) for v in packed] == [400, 400, 400, 50, 50]
