@@ -5,7 +5,8 @@ stand for each other. In every bucket one document is the hub, and the others ar
 with it; since hubs differ between the buckets, a large group of near copies soon hangs
 together. What remains are pairs that share a bucket and are not yet connected. Most are ruled
 out where they meet by a parity sketch: the bits in which two sketches differ never
-outnumber the shingles in which the sets differ. The rest are compared in a second pass.
+outnumber the shingles in which the sets differ. A large bucket is met in blocks, so that many
+tasks share its pairs. The rest are compared in a second pass.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from eventide.llm.work import saved
 from eventide.shipping import ship_with_tasks
 
 SKETCH_WORDS = 32  # 64-bit words of a parity sketch
+BLOCK = 1024  # members of a bucket that one row holds
+TILE = 1 << 13  # pairs whose sketches are compared at once
 _SECOND = np.uint64(0x2545F4914F6CDD1D)  # makes the second half of a digest differ from the first
 
 
@@ -71,6 +74,29 @@ def _chosen_sets(ids: KeyFilter, run: int):
     return sets_of
 
 
+def _with_digest(repeated: KeyFilter, wanted: bool):
+    """The documents whose digest may be one of those ``repeated``, or all the others."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(repeated.may_hold(batch.column(3).to_numpy()) == wanted))
+
+    return chosen
+
+
+def _first_of_equal_sets(features: DataFrame, equal: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, buckets`` of one document for every set.
+
+    Buckets are most of a document's features, so only documents that may have copies are shuffled.
+    """
+    repeated = KeyFilter(equal.select(F.xxhash64("digest")))
+    sets = features.where("n_shingles > 0").select("doc_id", "n_shingles", "buckets", F.xxhash64("digest").alias("key"), "digest")
+    alone, copied = (sets.mapInArrow(_with_digest(repeated, wanted), sets.schema) for wanted in (False, True))
+    first = copied.join(equal, "digest", "left").where("first_id is null or first_id = doc_id")
+    columns = ["doc_id", "n_shingles", "buckets"]
+    return alone.select(columns).union(saved(first.select(columns), "first-of-equal-sets"))
+
+
 def _shared_members(hubs: KeyFilter):
     """One row for each bucket of a document that another document may share."""
 
@@ -129,7 +155,7 @@ def groups_from_buckets(
         features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "equal-sets",
     )
-    single = features.where("n_shingles > 0").join(equal, "digest", "left").where("first_id is null or first_id = doc_id")
+    single = _first_of_equal_sets(features, equal)
     members = single.select("doc_id", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
     order = F.xxhash64("doc_id", F.pmod("bucket", F.lit(4)))
     hubs = saved(
@@ -137,7 +163,7 @@ def groups_from_buckets(
         "bucket-hubs",
     )
     # Most buckets have one document; their rows need not be shuffled again.
-    several = single.select("doc_id", "n_shingles", "buckets").mapInArrow(_shared_members(KeyFilter(hubs.select("bucket"))), "doc_id bigint, n int, bucket bigint")
+    several = single.mapInArrow(_shared_members(KeyFilter(hubs.select("bucket"))), "doc_id bigint, n int, bucket bigint")
     shared = saved(several.join(hubs, "bucket").select("bucket", "size", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-buckets")
     first = shared.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("hub").alias("b"), F.col("hub_n").alias("b_n"))
     tried = saved(_distinct_pairs(first.where(_of_similar_size(percent))), "hub-pairs")
@@ -163,10 +189,43 @@ def groups_from_buckets(
     )
 
 
+def _alike(percent: int):
+    """Pairs of members of two blocks that no link joins yet and that may be similar enough, by size and sketch."""
+
+    def pairs_of(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        step = max(1, TILE // max(1, len(right["doc_id"])))
+        for at in range(0, len(left["doc_id"]), step):
+            a = {k: v[at : at + step, None] for k, v in left.items()}
+            differing = np.bitwise_count(a["sketch"] ^ right["sketch"]).sum(axis=2, dtype=np.int64)
+            fits = differing * (100 + percent) <= (100 - percent) * (a["n"] + right["n"])
+            fits &= 100 * np.minimum(a["n"], right["n"]) >= percent * np.maximum(a["n"], right["n"])
+            i, j = np.nonzero(fits & (a["component"] != right["component"]))
+            yield a["doc_id"][i, 0], right["doc_id"][j]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, main, members in zip(*(c.to_numpy() for c in batch.columns[:3]), batch.column(3)):
+                fields = dict(zip(("block", "doc_id", "n", "component", "sketch"), members.values.flatten()))
+                rows = {k: v.to_numpy() for k, v in fields.items() if k != "sketch"}
+                rows["n"] = rows["n"].astype(np.int64)
+                rows["sketch"] = fields["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+                # Members of the hub's component are compared with the others only.
+                other = rows["component"] != main
+                sides = [(other & (rows["block"] == low), rows["block"] == high)]
+                if low != high:
+                    sides.append((~other & (rows["block"] == low), other & (rows["block"] == high)))
+                for left, right in sides:
+                    for a, b in pairs_of({k: v[left] for k, v in rows.items()}, {k: v[right] for k, v in rows.items()}):
+                        if len(a):
+                            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return find
+
+
 def _unconnected_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that no chain of links joins yet and that may be similar enough."""
     placed = shared.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
-        "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("hub")).alias("is_hub")
+        "bucket", "size", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("hub")).alias("is_hub")
     )
     mixed = saved(
         placed.groupBy("bucket")
@@ -174,13 +233,14 @@ def _unconnected_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame
         .where("low != high").select("bucket", "main"),
         "mixed-buckets",
     )
-    rows = saved(placed.join(mixed, "bucket").join(sketches, "doc_id"), "mixed-members")
-    # Members of the hub's component are compared with the others only.
-    sides = []
-    for side, members in (("a", rows.where("component != main")), ("b", rows)):
-        sides.append(members.select("bucket", F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", "component", "sketch")]))
-    fits = _of_similar_size(percent) & (F.col("a_component") != F.col("b_component")) & sketches_allow(percent)
-    return _distinct_pairs(sides[0].join(sides[1], "bucket").where(fits))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    members = placed.join(mixed, "bucket").join(sketches, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    # Each block meets every block of its bucket once.
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    together = met.groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "main").agg(
+        F.collect_list(F.struct("block", "doc_id", "n", "component", "sketch")).alias("members")
+    )
+    return _distinct_pairs(together.select("low", "high", "main", "members").mapInArrow(_alike(percent), "a bigint, b bigint"))
 
 
 ship_with_tasks(__name__)

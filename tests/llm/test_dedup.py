@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import set_links
 from eventide.llm.components import components
 from eventide.llm.exact_dedup import chunks, copy_groups
 from eventide.llm.jaccard_join import SizeBands, similar_sets
@@ -102,6 +103,36 @@ def test_groups_of_nothing(no_docs):
     assert similar_sets(no_docs).count() == 0
 
 
+def test_buckets_of_texts_without_copies_are_not_shuffled(spark):
+    rows = [(i, 9, bytes([max(i, 3)]), [i, i + 1]) for i in range(1, 9)] + [(9, 0, None, None)]
+    features = spark.createDataFrame(rows, "doc_id bigint, n_shingles int, digest binary, buckets array<bigint>")
+    equal = spark.createDataFrame([(bytes([3]), 1)], "digest binary, first_id bigint")
+    first = set_links._first_of_equal_sets(features, equal)
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["doc_id"], r["buckets"]) for r in first.collect()) == [(i, [i, i + 1]) for i in (1, 4, 5, 6, 7, 8)]
+
+
+def test_members_of_a_large_bucket_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK", 4)
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2**63, 200, dtype=np.uint64)
+    sets = {i: np.r_[base[rng.integers(0, 16) :], rng.integers(0, 2**63, rng.integers(0, 9), dtype=np.uint64)] for i in range(1, 31)}
+    component = {i: 1 if i < 10 else i for i in sets}
+    sketch = {i: set_links.parity_sketch(s) for i, s in sets.items()}
+    want = {
+        (a, b) for a, b in combinations(sets, 2)
+        if component[a] != component[b] and 100 * min(len(sets[a]), len(sets[b])) >= 90 * max(len(sets[a]), len(sets[b]))
+        and 190 * int(np.bitwise_count(sketch[a] ^ sketch[b]).sum()) <= 10 * (len(sets[a]) + len(sets[b]))
+    }
+    assert 20 < len(want) < 390
+    shared = spark.createDataFrame([(7, 30, i, len(s), 1) for i, s in sets.items()], "bucket bigint, size bigint, doc_id bigint, n int, hub bigint")
+    groups = spark.createDataFrame([(i, 1) for i in range(1, 10)], "node bigint, component bigint")
+    sketches = spark.createDataFrame([(i, s.tolist()) for i, s in sketch.items()], "doc_id bigint, sketch array<bigint>")
+    got = set_links._unconnected_pairs(shared, groups, sketches, 90).collect()
+    assert len(got) == len(want)
+    assert {(r["a"], r["b"]) for r in got} == want
+
+
 @pytest.mark.parametrize("percent", [75, 90, 97])
 def test_sets_at_the_threshold_share_a_bucket(percent):
     rng = np.random.default_rng(5)
