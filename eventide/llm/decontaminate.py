@@ -49,8 +49,16 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x[runs != 0]) for x in rows], ["item_id", "position", "run"])
 
 
-def _passages(seeds: KeyFilter, reach: int):
-    """Stretches of text around seeds; seeds closer than ``reach`` words share one."""
+def _turned(runs: np.ndarray) -> np.ndarray:
+    """Run hashes turned by 16 bits, so that a second filter marks other slots for them."""
+    return (runs << np.uint64(16)) | (runs >> np.uint64(48))
+
+
+def _passages(seeds: KeyFilter, turned_seeds: KeyFilter, reach: int):
+    """Stretches of text around runs that may be seeds; those closer than ``reach`` words share one.
+
+    A stretch is left out if the second filter knows none of its runs.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,8 +71,11 @@ def _passages(seeds: KeyFilter, reach: int):
                 breaks = np.flatnonzero((np.diff(at) > reach) | (np.diff(doc) > 0)) + 1
                 text = data.tobytes()
                 for hits, d in zip(np.split(at, breaks), doc[np.r_[0, breaks]]):
+                    likely = np.unique(runs[hits][turned_seeds.may_hold(_turned(runs[hits]))])
+                    if not len(likely):
+                        continue
                     a, z = max(first_word[d], hits[0] - reach), min(first_word[d + 1], hits[-1] + RUN + reach)
-                    rows.append((ids[first + d], int(a - first_word[d]), text[begin[a] : end[z - 1]].decode(), np.unique(runs[hits]).view(np.int64)))
+                    rows.append((ids[first + d], int(a - first_word[d]), text[begin[a] : end[z - 1]].decode(), likely.view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "position", "passage", "runs"])
@@ -127,9 +138,9 @@ def find_leaks(
     reach = (runs.agg(F.max("position")).first()[0] or 0) + RUN
 
     seeds = saved(runs.select("item_id", "run").distinct(), "seeds")
-    passages = saved(
-        texts.mapInArrow(_passages(KeyFilter(seeds.select("run")), reach), "doc_id bigint, position int, passage string, runs array<bigint>"), "passages"
-    )
+    turned = F.shiftleft("run", 16).bitwiseOR(F.shiftrightunsigned("run", 48))
+    find = _passages(KeyFilter(seeds.select("run")), KeyFilter(seeds.select(turned)), reach)
+    passages = saved(texts.mapInArrow(find, "doc_id bigint, position int, passage string, runs array<bigint>"), "passages")
     pairs = saved(
         passages.select("doc_id", "position", F.explode("runs").alias("run")).join(seeds, "run").select("doc_id", "position", "item_id").distinct(),
         "passage-items",
