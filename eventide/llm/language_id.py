@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,12 @@ def feature_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarr
     The characters are in lower case, runs of anything but letters count as one space, and a
     text begins with a space, so that n-grams see where words begin and end.
     """
-    texts = column.to_pylist()
-    first = 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and (not size or size < BLOCK_CHARS):
-            size += len(texts[last] or "") + 1
-            last += 1
-        some = [" " + (t or "").lower() for t in texts[first:last]]
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy().astype(np.int64) + 1)
+    first = done = 0
+    while first < len(column):
+        last = min(int(np.searchsorted(ends, done + BLOCK_CHARS)) + 1, len(column))
+        # Only the block's texts become Python strings: a batch may hold far more text than a block.
+        some = [" " + (t or "").lower() for t in column[first:last].to_pylist()]
         offsets = np.cumsum([0, *map(len, some)])
         chars = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         letter = _is_letter(chars)
@@ -51,7 +50,7 @@ def feature_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarr
         keep[offsets[:-1]] = True
         offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
         yield first, _features(chars[keep]), offsets
-        first = last
+        first, done = last, int(ends[last - 1])
 
 
 _letters: list[np.ndarray] = []

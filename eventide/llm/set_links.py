@@ -84,17 +84,31 @@ def _with_digest(repeated: KeyFilter, wanted: bool):
     return chosen
 
 
-def _first_of_equal_sets(features: DataFrame, equal: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, buckets`` of one document for every set.
+def _with_buckets(features: DataFrame) -> DataFrame:
+    return features.where("n_shingles > 0").select("doc_id", "n_shingles", "buckets", F.xxhash64("digest").alias("key"), "digest")
 
-    Buckets are most of a document's features, so only documents that may have copies are shuffled.
-    """
-    repeated = KeyFilter(equal.select(F.xxhash64("digest")))
-    sets = features.where("n_shingles > 0").select("doc_id", "n_shingles", "buckets", F.xxhash64("digest").alias("key"), "digest")
-    alone, copied = (sets.mapInArrow(_with_digest(repeated, wanted), sets.schema) for wanted in (False, True))
+
+def _first_copies(features: DataFrame, equal: DataFrame) -> tuple[KeyFilter, DataFrame]:
+    """A filter of the digests that several documents have, and the first document of each set that passes it."""
+    repeated, sets = KeyFilter(equal.select(F.xxhash64("digest"))), _with_buckets(features)
+    copied = sets.mapInArrow(_with_digest(repeated, True), sets.schema)
     first = copied.join(equal, "digest", "left").where("first_id is null or first_id = doc_id")
-    columns = ["doc_id", "n_shingles", "buckets"]
-    return alone.select(columns).union(saved(first.select(columns), "first-of-equal-sets"))
+    return repeated, saved(first.select("doc_id", "n_shingles", "buckets"), "first-of-equal-sets")
+
+
+def _first_of_equal_sets(
+    features: DataFrame, equal: DataFrame, copies: tuple[KeyFilter, DataFrame] | None = None, step: Callable | None = None, schema: str = ""
+) -> DataFrame:
+    """``doc_id, n_shingles, buckets`` of one document for every set, or what the Python ``step`` makes of these rows.
+
+    Buckets are most of a document's features, so only documents that may have copies are shuffled. The
+    others are chosen in the same pass as the step: a second pass would take a second Python worker on every core.
+    """
+    repeated, first = copies or _first_copies(features, equal)
+    sets, alone = _with_buckets(features), _with_digest(repeated, False)
+    if step is None:
+        return sets.mapInArrow(alone, sets.schema).select(first.columns).union(first)
+    return sets.mapInArrow(lambda batches: step(alone(batches)), schema).union(first.mapInArrow(step, schema))
 
 
 def _shared_members(hubs: KeyFilter):
@@ -155,7 +169,8 @@ def groups_from_buckets(
         features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "equal-sets",
     )
-    single = _first_of_equal_sets(features, equal)
+    copies = _first_copies(features, equal)
+    single = _first_of_equal_sets(features, equal, copies)
     members = single.select("doc_id", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
     order = F.xxhash64("doc_id", F.pmod("bucket", F.lit(4)))
     hubs = saved(
@@ -163,7 +178,8 @@ def groups_from_buckets(
         "bucket-hubs",
     )
     # Most buckets have one document; their rows need not be shuffled again.
-    several = single.mapInArrow(_shared_members(KeyFilter(hubs.select("bucket"))), "doc_id bigint, n int, bucket bigint")
+    shares = _shared_members(KeyFilter(hubs.select("bucket")))
+    several = _first_of_equal_sets(features, equal, copies, shares, "doc_id bigint, n int, bucket bigint")
     shared = saved(several.join(hubs, "bucket").select("bucket", "size", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-buckets")
     first = shared.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("hub").alias("b"), F.col("hub_n").alias("b_n"))
     tried = saved(_distinct_pairs(first.where(_of_similar_size(percent))), "hub-pairs")

@@ -17,6 +17,7 @@ from eventide.llm.exact_dedup import chunks, copy_groups
 from eventide.llm.jaccard_join import SizeBands, similar_sets
 from eventide.llm.line_dedup import drop_repeated_lines
 from eventide.llm.near_dedup import near_copy_groups
+from eventide.llm.work import saved
 from tests.llm.conftest import frame, words
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -112,6 +113,27 @@ def test_buckets_of_texts_without_copies_are_not_shuffled(spark):
     assert sorted((r["doc_id"], r["buckets"]) for r in first.collect()) == [(i, [i, i + 1]) for i in (1, 4, 5, 6, 7, 8)]
 
 
+def python_steps(plan):
+    """Most Python steps that a row goes through."""
+    below = plan.children()
+    return (plan.nodeName() == "MapInArrow") + max((python_steps(below.apply(i)) for i in range(below.size())), default=0)
+
+
+def test_shared_buckets_take_one_python_worker_for_each_task(spark, monkeypatch):
+    steps = {}
+
+    def stored(df, purpose):
+        steps[purpose] = python_steps(df._jdf.queryExecution().sparkPlan())
+        return saved(df, purpose)
+
+    monkeypatch.setattr(set_links, "saved", stored)
+    rng = random.Random(8)
+    same, near = words(rng, 60), words(rng, 60)
+    rows = [(1, same), (2, same), (3, near), (4, near + " end"), (5, words(rng, 60))]
+    assert {r["doc_id"]: r["component_id"] for r in near_copy_groups(frame(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+    assert steps["shared-buckets"] == 1
+
+
 def test_members_of_a_large_bucket_meet_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK", 4)
     rng = np.random.default_rng(6)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import jobs
+from eventide.llm import jobs, language_id
 from eventide.llm.decontaminate import GAP, MATCH, MISMATCH, alignment_score, find_leaks
 from eventide.llm.language_id import identify, train
 from eventide.llm.licences import KNOWN_LICENCES, TEXTS, find_licences, known_licences
@@ -151,3 +153,17 @@ def test_extract_main_text(spark):
     texts = {r["page_id"]: r["text"] for r in found}
     assert len(found) == len(pages) and all(r["n_chars"] == len(r["text"]) for r in found)
     assert texts == {i: t for i, (_, t) in enumerate(PAGES)} | {99: "\n".join([LONG] * 20_000)}
+
+
+def test_languages_are_found_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK_CHARS", 1 << 14)
+    texts = pa.array(["word and letter " * 500] * 1000 + [None, ""])
+    list(language_id.feature_blocks(texts[:2]))  # fills the table of letters
+    tracemalloc.start()
+    try:
+        starts = [(first, len(offsets) - 1) for first, _, offsets in language_id.feature_blocks(texts)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [first for first, _ in starts[1:]] + [len(texts)] == [first + n for first, n in starts]
+    assert peak < 3_000_000  # of 8 million characters
