@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 
 from eventide.llm.words import text_blocks, word_bounds, word_hashes
-from eventide.shipping import ship_with_tasks
+from eventide.shipping import kept_by_worker, ship_with_tasks
 
-TABLE_BITS = 21
+LEAST_PLACES = 1 << 17  # of the table of pieces; it doubles when it fills
+MOST_PIECES = 1 << 20
 LETTER, DIGIT, OTHER = 1, 2, 3
 # Class of every byte of a lower-cased text, where a word has only ASCII and the letters À to ÿ.
 CLASSES = np.full(256, OTHER, dtype=np.uint8)
@@ -28,8 +29,6 @@ CLASSES[0x80:] = LETTER
 RARE = np.zeros(256, dtype=bool)
 RARE[[*range(9), *range(14, 32), ord("'"), 127, 0x97, 0xB7, *range(0xC0, 0xC3), *range(0xC4, 256)]] = True
 
-_encoders: dict[str, "PieceEncoder"] = {}
-
 
 def default_tokenizer() -> str:
     """Path of the word-level byte-pair tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -38,9 +37,10 @@ def default_tokenizer() -> str:
 
 def encoder(path: str) -> "PieceEncoder":
     """The worker's encoder for a tokenizer file, loaded once."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    encoders = kept_by_worker().setdefault("encoders", {})
+    if path not in encoders:
+        encoders[path] = PieceEncoder(path)
+    return encoders[path]
 
 
 class PieceEncoder:
@@ -68,10 +68,10 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(1 << TABLE_BITS, dtype=np.uint64)
-        self.start = np.zeros(1 << TABLE_BITS, dtype=np.int32)
-        self.length = np.zeros(1 << TABLE_BITS, dtype=np.int32)
-        self.ids = np.zeros(1 << TABLE_BITS, dtype=np.uint32)
+        self.keys = np.zeros(LEAST_PLACES, dtype=np.uint64)
+        self.start = np.zeros(LEAST_PLACES, dtype=np.int32)
+        self.length = np.zeros(LEAST_PLACES, dtype=np.int32)
+        self.ids = np.zeros(LEAST_PLACES, dtype=np.uint32)
         self.n_keys = self.n_ids = 0
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -116,7 +116,7 @@ class PieceEncoder:
         at = self._places(hashes)
         new = np.flatnonzero(self.keys[at] != hashes)
         if len(new):
-            if self.n_keys > len(self.keys) // 2:
+            if self.n_keys > MOST_PIECES:
                 self._forget()
                 new = np.arange(len(hashes))
             fresh, which = np.unique(hashes[new], return_index=True)

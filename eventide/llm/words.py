@@ -16,7 +16,7 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 # White space, and the ASCII characters that are neither letters nor digits.
 NO_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # a block's arrays take some 50 times as much, in each Python worker
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _RUN_FACTORS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)

@@ -11,10 +11,27 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from eventide.llm.packing import PackingPlan, pack_documents
 from eventide.llm.token_shards import materialise, permuted, read_sequences
-from eventide.llm.tokens import default_tokenizer, encoder
+from eventide.llm.tokens import PieceEncoder, default_tokenizer, encoder
+
+
+def test_tasks_of_a_worker_share_the_encoder():
+    tasks = [cloudpickle.loads(cloudpickle.dumps(encoder)) for _ in range(2)]
+    assert tasks[0](default_tokenizer()) is tasks[1](default_tokenizer())
+
+
+def test_table_of_pieces_grows_with_them():
+    own = PieceEncoder(default_tokenizer())
+    small = len(own.keys)
+    assert small < 1 << 20
+    texts = pa.array([" ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676 % 26)}{chr(97 + k // 17576)}" for k in range(120_000))])
+    for _ in range(2):
+        (_, ids, _), = own.encode(texts)
+        assert ids.tolist() == own.whole.encode(texts[0].as_py(), add_special_tokens=False).ids
+    assert len(own.keys) > small
 
 
 def ids_of(text: str | None) -> list[int]:
