@@ -30,7 +30,8 @@ class KeyFilter:
             .groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
         )
         self.bits = np.zeros(self.slots // 8, dtype=np.uint8)
-        for r in marked.toLocalIterator():
+        # Fetched in one job: an iterator would run one for each shuffle partition, most of them empty.
+        for r in marked.collect():
             part = np.frombuffer(r["bits"], dtype=np.uint8)
             self.bits[(r["part"] - 1) * len(part) :][: len(part)] = part
 

@@ -17,9 +17,11 @@ from eventide.llm.exact_dedup import chunks, copy_groups
 from eventide.llm.jaccard_join import SizeBands, similar_sets
 from eventide.llm.line_dedup import drop_repeated_lines
 from eventide.llm.near_dedup import near_copy_groups
+from eventide.llm.slots import KeyFilter
 from eventide.llm.work import saved
 from tests.llm.conftest import frame, words
 
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -69,6 +71,21 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_filter_of_keys_takes_few_jobs_with_many_partitions(spark):
+    keys, before = saved(spark.range(1, 100), "keys"), {k: spark.conf.get(k) for k in MANY_PARTITIONS}
+    context = spark.sparkContext
+    try:
+        for k, v in MANY_PARTITIONS.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("key-filter", "")
+        assert KeyFilter(keys).may_hold(np.arange(1, 100)).all()
+        assert len(context.statusTracker().getJobIdsForGroup("key-filter")) < 10
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def shingles(text, run):
     w = [x.translate(ASCII_LOWER) for x in (text or "").replace("\t", " ").replace("\n", " ").split(" ") if x]
     return {tuple(w[i : i + run]) for i in range(len(w) - run + 1)} or ({tuple(w)} if w else set())
