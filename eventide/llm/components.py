@@ -27,21 +27,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.union(lows.select("u", F.col("low").alias("v")))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the lowest of its component or has that one as its only neighbour."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("upper")).union(edges.select("v", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.max("upper").alias("upper"), F.count(F.lit(1)).alias("n"))
+    return nodes.where("upper = 1 and n > 1").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """Lowest reachable node of every linked node: ``node, component``.
 
-    ``links`` has two integer columns; direction, repeats and self-links don't matter.
+    ``links`` has two integer columns; direction, repeats and self-links don't matter. It should be a
+    stored table, since it is read several times.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = saved(
-        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct(), "links"
-    )
-    state = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v")
+    while not _are_stars(edges):
         large = saved(_large_star(edges).distinct(), "large-star")
         edges = saved(_small_star(large).distinct(), "small-star")
     roots = edges.select(F.col("v").alias("node")).distinct()

@@ -191,7 +191,7 @@ def groups_from_buckets(
     if not more.isEmpty():
         found = _confirmed(more, likely, texts, percent, run)
         if not found.isEmpty():
-            groups = saved(components(links.union(found)), "components")
+            groups = saved(components(groups.union(found)), "components")
 
     # One row for every set that more than one document has or that is linked.
     named = features.select("digest", F.col("doc_id").alias("node")).join(groups, "node").select("digest", "component")

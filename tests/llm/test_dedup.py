@@ -71,6 +71,14 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_components_of_stars_write_no_tables(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("eventide.llm.components.saved", lambda df, purpose: written.append(purpose) or saved(df, purpose))
+    stars = spark.createDataFrame([(1, 5), (6, 1), (7, 9)], "a bigint, b bigint")
+    assert sorted(map(tuple, components(stars).collect())) == [(1, 1), (5, 1), (6, 1), (7, 7), (9, 7)]
+    assert not written
+
+
 def test_filter_of_keys_takes_few_jobs_with_many_partitions(spark):
     keys, before = saved(spark.range(1, 100), "keys"), {k: spark.conf.get(k) for k in MANY_PARTITIONS}
     context = spark.sparkContext
